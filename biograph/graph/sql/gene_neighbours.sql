@@ -1,0 +1,5 @@
+-- The merged gene network, each edge from both of its ends.
+-- uses: gene_network
+SELECT gene_a AS gene, gene_b AS neighbour FROM gene_network
+UNION ALL
+SELECT gene_b, gene_a FROM gene_network
