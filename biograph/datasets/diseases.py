@@ -10,6 +10,8 @@ from biograph.operators.cleaning import nullify_matching, nullify_sentinel
 from biograph.operators.mapping import enrich
 from biograph.operators.unions import union_all
 
+CHANNELS = ("knowledge", "textmining", "experiment")
+
 
 def direct_evidence(ctd: DataFrame, *, compat: bool = False) -> DataFrame:
     """The toxicogenomics lines that rest on direct evidence, not on inference from a chemical.

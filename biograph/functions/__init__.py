@@ -1 +1 @@
-"""Column expressions for text, numbers and identifiers. All of them run inside the JVM."""
+"""Column expressions for text, numbers, identifiers and statistics."""

@@ -77,9 +77,7 @@ class KnowledgeGraph:
         mentions = {
             "ctd": diseases.direct_evidence(records("ctd")),
             "disgenet": self.table("disease_attributes").join(in_evidence, "disease_id"),
-            "jensenlab": diseases.merged_channels(
-                records("knowledge"), records("textmining"), records("experiment")
-            ),
+            "jensenlab": diseases.merged_channels(*map(records, diseases.CHANNELS)),
             "psygene": diseases.psychiatric_evidence(records("psygenet")),
             "ttd": self.table("ttd_target_disease"),
         }

@@ -77,7 +77,7 @@ STEPS = (
         GENE_DISEASE,
         "jensenlab_target_disease",
         diseases.jensenlab_edges,
-        feeds=("knowledge", "textmining", "experiment"),
+        feeds=diseases.CHANNELS,
         needs=("entrez_genes",),
         has_compat=True,
     ),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.datasets import interactions
-from biograph.datasets.diseases import merged_channels
+from biograph.datasets.diseases import CHANNELS, merged_channels
 from biograph.datasets.genes import alias_lookup, symbol_lookup
 from biograph.datasets.interactions import GENE_PAIR, PARTICIPANTS
 from biograph.functions.numbers import total
@@ -73,7 +73,7 @@ def unresolved_names(
     build = Build(spark, input_root, output_root)
     records, genes = build.feeds.records, build.table("entrez_genes")
     aliases, symbols = materialize(alias_lookup(genes)), symbol_lookup(genes)
-    channels = merged_channels(records("knowledge"), records("textmining"), records("experiment"))
+    channels = merged_channels(*map(records, CHANNELS))
     participants = F.explode(F.array(*PARTICIPANTS))
     unresolved = {
         "jensenlab": _unmatched(channels.select("gene_symbol"), aliases),

@@ -7,13 +7,14 @@ optimizer its real size, so Spark broadcasts it only if it has been measured to
 import tempfile
 import threading
 import uuid
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from biograph.errors import NoSharedFolderError
-from biograph.session import runs_locally
+from biograph.session import run_together, runs_locally
 from biograph.storage.filesystem import hadoop_path
 
 _lock = threading.Lock()
@@ -54,6 +55,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several independent tables side by side."""
+    return run_together(tables[0].sparkSession, (partial(materialize, table) for table in tables))
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables returned by `materialize`. Any other table is left alone."""
     for table in tables:
