@@ -51,7 +51,7 @@ def ttd_edges(ttd_disease: DataFrame, ttd_uniprot: DataFrame, *, compat: bool =
 
 def _coded_lines(ttd_disease: DataFrame, compat: bool) -> DataFrame:
     """Take each label apart once, before the joins multiply its line."""
-    return ttd_disease.select(
+    return ttd_disease.filter(F.col("attribute").isin(TARGET_ID, TARGET_NAME, INDICATION)).select(
         "target",
         "attribute",
         "value",

@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.functions.text import ascii_lower
 
-# Words are hashed into this many features, so the model does not grow with the vocabulary.
-WORD_FEATURES = 1 << 16
+# The model knows at most this many words, so its size does not grow with the data.
+VOCABULARY_SIZE = 1 << 18
+# Rarer words, mostly names of genes, are noise. The bar is lower while there are few texts.
+MIN_TEXTS_PER_WORD = 5
 
 
 def classify_texts(training: DataFrame, unseen: DataFrame, text: str, label: str) -> DataFrame:
@@ -20,20 +22,27 @@ def classify_texts(training: DataFrame, unseen: DataFrame, text: str, label: str
 
     The prediction is null if there is nothing to learn from.
     """
-    if training.isEmpty():
+    texts = training.count()
+    if texts == 0:
         return unseen.withColumn("predicted", F.lit(None).cast("string"))
-    words = F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    # Every text also has the empty word, so that the vocabulary is never empty.
+    words = F.split(F.concat(ascii_lower(text), F.lit(" ")), r"[^\p{L}\p{Nd}]+").alias("_words")
     stages = [
         StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=WORD_FEATURES, binary=True),
+        CountVectorizer(
+            inputCol="_words",
+            outputCol="_features",
+            vocabSize=VOCABULARY_SIZE,
+            minDF=min(MIN_TEXTS_PER_WORD, 1 + texts // 100),
+            binary=True,
+        ),
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction"),
     ]
-    model = Pipeline(stages=stages).fit(training.select(label, words.alias("_words")))
-    labels = F.lit(model.stages[0].labels)
-    predicted = F.get(labels, F.col("_prediction").cast("int")).alias("predicted")
+    indexer, *scorers = Pipeline(stages=stages).fit(training.select(label, words)).stages
+    predicted = F.get(F.lit(indexer.labels), F.col("_prediction").cast("int")).alias("predicted")
     # The model is shown only the words, never a label that the rows may have.
-    hidden = unseen.select(F.struct("*").alias("_row"), words.alias("_words"))
-    return PipelineModel(model.stages[1:]).transform(hidden).select("_row.*", predicted)
+    hidden = unseen.select(F.struct("*").alias("_row"), words)
+    return PipelineModel(scorers).transform(hidden).select("_row.*", predicted)
 
 
 def estimate_probabilities(

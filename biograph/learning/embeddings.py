@@ -5,42 +5,37 @@ Accurate Network Embeddings via Very Sparse Random Projection", 2019). It needs
 model that would have to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
-from biograph.storage.scratch import advance, materialize
+from biograph.storage.scratch import advance
 
-# One dimension for each bit of a node's hash.
+# One dimension for each bit of a node's hash. Each is a column of its own while it is summed,
+# which keeps the sums in generated code.
 DIMENSIONS = 64
 
+_AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
+
 
 def embed_nodes(network: Network, iterations: int = 3) -> DataFrame:
-    """Each ``node`` with its ``degree`` and an ``embedding`` of length 1."""
-    bits = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
-    signs = F.transform(bits, lambda bit: (2 * F.getbit("hash", bit) - 1) / DIMENSIONS**0.5)
-    start = network.nodes.withColumn("hash", F.xxhash64("node"))
-    vectors = materialize(start.select("node", "degree", _as_embedding(signs)))
-    # A hub says little about any one of its neighbours.
-    weight = 1 / F.sqrt("degree")
-    pull = F.array(*(F.sum(F.col("embedding")[at] * F.col("pull")) for at in range(DIMENSIONS)))
-    for _ in range(iterations):
-        heard = network.send(vectors.select("node", "embedding", weight.alias("pull")))
-        around = _normalize(heard.groupBy("node").agg(pull.alias("vector")))
-        # The node's own vector weighs less than the pull, so that the two can never cancel out.
-        blend = F.zip_with("vector", "embedding", lambda pulled, own: pulled + 0.9 * own)
-        blended = _normalize(vectors.join(around, "node").withColumn("vector", blend))
-        vectors = advance(vectors, blended.select("node", "degree", _as_embedding(F.col("vector"))))
-    return vectors
-
-
-def _normalize(table: DataFrame) -> DataFrame:
-    """Scale ``vector`` to length 1, unless it is zero."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda sum_, value: sum_ + value * value))
-    measured = table.withColumn("scale", F.coalesce(F.try_divide(F.lit(1.0), length), F.lit(0.0)))
-    scaled = F.transform("vector", lambda value: value * F.col("scale"))
-    return measured.withColumn("vector", scaled).drop("scale")
-
-
-def _as_embedding(vector: Column) -> Column:
-    return vector.cast("array<float>").alias("embedding")
+    """Each ``node`` with its ``degree`` and an ``embedding`` of length 1.
+
+    In each iteration a node shares its vector out evenly among its neighbours and itself, so a hub
+    says little about any one of them.
+    """
+    signs = (
+        f"(2 * getbit(xxhash64(node), {bit}) - 1) * sqrt(degree + 1) AS {axis}"
+        for bit, axis in enumerate(_AXES)
+    )
+    shares = [f"{axis} / (degree + 1) AS {axis}" for axis in _AXES]
+    sums = [(F.count("*") - 1).alias("degree"), *(F.sum(axis).alias(axis) for axis in _AXES)]
+    vectors = network.nodes.selectExpr("node", "degree", *signs)
+    with_loops = network.arcs.select("node", "neighbour").union(vectors.select("node", "node"))
+    with network.messaging(with_loops) as send:
+        for _ in range(iterations):
+            received = send(vectors.selectExpr("node", *shares))
+            vectors = advance(vectors, received.groupBy("node").agg(*sums))
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
+    scaled = F.expr(f"array({', '.join(f'float({axis} / length)' for axis in _AXES)})")
+    return vectors.withColumn("length", length).select("node", "degree", scaled.alias("embedding"))

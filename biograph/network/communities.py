@@ -11,49 +11,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.components import relabel
-from biograph.network.structure import ENDS, Network
+from biograph.network.structure import ARC, ENDS, Network, Send
 from biograph.operators.ranking import best_per_group
-from biograph.storage.scratch import advance, materialize
+from biograph.storage.scratch import advance, materialize, materialize_all
 
 PASSES_PER_LEVEL = (6, 4)
 
 
 def find_communities(network: Network, passes: Sequence[int] = PASSES_PER_LEVEL) -> DataFrame:
-    """Each ``node`` with its ``degree``, the smallest node of its ``community`` and its ``size``."""
+    """Each ``node`` with ``degree``, the smallest node of its ``community``, and its ``size``."""
     total_volume = max(2 * network.edges.count(), 1)
-    edges = network.edges.select(*ENDS, F.lit(1).cast("bigint").alias("weight"))
     members = network.nodes.withColumn("label", F.col("node"))
-    volumes = network.nodes.toDF("node", "volume")
+    arcs, volumes = network.arcs.withColumn("weight", F.lit(1)), network.nodes.toDF("node", "volume")
     for level, level_passes in enumerate(passes, start=1):
-        with Network(edges) as current:
-            moved = _move_nodes(current, volumes, total_volume, level_passes)
+        arcs = arcs.join(volumes.withColumnRenamed("node", "neighbour"), "neighbour")
+        with network.messaging(arcs) as send:
+            moved = _move_nodes(send, volumes, total_volume, level_passes)
         labels = moved.select("node", "label")
         members = members.join(labels.toDF("label", "joined"), "label")
         members = members.select("node", "degree", F.col("joined").alias("label"))
         if level < len(passes):
-            between = relabel(edges, labels).groupBy(*ENDS)
-            edges = materialize(between.agg(F.sum("weight").alias("weight")))
-            volumes = materialize(moved.groupBy("label").sum("volume").toDF("node", "volume"))
+            network, volumes = _contract(arcs, moved)
+            arcs = network.arcs
     members = materialize(members)
-    named = members.groupBy("label").agg(F.min("node").alias("community"), F.count("*").alias("size"))
-    return members.join(materialize(named), "label").drop("label")
+    names = members.groupBy("label").agg(
+        F.min("node").alias("community"), F.count("*").alias("size")
+    )
+    return members.join(materialize(names), "label").drop("label")
 
 
-def _move_nodes(network: Network, volumes: DataFrame, total_volume: int, passes: int) -> DataFrame:
+def _move_nodes(send: Send, volumes: DataFrame, total_volume: int, passes: int) -> DataFrame:
     """Let each node take the ``label`` in its neighbourhood that raises modularity most."""
+    stays, volume = F.col("stays"), F.col("volume")
+    others_volume = F.col("label_volume") - F.when(stays, volume).otherwise(0)
+    gain = F.col("links") - volume / total_volume * others_volume
+    best_first = [gain.desc(), F.xxhash64("label"), F.col("label")]
     state = volumes.withColumn("label", F.col("node"))
     for number in range(passes):
-        labels = state.select("node", "label")
-        offers = network.send(labels).drop("sender").unionByName(labels.withColumn("weight", F.lit(0)))
-        options = offers.groupBy("node", "label").agg(F.sum("weight").alias("links"))
-        totals = materialize(state.groupBy("label").agg(F.sum("volume").alias("label_volume")))
-        options = options.join(totals, "label").join(state.withColumnRenamed("label", "own"), "node")
-
-        stays, volume = F.col("label") == F.col("own"), F.col("volume")
-        may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(4)) != 0
-        others_volume = F.col("label_volume") - F.when(stays, volume).otherwise(0)
-        gain = F.col("links") - volume / total_volume * others_volume
-        best_first = [gain.desc(), F.xxhash64("label"), F.col("label")]
-        chosen = best_per_group(options.filter(stays | may_move), ["node"], best_first)
+        totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
+        current = state.join(materialize(totals), "label")
+        to_move = send(current.drop("volume")).drop("sender").withColumn("stays", F.lit(False))
+        to_stay = current.withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+        may_move = F.pmod(F.xxhash64("node", F.lit(str(number))), F.lit(4)) != 0
+        options = (
+            to_stay.unionByName(to_move.filter(may_move))
+            .groupBy("node", "volume", "label", "label_volume")
+            .agg(F.sum("weight").alias("links"), F.max("stays").alias("stays"))
+        )
+        chosen = best_per_group(options, ["node"], best_first)
         state = advance(state, chosen.select("node", "volume", "label"))
     return state
+
+
+def _contract(arcs: DataFrame, moved: DataFrame) -> tuple[Network, DataFrame]:
+    """The weighted network between the communities found so far, and their volumes."""
+    edges = arcs.filter(F.col("node") < F.col("neighbour")).select(*ARC, "weight")
+    between = relabel(edges.toDF(*ENDS, "weight"), moved.select("node", "label"))
+    edges, volumes = materialize_all(
+        between.groupBy(*ENDS).agg(F.sum("weight").alias("weight")),
+        moved.groupBy("label").sum("volume").toDF("node", "volume"),
+    )
+    return Network(edges), volumes

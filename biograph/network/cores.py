@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.structure import Network
+from biograph.network.structure import Network, Send
 from biograph.storage.scratch import advance, materialize, release
 
 ARCS_PER_BLOCK = 2_000_000
@@ -26,17 +26,18 @@ _BLOCK = ["bound", "part"]
 def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core_number``."""
     state = network.nodes.withColumns({"bound": F.col("degree"), "stale": F.lit(True)})
-    while True:
-        lowered = materialize(_lower_bounds(network, _assign_blocks(state, arcs_per_block)))
-        if lowered.isEmpty():
-            return state.select("node", "degree", F.col("bound").alias("core_number"))
-        news = network.send(lowered).groupBy("node").agg(F.min("lowered").alias("lowest_heard"))
-        bound = F.coalesce("lowered", "bound")
-        stale = F.col("lowest_heard") < bound
-        updated = state.join(lowered, "node", "left").join(news, "node", "left")
-        updated = updated.select("node", "degree", bound.alias("bound"), stale.alias("stale"))
-        state = advance(state, updated)
-        release(lowered)
+    bound = F.coalesce("lowered", "bound")
+    stale = F.col("lowest_heard") < bound
+    with network.messaging() as send:
+        while True:
+            lowered = materialize(_lower_bounds(send, _assign_blocks(state, arcs_per_block)))
+            if lowered.isEmpty():
+                return state.select("node", "degree", F.col("bound").alias("core_number"))
+            news = send(lowered).groupBy("node").agg(F.min("lowered").alias("lowest_heard"))
+            updated = state.join(lowered, "node", "left").join(news, "node", "left")
+            updated = updated.select("node", "degree", bound.alias("bound"), stale.alias("stale"))
+            state = advance(state, updated)
+            release(lowered)
 
 
 def _assign_blocks(state: DataFrame, arcs_per_block: int) -> DataFrame:
@@ -46,14 +47,14 @@ def _assign_blocks(state: DataFrame, arcs_per_block: int) -> DataFrame:
     return placed.select("node", "stale", "bound", F.pmod(F.xxhash64("node"), "parts").alias("part"))
 
 
-def _lower_bounds(network: Network, placed: DataFrame) -> DataFrame:
+def _lower_bounds(send: Send, placed: DataFrame) -> DataFrame:
     """The ``node`` and ``lowered`` bound of all that drop in the blocks that have a stale node."""
     active = placed.join(placed.filter("stale").select(*_BLOCK).distinct(), _BLOCK).drop("stale")
     others = placed.select("node", F.struct(*_BLOCK).alias("other"))
     inside = F.col("other") == F.struct(*_BLOCK)
     # Neighbours in other blocks are only counted by bound, which keeps a hub to a few rows.
     neighbourhoods = (
-        network.send(active)
+        send(active)
         .join(others, "node")
         .groupBy(
             *_BLOCK,

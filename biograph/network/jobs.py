@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from biograph.graph.edges import NETWORK_PAIR
 from biograph.graph.tables import KnowledgeGraph
 from biograph.network import neighbourhoods
+from biograph.network.betweenness import PIVOTS, estimate_betweenness
 from biograph.network.communities import find_communities
 from biograph.network.components import connected_components
 from biograph.network.cores import core_numbers
 from biograph.network.modules import group_modules
-from biograph.network.paths import estimate_betweenness, nearest_sources
+from biograph.network.paths import nearest_sources
 from biograph.network.proximity import proximity_scores
 from biograph.network.structure import Network
 from biograph.network.walks import pagerank, propagate
@@ -40,19 +41,19 @@ def gene_pagerank(
     spark: SparkSession, input_root: str, output_root: str | None = None, iterations: int = 20
 ) -> DataFrame:
     """Score how central each gene is in the merged network."""
-    with merged_network(KnowledgeGraph(spark, input_root, output_root)) as network:
-        return pagerank(network, iterations).withColumnRenamed("node", "gene_id")
+    network = merged_network(KnowledgeGraph(spark, input_root, output_root))
+    return pagerank(network, iterations).withColumnRenamed("node", "gene_id")
 
 
 def approx_gene_betweenness(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pivots: int = 64
+    spark: SparkSession, input_root: str, output_root: str | None = None, pivots: int = PIVOTS
 ) -> DataFrame:
     """Estimate how many shortest paths of the merged network pass through each gene.
 
     More ``pivots`` lower the standard error, at a proportional cost.
     """
-    with merged_network(KnowledgeGraph(spark, input_root, output_root)) as network:
-        return estimate_betweenness(network, pivots).withColumnRenamed("node", "gene_id")
+    network = merged_network(KnowledgeGraph(spark, input_root, output_root))
+    return estimate_betweenness(network, pivots).withColumnRenamed("node", "gene_id")
 
 
 def hops_to_drug_targets(
@@ -63,8 +64,7 @@ def hops_to_drug_targets(
     network, targets = run_together(
         spark, [lambda: merged_network(graph), lambda: materialize(graph.approved_targets)]
     )
-    with network:
-        nearest = nearest_sources(network, targets.toDF("node"))
+    nearest = nearest_sources(network, targets.toDF("node"))
     return nearest.toDF("gene_id", "hops", "nearest_target")
 
 
@@ -86,8 +86,7 @@ def disease_target_proximity(
         evidence.filter(role).select("concept_id", "gene_id").toDF("topic", "node")
         for role in (~is_target | (F.col("origin_count") > 1), is_target)
     )
-    with network:
-        scores = proximity_scores(network, disease_genes, targets)
+    scores = proximity_scores(network, disease_genes, targets)
     return scores.withColumnsRenamed(
         {"topic": "concept_id", "anchors": "disease_genes", "probes": "drug_targets"}
     )
@@ -101,8 +100,8 @@ def disorder_propagation(
     weight = F.col("best_score").cast("double").alias("weight")
     links = graph.scored_network.filter(F.col("best_score") > 0).select(*NETWORK_PAIR, weight)
     known = graph.table("psygene_target_disease").select("psychiatric_disorder", "gene_id")
-    with Network(materialize(links)) as network:
-        scores = propagate(network, known.dropna().distinct().toDF("topic", "node"), iterations)
+    network = Network(materialize(links))
+    scores = propagate(network, known.dropna().distinct().toDF("topic", "node"), iterations)
     return scores.filter(F.col("score") > 0).toDF(*known.columns, "is_seed", "score")
 
 
@@ -142,8 +141,8 @@ def protein_triangles(spark: SparkSession, input_root: str) -> DataFrame:
 
 def protein_core_numbers(spark: SparkSession, input_root: str) -> DataFrame:
     """Tell the dense core of the protein network from its periphery."""
-    with protein_network(KnowledgeGraph(spark, input_root)) as network:
-        return core_numbers(network).withColumnRenamed("node", "protein")
+    network = protein_network(KnowledgeGraph(spark, input_root))
+    return core_numbers(network).withColumnRenamed("node", "protein")
 
 
 def protein_communities(spark: SparkSession, input_root: str) -> DataFrame:

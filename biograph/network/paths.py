@@ -5,24 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.structure import Network
+from biograph.network.structure import Network, Send
 from biograph.operators.unions import union_all
-from biograph.storage.scratch import materialize, release
+from biograph.storage.scratch import materialize
 
 
 def search_levels(
-    network: Network, start: DataFrame, keys: Sequence[str], merge: Column
+    send: Send, start: DataFrame, keys: Sequence[str], *merges: Column
 ) -> list[DataFrame]:
     """The rows at distance 0, 1, 2... from ``start``, with one separate search per ``keys`` value.
 
-    ``merge`` aggregates what a node receives. In an undirected network, a step from one level can
+    ``merges`` aggregate what a node receives. In an undirected network, a step from one level can
     only lead back to that level or the one before, so no other has to be looked at again.
     """
     identity = [*keys, "node"]
     levels = [materialize(start)]
     while True:
-        behind = union_all(level.select(*identity) for level in levels[-2:])
-        reached = network.send(levels[-1]).groupBy(*identity).agg(merge)
+        behind = union_all(levels[-2:]).select(*identity)
+        reached = send(levels[-1]).groupBy(*identity).agg(*merges)
         level = materialize(reached.join(behind, identity, "left_anti"))
         if level.isEmpty():
             return levels
@@ -39,57 +39,8 @@ def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
 
     Both are null for a node that no source reaches.
     """
-    start = network.nodes.join(sources, "node", "left_semi")
-    start = start.select("node", F.col("node").alias("source"))
-    levels = search_levels(network, start, [], F.min("source").alias("source"))
-    return network.nodes.join(with_distances(levels), "node", "left").select("node", "hops", "source")
-
-
-def estimate_betweenness(network: Network, pivots: int = 64) -> DataFrame:
-    """Each ``node`` with ``degree``, estimated ``betweenness`` and its ``standard_error``.
-
-    Betweenness sums, over unordered pairs of other nodes, the share of their shortest paths that
-    pass through the node. All paths from ``pivots`` pseudo-randomly chosen nodes are counted and
-    scaled up, which is unbiased, and exact if every node is a pivot. A path counts in proportion
-    to how far along it the node lies, so that being next to a pivot is no advantage (Geisberger,
-    Sanders and Schultes, "Better Approximation of Betweenness Centrality", 2008).
-    """
-    nodes = network.nodes.count()
-    pivots = max(min(pivots, nodes), 1)
-    chosen = network.nodes.orderBy(F.xxhash64("node")).limit(pivots)
-    start = chosen.select(F.col("node").alias("pivot"), "node", F.lit(1.0).alias("paths"))
-    levels = search_levels(network, start, ["pivot"], F.sum("paths").alias("paths"))
-    credits = _path_credits(network, levels)
-    release(*levels)
-
-    credit = F.col("credit")
-    sums = credits.groupBy("node").agg(
-        (F.sum(credit) / pivots).alias("mean"), (F.sum(credit * credit) / pivots).alias("square")
-    )
-    variance = F.greatest(F.col("square") - F.col("mean") ** 2, F.lit(0.0)) / max(pivots - 1, 1)
-    return (
-        network.nodes.join(sums, "node", "left")
-        .fillna({"mean": 0.0, "square": 0.0})
-        .select(
-            "node",
-            "degree",
-            (nodes * F.col("mean")).alias("betweenness"),
-            F.sqrt(variance * float(nodes * (nodes - pivots))).alias("standard_error"),
-        )
-    )
-
-
-def _path_credits(network: Network, levels: Sequence[DataFrame]) -> DataFrame:
-    """Walk back from the deepest level, crediting each node for the paths that lead on from it."""
-    identity = ["pivot", "node"]
-    deeper = materialize(levels[-1].withColumn("onward", F.lit(0.0)))
-    credits = [deeper.select("node", F.col("onward").alias("credit"))]
-    for hops in range(len(levels) - 2, 0, -1):
-        per_path = (1 / (hops + 1) + F.col("onward")) / F.col("paths")
-        received = network.send(deeper.select(*identity, per_path.alias("per_path")))
-        received = received.groupBy(*identity).agg(F.sum("per_path").alias("per_path"))
-        onward = F.coalesce(F.col("paths") * F.col("per_path"), F.lit(0.0)).alias("onward")
-        level = levels[hops].join(received, identity, "left")
-        deeper = materialize(level.select(*identity, "paths", onward))
-        credits.append(deeper.select("node", (hops * F.col("onward")).alias("credit")))
-    return union_all(credits)
+    nodes = network.nodes.select("node")
+    start = nodes.join(sources, "node", "left_semi").withColumn("source", F.col("node"))
+    with network.messaging() as send:
+        levels = search_levels(send, start, [], F.min("source").alias("source"))
+    return nodes.join(with_distances(levels), "node", "left").select("node", "hops", "source")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.paths import with_distances
-from biograph.network.structure import Network
+from biograph.network.structure import Network, Send
 from biograph.operators.ranking import number_rows
 from biograph.operators.unions import union_all
 from biograph.storage.scratch import materialize
@@ -33,7 +33,8 @@ def proximity_scores(
     start = anchors.join(topics, "topic").groupBy("word", "node")
     start = start.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     bins = network.nodes.select("node", _degree_bin(network, nodes_per_bin).alias("bin"))
-    reached = with_distances(_search_bitwise(network, start)).join(bins, "node")
+    with network.messaging() as send:
+        reached = with_distances(_search_bitwise(send, start)).join(bins, "node")
 
     observed = probes.join(topics, "topic").join(reached, ["word", "node"])
     observed = observed.filter(F.getbit("bits", "bit") == 1)
@@ -56,12 +57,12 @@ def _assign_bits(topics: DataFrame) -> DataFrame:
     return materialize(number_rows(topics, [], ["topic"], "place").withColumns(places).drop("place"))
 
 
-def _search_bitwise(network: Network, start: DataFrame) -> list[DataFrame]:
+def _search_bitwise(send: Send, start: DataFrame) -> list[DataFrame]:
     """Levels of ``word``, ``node`` and the ``bits`` of the topics that first reach it there."""
     levels = [materialize(start)]
     nothing = F.lit(0).cast("bigint")
     while True:
-        arriving = network.send(levels[-1]).select("word", "node", "bits", nothing.alias("seen"))
+        arriving = send(levels[-1]).select("word", "node", "bits", nothing.alias("seen"))
         behind = union_all(levels[-2:]).withColumns({"seen": F.col("bits"), "bits": nothing})
         fresh = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
         level = arriving.unionByName(behind).groupBy("word", "node").agg(fresh.alias("bits"))

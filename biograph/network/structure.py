@@ -1,9 +1,10 @@
-"""An undirected network, laid out for passing values along its edges again and again."""
+"""An undirected network, and its layout for passing values along the edges again and again."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
-from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.operators.mapping import both_directions
@@ -14,27 +15,21 @@ ENDS = ("a", "b")
 ARC = ("node", "neighbour")
 ARCS_PER_SHARD = 100_000
 
+Send = Callable[[DataFrame], DataFrame]
+
 
 class Network:
     """The network of a stored table of distinct unordered pairs of different nodes.
 
-    The first two columns of ``edges`` are the ends; any others are properties of the edge. Use it
-    in a ``with`` block when calling `send`, and materialize the result before leaving the block.
+    The first two columns of ``edges`` are the ends; any others are properties of the edge.
+    ``arcs`` has each edge twice, from a ``node`` to its ``neighbour``.
     """
 
     def __init__(self, edges: DataFrame, arcs_per_shard: int = ARCS_PER_SHARD):
         properties = edges.columns[2:]
         self.edges = edges.toDF(*ENDS, *properties)
         self.arcs = both_directions(self.edges, ENDS, ARC, *properties)
-        self._arcs_per_shard = arcs_per_shard
-        self._routes: DataFrame | None = None
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        if self._routes is not None:
-            self._routes.unpersist()
+        self.arcs_per_shard = arcs_per_shard
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -42,41 +37,46 @@ class Network:
         return materialize(self.arcs.groupBy("node").agg(F.count("*").alias("degree")))
 
     def arcs_with_degrees(self) -> DataFrame:
-        """Each edge from both of its ends, with ``degree`` and ``neighbour_degree``."""
+        """The arcs with ``degree`` and ``neighbour_degree``."""
         neighbours = self.nodes.toDF("neighbour", "neighbour_degree")
         return self.arcs.join(self.nodes, "node").join(neighbours, "neighbour")
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Hand each row to every neighbour of its ``node``.
+    @contextmanager
+    def messaging(self, arcs: DataFrame | None = None) -> Iterator[Send]:
+        """Gives a function that hands each row of a table to every neighbour of its ``node``.
+
+        In its result, ``node`` is the receiver and ``sender`` the origin. Pass ``arcs`` to route
+        over the network's arcs with further columns. Materialize results inside the block.
 
-        In the result, ``node`` is the receiver and ``sender`` the origin. The edges are shuffled
-        once for all calls, and those of a hub are spread over shards that each get its rows. They
-        are cached, and an executor that is lost is made up for from the stored edges.
+        The arcs are shuffled and sorted once for all calls, and those of a hub are spread over
+        shards that each get the hub's rows. They are only cached, so whatever a lost executor
+        held is computed again from the stored edges.
         """
-        if self._routes is None:
-            self._routes = self._lay_out_routes()
-        if self._hubs is not None:
-            every_shard = F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)
-            values = values.join(self._hubs, "node", "left")
-            values = values.withColumn("shard", F.explode(every_shard)).drop("shards")
-        delivered = self._routes.join(values, self._address).drop("shard")
-        return delivered.withColumnRenamed("node", "sender").withColumnRenamed("neighbour", "node")
+        routes = self.arcs if arcs is None else arcs
+        address = ["node"] if self._hubs is None else ["node", "shard"]
+        routes = self._with_shard(routes, F.pmod(F.xxhash64("neighbour"), "shards"))
+        routes = routes.repartition(shuffle_partitions(routes.sparkSession), *address)
+        routes = routes.sortWithinPartitions(*address).persist()
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+
+        def send(values: DataFrame) -> DataFrame:
+            met = routes.hint("merge").join(self._with_shard(values, every_shard), address)
+            met = met.drop("shard").withColumnRenamed("node", "sender")
+            return met.withColumnRenamed("neighbour", "node")
+
+        try:
+            yield send
+        finally:
+            routes.unpersist()
 
     @cached_property
     def _hubs(self) -> DataFrame | None:
-        shards = F.ceil(F.col("degree") / self._arcs_per_shard).alias("shards")
-        hubs = self.nodes.filter(F.col("degree") > self._arcs_per_shard).select("node", shards)
+        shards = F.ceil(F.col("degree") / self.arcs_per_shard).alias("shards")
+        hubs = self.nodes.filter(F.col("degree") > self.arcs_per_shard).select("node", shards)
         return None if hubs.isEmpty() else materialize(hubs)
 
-    @property
-    def _address(self) -> list[str]:
-        return ["node"] if self._hubs is None else ["node", "shard"]
-
-    def _lay_out_routes(self) -> DataFrame:
-        routes = self.arcs
-        if self._hubs is not None:
-            shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("shards", F.lit(1)))
-            routes = routes.join(self._hubs, "node", "left")
-            routes = routes.withColumn("shard", shard).drop("shards")
-        routes = routes.repartition(shuffle_partitions(routes.sparkSession), *self._address)
-        return routes.sortWithinPartitions(*self._address).persist()
+    def _with_shard(self, table: DataFrame, shard: Column) -> DataFrame:
+        if self._hubs is None:
+            return table
+        counted = table.join(self._hubs, "node", "left").fillna({"shards": 1})
+        return counted.withColumn("shard", shard).drop("shards")

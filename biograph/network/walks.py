@@ -1,27 +1,29 @@
 """Scores from random walks that restart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
-from biograph.storage.scratch import advance, materialize
+from biograph.storage.scratch import advance, materialize, materialize_all
 
-_ITERATIONS_PER_WRITE = 4
+_ITERATIONS_PER_WRITE = 5
 
 
 def pagerank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``pagerank`` after a fixed number of iterations."""
     even_share = 1 / max(network.nodes.count(), 1)
-    stored = ranks = network.nodes.withColumn("pagerank", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        shares = ranks.select("node", (F.col("pagerank") / F.col("degree")).alias("share"))
-        rank = (1 - damping) * even_share + damping * F.sum("share")
-        # A node hears once from each neighbour, which saves looking its degree up again.
-        received = network.send(shares).groupBy("node")
-        ranks = received.agg(F.count("*").alias("degree"), rank.alias("pagerank"))
-        if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-            stored = ranks = advance(stored, ranks)
-    return ranks
+    share = (F.col("pagerank") / F.col("degree")).alias("share")
+    rank = ((1 - damping) * even_share + damping * F.sum("share")).alias("pagerank")
+    with network.messaging() as send:
+
+        def step(ranks: DataFrame) -> DataFrame:
+            # A node hears once from each neighbour, which saves looking its degree up again.
+            received = send(ranks.select("node", share)).groupBy("node")
+            return received.agg(F.count("*").alias("degree"), rank)
+
+        return _repeat(step, network.nodes.withColumn("pagerank", F.lit(even_share)), iterations)
 
 
 def propagate(
@@ -33,17 +35,32 @@ def propagate(
     outside the network are ignored, and the scores of a topic add up to 1.
     """
     seeds = seeds.join(network.nodes, "node", "left_semi")
-    shares = seeds.groupBy("topic").agg((1 / F.count("*")).alias("score"))
-    start = materialize(seeds.join(materialize(shares), "topic").withColumn("is_seed", F.lit(True)))
-    strengths = materialize(network.arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
+    seeds, seed_shares, strengths = materialize_all(
+        seeds,
+        seeds.groupBy("topic").agg((1 / F.count("*")).alias("score")),
+        network.arcs.groupBy("node").agg(F.sum("weight").alias("strength")),
+    )
+    start = materialize(seeds.join(seed_shares, "topic"))
     restarts = start.withColumn("score", restart * F.col("score"))
-    scores = start.select("topic", "node", "is_seed", "score")
-    for _ in range(iterations):
-        outflow = (1 - restart) * F.col("score") / F.col("strength")
-        senders = scores.join(strengths, "node").select("topic", "node", outflow.alias("outflow"))
-        inflow = (F.col("outflow") * F.col("weight")).alias("score")
-        passed = network.send(senders).select("topic", "node", F.lit(False).alias("is_seed"), inflow)
-        received = passed.unionByName(restarts).groupBy("topic", "node")
-        summed = received.agg(F.max("is_seed").alias("is_seed"), F.sum("score").alias("score"))
-        scores = advance(scores, summed)
-    return scores
+    share = ((1 - restart) * F.col("weight") / F.col("strength")).alias("share")
+    arcs = network.arcs.join(strengths, "node").select("node", "neighbour", share)
+    inflow = (F.col("score") * F.col("share")).alias("score")
+    with network.messaging(arcs) as send:
+
+        def step(scores: DataFrame) -> DataFrame:
+            received = send(scores).select("topic", "node", inflow).unionByName(restarts)
+            return received.groupBy("topic", "node").agg(F.sum("score").alias("score"))
+
+        scores = _repeat(step, start, iterations)
+    marked = scores.join(seeds.withColumn("is_seed", F.lit(True)), ["topic", "node"], "left")
+    return marked.fillna({"is_seed": False}).select("topic", "node", "is_seed", "score")
+
+
+def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply ``step`` so many times, writing the state down before its plan grows long."""
+    for done in range(0, times, _ITERATIONS_PER_WRITE):
+        following = state
+        for _ in range(min(_ITERATIONS_PER_WRITE, times - done)):
+            following = step(following)
+        state = advance(state, following) if done else materialize(following)
+    return state

@@ -29,6 +29,8 @@ _LINES = "archive string, archive_type string, member string, line_no bigint, li
 _WORK = pa.schema([("path", pa.string()), ("entries", pa.list_(pa.int32()))])
 _GZIP_MAGIC = b"\x1f\x8b"
 _ZIP_BYTES_PER_TASK = 64 << 20
+# A ValueError is how Arrow refuses to seek to a nonsensical offset.
+_DAMAGE = (zipfile.BadZipFile, tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
 
 def read_archives(spark: SparkSession, paths: Paths, members: str = "*") -> DataFrame:
@@ -50,7 +52,7 @@ def _open_archive(path: str) -> Iterator[BinaryIO]:
     try:
         with filesystem.open_input_file(inner_path) as stream:
             yield stream
-    except (zipfile.BadZipFile, tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError) as error:
+    except _DAMAGE as error:
         raise OSError(f"damaged archive {path}: {error}") from error
 
 

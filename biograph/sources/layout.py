@@ -1,6 +1,7 @@
 """The description of a delimited text format."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -94,19 +95,20 @@ class Layout:
         return self.skip_rows + self.header + self.skip_after_header + 1
 
     def split(self, line: Column) -> Column:
-        """The fields of a line, with their quotes still on."""
-        plain = split_literal(line, self.delimiter)
-        if not self.quotes_shield:
-            return plain
-        delimiter = re.escape(self.delimiter)
-        one_field = f'("(?:[^"]++|"")*+"|[^{delimiter}]*+){delimiter}'
-        quoted = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(one_field))
-        return F.when(line.contains('"'), quoted).otherwise(plain)
-
-    def text_of(self, field: Column) -> Column:
-        """The text that a field of a line stands for."""
-        text = unquote(field)
-        return F.when(~text.isin(*MISSING_TOKENS), text) if self.lenient else text
+        """The unquoted fields of a line. The many lines without a quote are merely split."""
+        plain = pieces = split_literal(line, self.delimiter)
+        if self.quotes_shield:
+            delimiter = re.escape(self.delimiter)
+            one_field = f'("(?:[^"]++|"")*+"|[^{delimiter}]*+){delimiter}'
+            pieces = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(one_field))
+        return F.when(line.contains('"'), F.transform(pieces, unquote)).otherwise(plain)
+
+    def values(self, texts: Sequence[Column]) -> list[Column]:
+        """The typed, named columns for the texts of this layout's fields."""
+        if self.lenient:
+            tokens = F.lit(list(MISSING_TOKENS))
+            texts = [F.when(~F.array_contains(tokens, text), text) for text in texts]
+        return [field.convert(text) for field, text in zip(self.fields, texts, strict=True)]
 
 
 def plain_fields(*names: str) -> tuple[Field, ...]:

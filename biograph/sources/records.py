@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.errors import MissingColumnError
-from biograph.functions.text import unquote
 from biograph.sources.layout import Field, Layout
 from biograph.sources.lines import read_lines
 from biograph.storage.filesystem import Paths
@@ -67,10 +66,8 @@ class ParsedLines:
         return self.lines.withColumn("fields", fields).withColumn("status", status)
 
     def _values(self, fields: Column) -> list[Column]:
-        return [
-            field.convert(self.layout.text_of(F.get(fields, self._position(index))))
-            for index, field in enumerate(self.layout.fields)
-        ]
+        positions = map(self._position, range(len(self.layout.fields)))
+        return self.layout.values([F.get(fields, position) for position in positions])
 
     def _expected_width(self) -> Column:
         return F.lit(len(self.layout.fields))
@@ -159,6 +156,5 @@ def read_ragged(
 def _header_titles(lines: DataFrame, layout: Layout) -> DataFrame:
     """The names in each file's header, without the ``#`` that often opens it."""
     text = F.regexp_replace("line_text", r"\A# ?", "")
-    return lines.filter(F.col("line_no") == layout.header_line).select(
-        "file_name", F.transform(layout.split(text), unquote).alias("titles")
-    )
+    headers = lines.filter(F.col("line_no") == layout.header_line)
+    return headers.select("file_name", layout.split(text).alias("titles"))

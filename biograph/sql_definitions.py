@@ -10,6 +10,8 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+DEFINED = frozenset(_FILES)
+
 
 def definition(name: str) -> str:
     """A self-contained query for the named result."""

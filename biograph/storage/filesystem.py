@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from biograph.errors import MissingInputError, UnsafeOutputError
@@ -82,13 +83,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The text of a small UTF-8 file, or ``None`` if there is no such file."""
+    """The text of a small UTF-8 file, or ``None`` if it is absent or was torn while written."""
     filesystem, located = hadoop_path(spark, path)
     if not filesystem.exists(located):
         return None
     stream = filesystem.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
     finally:
         stream.close()
 

@@ -12,47 +12,45 @@ from biograph.datasets.diseases import direct_evidence, linked_evidence
 from biograph.datasets.interactions import ENSEMBL_PAIR, between_humans, string_edges
 from biograph.functions.numbers import null_if_nan
 from biograph.plans.build import Build
-from biograph.streaming.runner import Pace, StreamJob, first_sightings
-
-CATCH_UP = Pace()
+from biograph.streaming.runner import StreamJob, first_sightings
 
 
 def stream_ctd_ingest(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Turn arriving toxicogenomics lines into edges that can be traced to their line."""
-    job = StreamJob(spark, "ctd_edges", input_root, output_root, pace)
+    job = StreamJob(spark, "ctd_edges", input_root, output_root, interval)
     lines = job.lines("ctd")
     return job.append(direct_evidence(lines.records()).drop("disease_name"), lines.rejects())
 
 
 def stream_string_edges(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Map arriving protein links to gene-gene edges, against the gene and protein tables."""
-    job = StreamJob(spark, "string_edges", input_root, output_root, pace)
+    job = StreamJob(spark, "string_edges", input_root, output_root, interval)
     build = Build(spark, job.feeds, output_root)
     genes, proteins = build.table("entrez_genes"), build.table("string_proteins")
     return job.append(string_edges(job.table("string_links"), genes, proteins))
 
 
 def stream_interactome_dedupe(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append each ordered Ensembl pair when it is first seen in any of the overlapping files."""
-    job = StreamJob(spark, "interactome_pairs", input_root, output_root, pace)
+    job = StreamJob(spark, "interactome_pairs", input_root, output_root, interval)
     pairs = job.lines("interactome").records().select(*ENSEMBL_PAIR)
     return job.append(first_sightings(pairs, ENSEMBL_PAIR))
 
 
 def stream_target_records(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep one record per drug target while its key-value lines arrive in any order.
 
     A record waits in the job's state until the line with the target's id has come.
     """
-    job = StreamJob(spark, "target_records", input_root, output_root, pace)
+    job = StreamJob(spark, "target_records", input_root, output_root, interval)
     attribute, value = F.col("attribute"), F.col("value")
     is_protein_list = attribute == drug_targets.PROTEINS
     is_indication = attribute == drug_targets.INDICATION
@@ -77,10 +75,10 @@ def stream_target_records(
 
 
 def stream_monthly_interactions(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Count curated reports per month and source; a report delivered again counts once."""
-    job = StreamJob(spark, "monthly_interactions", input_root, output_root, pace)
+    job = StreamJob(spark, "monthly_interactions", input_root, output_root, interval)
     reports = job.table("biogrid").select(
         "interaction_id",
         F.trunc(F.col("curated_at").cast("date"), "month").alias("month"),
@@ -96,10 +94,10 @@ def stream_monthly_interactions(
 
 
 def stream_association_upsert(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep one summary row per gene-disease pair while evidence arrives."""
-    job = StreamJob(spark, "associations", input_root, output_root, pace)
+    job = StreamJob(spark, "associations", input_root, output_root, interval)
     build = Build(spark, job.feeds, output_root)
     genes, diseases = build.table("gene_attributes"), build.table("disease_attributes")
     pair = ["gene_id", "disease_id"]

@@ -1,7 +1,6 @@
 """Sources, sinks and restart behaviour that all streaming jobs share."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,46 +12,44 @@ from biograph.sources.records import ParsedLines
 from biograph.storage.keyed import KeyedTable
 from biograph.storage.scratch import materialize, output_folder, release
 
+FILES_PER_BATCH = 10_000
+
 _LANES = 64
 _POLL_SECONDS = 1
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a job takes in files.
-
-    By default it works off what has arrived and stops, so a scheduler can call it again and again.
-    With an ``interval`` such as ``"1 minute"`` it keeps running and looks for new files that often.
-    """
-
-    interval: str | None = None
-    files_per_batch: int = 10_000
-
-
 class StreamJob:
     """One streaming job, with its tables and progress under ``streams/<name>`` of the output.
 
-    Run again on the same output, it goes on where it stopped; no row is lost or doubled.
+    By default it works off the files that have arrived and stops. With an ``interval`` such as
+    ``"1 minute"`` it keeps running and looks for new files that often. Either way, a job that is
+    started again on the same output goes on where it stopped; no row is lost or doubled.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, input_root: str, output_root: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        name: str,
+        input_root: str,
+        output_root: str | None,
+        interval: str | None,
     ):
         self.spark = spark
         self.feeds = ParquetFeeds(spark, input_root)
         self.folder = f"{output_folder(spark, output_root)}/streams/{name}"
-        self._pace = pace
+        self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
 
     def table(self, name: str) -> DataFrame:
         """A Parquet table of the input as a stream of its files."""
         reader = self.spark.readStream.schema(self.feeds.table(name).schema)
         # The source wants a folder or a pattern. The braces make it accept a single file as well.
         pattern = f"{self.feeds.root}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
 
     def lines(self, feed: str) -> ParsedLines:
         """The arriving lines of a feed under its layout."""
-        return ParsedLines(lines_of_feed(self.table(FEEDS[feed].line_table), feed), FEEDS[feed].layout)
+        lines = lines_of_feed(self.table(FEEDS[feed].line_table), feed)
+        return ParsedLines(lines, FEEDS[feed].layout)
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
         """Append ``rows`` to the job's ``table`` and ``rejects`` to ``rejected``; return the table."""
@@ -81,13 +78,11 @@ class StreamJob:
         return self.spark.createDataFrame([], rows.schema) if stored is None else stored
 
     def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        interval = self._pace.interval
-        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         queries: list[StreamingQuery] = []
         try:
             for name, writer in writers.items():
                 progress = f"{self.folder}/progress/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+                queries.append(writer.trigger(**self._trigger).start(checkpointLocation=progress))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
