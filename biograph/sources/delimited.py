@@ -43,6 +43,8 @@ def read_delimited(
         path_list(paths), sep=delimiter, header=column_names is None, inferSchema=infer_types
     )
     if column_names is not None:
+        if not table.columns:
+            table = table.select(*(F.lit("") for _ in column_names))
         table = table.toDF(*column_names)
     return table.select(*map(_widen, table.schema))
 

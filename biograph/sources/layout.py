@@ -95,16 +95,18 @@ class Layout:
         return self.skip_rows + self.header + self.skip_after_header + 1
 
     def split(self, line: Column) -> Column:
-        """The unquoted fields of a line. The many lines without a quote are merely split."""
-        plain = pieces = split_literal(line, self.delimiter)
-        if self.quotes_shield:
-            delimiter = re.escape(self.delimiter)
-            one_field = f'("(?:[^"]++|"")*+"|[^{delimiter}]*+){delimiter}'
-            pieces = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(one_field))
-        return F.when(line.contains('"'), F.transform(pieces, unquote)).otherwise(plain)
-
-    def values(self, texts: Sequence[Column]) -> list[Column]:
-        """The typed, named columns for the texts of this layout's fields."""
+        """The pieces of a line, one for each field, with their quotes still on."""
+        plain = split_literal(line, self.delimiter)
+        if not self.quotes_shield:
+            return plain
+        delimiter = re.escape(self.delimiter)
+        one_field = f'("(?:[^"]++|"")*+"|[^{delimiter}]*+){delimiter}'
+        quoted = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(one_field))
+        return F.when(line.contains('"'), quoted).otherwise(plain)
+
+    def values(self, pieces: Sequence[Column]) -> list[Column]:
+        """The typed, named columns for the pieces that hold this layout's fields."""
+        texts = [unquote(piece) for piece in pieces]
         if self.lenient:
             tokens = F.lit(list(MISSING_TOKENS))
             texts = [F.when(~F.array_contains(tokens, text), text) for text in texts]

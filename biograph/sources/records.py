@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.errors import MissingColumnError
+from biograph.functions.text import unquote
 from biograph.sources.layout import Field, Layout
 from biograph.sources.lines import read_lines
 from biograph.storage.filesystem import Paths
@@ -157,4 +158,4 @@ def _header_titles(lines: DataFrame, layout: Layout) -> DataFrame:
     """The names in each file's header, without the ``#`` that often opens it."""
     text = F.regexp_replace("line_text", r"\A# ?", "")
     headers = lines.filter(F.col("line_no") == layout.header_line)
-    return headers.select("file_name", layout.split(text).alias("titles"))
+    return headers.select("file_name", F.transform(layout.split(text), unquote).alias("titles"))

@@ -45,15 +45,15 @@ def list_files(spark: SparkSession, paths: Paths) -> list[str]:
     found = set()
     for pattern in path_list(paths):
         filesystem, _ = hadoop_path(spark, pattern)
-        files = {
+        matches = _matches(spark, pattern)
+        if not matches:
+            raise MissingInputError(f"nothing matches {pattern}")
+        found |= {
             status.getPath().toString()
-            for match in _matches(spark, pattern)
+            for match in matches
             for status in filesystem.listStatus(match.getPath())
             if status.isFile() and not status.getPath().getName().startswith((".", "_"))
         }
-        if not files:
-            raise MissingInputError(f"no file matches {pattern}")
-        found |= files
     return sorted(found)
 
 
