@@ -55,6 +55,12 @@ def linked_evidence(network: DataFrame, genes: DataFrame, diseases: DataFrame) -
     return public_evidence(network, genes, diseases).filter(known)
 
 
+def diseases_with_evidence(network: DataFrame, diseases: DataFrame) -> DataFrame:
+    """All of the database's disease rows whose public id has evidence under any internal key."""
+    used = diseases.join(network.select("disease_nid").distinct(), "disease_nid")
+    return diseases.join(used.select("disease_id").distinct(), "disease_id")
+
+
 def disgenet_edges(network: DataFrame, genes: DataFrame, diseases: DataFrame) -> DataFrame:
     """One edge per evidence row of the exported database; an unmatched key gives a null id."""
     # A numeric column that held an NA marker was exported as text, hence the conversions.

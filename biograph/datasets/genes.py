@@ -15,6 +15,7 @@ from biograph.functions.text import (
 from biograph.operators.cleaning import nullify_sentinel
 from biograph.operators.lists import join_distinct
 from biograph.operators.mapping import compose_crosswalk, enrich
+from biograph.storage.scratch import materialize
 
 
 def gene_records(gene_info: DataFrame) -> DataFrame:
@@ -38,11 +39,16 @@ def registry_symbols(hgnc: DataFrame) -> DataFrame:
     return hgnc.select("hgnc_id", F.col("symbol").alias("gene_symbol"))
 
 
-def accession_lists(gene2accession: DataFrame) -> DataFrame:
-    """Each human gene's distinct protein accessions, in feed order, separated by ``|``."""
+def human_accessions(gene2accession: DataFrame) -> DataFrame:
+    """The rows that give a human gene a ``protein_accession``."""
     accession = F.col("protein_accession_version")
     human = gene2accession.filter((F.col("taxon") == HUMAN) & (accession != "-"))
-    rows = human.select("gene_id", accession.alias("protein_accession"), "line_no")
+    return human.select("gene_id", accession.alias("protein_accession"), "line_no")
+
+
+def accession_lists(gene2accession: DataFrame) -> DataFrame:
+    """Each human gene's distinct protein accessions, in feed order, separated by ``|``."""
+    rows = human_accessions(gene2accession)
     return join_distinct(rows, ["gene_id"], "protein_accession", "line_no", "|")
 
 
@@ -52,6 +58,16 @@ def gene_table(gene_info: DataFrame, hgnc: DataFrame, gene2accession: DataFrame)
     return enrich(gene_records(gene_info), lookups)
 
 
+def with_single_accessions(genes: DataFrame, gene2accession: DataFrame) -> DataFrame:
+    """The gene table with a further, otherwise empty row for each accession in place of its lists.
+
+    The distinct identifiers of each gene are the same, and no list is built just to be split.
+    """
+    known = materialize(genes.select("gene_id").distinct())
+    accessions = human_accessions(gene2accession).drop("line_no").join(known, "gene_id")
+    return genes.drop("protein_accession").unionByName(accessions, allowMissingColumns=True)
+
+
 def alias_lookup(genes: DataFrame, *, compat: bool = False) -> DataFrame:
     """``gene_id`` and, in ``gene_symbol``, each symbol, synonym and accession of the gene.
 

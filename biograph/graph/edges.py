@@ -86,7 +86,8 @@ def citations(edges: DataFrame, genes: Sequence[str], separator: str | None = No
     """Each edge row's distinct publications (``pmid``) for each of its distinct genes."""
     cited = F.array(to_integer("pubmed_evidence"))
     if separator is not None:
-        cited = F.array_distinct(F.transform(split_literal("pubmed_evidence", separator), to_integer))
+        pieces = split_literal("pubmed_evidence", separator)
+        cited = F.array_distinct(F.transform(pieces, to_integer))
     return (
         edges.select(F.explode(cited).alias("pmid"), *genes)
         .select("pmid", F.explode(F.array_distinct(F.array(*genes))).alias("gene_id"))

@@ -84,7 +84,7 @@ def _write_relationships(
     start: tuple[str, ...],
     end: tuple[str, ...],
 ) -> DataFrame:
-    """``start`` and ``end`` each name a node label, then the columns that hold such a node's key."""
+    """``start`` and ``end`` each name a node label, then the columns with such a node's key."""
     rows = table.select(
         _node_id(*start).alias(START),
         _node_id(*end).alias(END),

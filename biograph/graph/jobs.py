@@ -5,7 +5,6 @@ They use whatever a build has stored in ``output_root`` and derive the rest from
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biograph.datasets.genes import alias_lookup
 from biograph.graph.export import export_graph
 from biograph.graph.tables import KnowledgeGraph
 
@@ -14,7 +13,7 @@ def build_alias_lookup(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
     """List every symbol, synonym and accession with its genes, to resolve names in any feed."""
-    return alias_lookup(KnowledgeGraph(spark, input_root, output_root).table("entrez_genes"))
+    return KnowledgeGraph(spark, input_root, output_root).alias_lookup
 
 
 def gene_nodes(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def disease_concepts(names: DataFrame) -> DataFrame:
 def identifier_crosswalk(
     genes: DataFrame, network_proteins: DataFrame, encoded_proteins: DataFrame
 ) -> DataFrame:
-    """The distinct ``gene_id``, ``namespace`` and non-empty ``identifier`` of six naming systems."""
+    """Each gene's distinct, non-empty ``identifier`` values in six kinds of ``namespace``."""
 
     def entries(table: DataFrame, namespace: str, identifier: Column) -> DataFrame:
         return table.select("gene_id", F.lit(namespace), identifier).toDF(*columns)
@@ -77,10 +77,9 @@ def identifier_crosswalk(
         bare_ensembl_id("ensembl_id").alias("ensembl"),
         F.col("hgnc_id").alias("hgnc"),
     )
-    accessions = genes.select("gene_id", "protein_accession").distinct()
     identifiers = [
         per_record.unpivot("gene_id", None, "namespace", "identifier"),
-        entries(accessions, "accession", F.explode(split_literal("protein_accession", "|"))),
+        entries(genes, "accession", F.explode(split_literal("protein_accession", "|"))),
         entries(network_proteins, "string", F.col("string_id")),
         entries(encoded_proteins, "uniprot", F.col("uniprot_id")),
     ]

@@ -1,7 +1,7 @@
 """The tables of the merged graph, wired to the build that they come from."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from biograph.graph.edges import NETWORK_PAIR
 from biograph.operators.mapping import unordered_pairs
 from biograph.plans.build import Build
 from biograph.plans.steps import EVIDENCE_TABLES
-from biograph.session import run_together
+from biograph.session import Once, run_together
 from biograph.storage.tables import StoredTable
 
 # The edge table that stands behind each origin.
@@ -40,6 +40,16 @@ SCORE_COLUMNS = {
 }
 
 
+def _shared(make: Callable[["KnowledgeGraph"], DataFrame]) -> property:
+    """A table that is prepared on first use and only once, also among concurrent actions."""
+
+    @wraps(make)
+    def table(graph: "KnowledgeGraph") -> DataFrame:
+        return graph._once(make.__name__, partial(make, graph))
+
+    return property(table)
+
+
 class KnowledgeGraph:
     """The merged graph over the feeds in ``input_root``.
 
@@ -52,71 +62,91 @@ class KnowledgeGraph:
         self.spark = spark
         self.build = Build(spark, input_root, output_root)
         self.feeds = self.build.feeds
-        self.table = self.build.table
+        self._once = Once()
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the build."""
+        if name == DISEASE_TABLES["jensenlab"] and not self.build.is_current(name):
+            channels = map(self.feeds.records, diseases.CHANNELS)
+            return diseases.jensenlab_edges(*channels, self.gene_identifiers)
+        return self.build.table(name)
 
     def tables(self, names: dict[str, str]) -> dict[str, DataFrame]:
         """Several tables of the build, under the keys given, prepared side by side."""
         prepared = run_together(self.spark, (partial(self.table, name) for name in names.values()))
         return dict(zip(names, prepared, strict=True))
 
-    @cached_property
+    @_shared
+    def gene_identifiers(self) -> DataFrame:
+        """The gene table, or a cheaper stand-in, for jobs that want only its distinct names."""
+        table = self.table("entrez_genes")
+        if self.build.is_current("entrez_genes"):
+            return table
+        return genes.with_single_accessions(table, self.feeds.records("gene2accession"))
+
+    @_shared
+    def alias_lookup(self) -> DataFrame:
+        """Every symbol, synonym and accession with its genes."""
+        return genes.alias_lookup(self.gene_identifiers)
+
+    @_shared
     def gene_nodes(self) -> DataFrame:
         """One row per gene."""
         return nodes.gene_nodes(self.table("entrez_genes"))
 
-    @cached_property
+    @_shared
     def protein_lookup(self) -> DataFrame:
         """The genes of each protein of the scored network."""
         return genes.protein_lookup(self.table("entrez_genes"), self.table("string_proteins"))
 
-    @cached_property
+    @_shared
     def disease_names(self) -> DataFrame:
         """The name of each disease id in the edge tables, most of which do not carry names."""
         records = self.feeds.records
-        in_evidence = self.table("disgenet_target_disease").select("disease_id").distinct()
+        network, described = self.table("gene_disease_network"), self.table("disease_attributes")
         mentions = {
             "ctd": diseases.direct_evidence(records("ctd")),
-            "disgenet": self.table("disease_attributes").join(in_evidence, "disease_id"),
+            "disgenet": diseases.diseases_with_evidence(network, described),
             "jensenlab": diseases.merged_channels(*map(records, diseases.CHANNELS)),
             "psygene": diseases.psychiatric_evidence(records("psygenet")),
             "ttd": self.table("ttd_target_disease"),
         }
         return nodes.disease_names(mentions)
 
-    @cached_property
+    @_shared
     def disease_nodes(self) -> DataFrame:
         """One row per origin and disease id."""
         return nodes.disease_nodes(self.disease_names, self.tables(DISEASE_TABLES))
 
-    @cached_property
+    @_shared
     def disease_concepts(self) -> DataFrame:
         """The shared concept of each disease node."""
         return nodes.disease_concepts(self.disease_names)
 
-    @cached_property
+    @_shared
     def identifier_crosswalk(self) -> DataFrame:
         """Every identifier of every gene."""
         return nodes.identifier_crosswalk(
-            self.table("entrez_genes"), self.protein_lookup, self.gene_protein_edges
+            self.gene_identifiers, self.protein_lookup, self.gene_protein_edges
         )
 
-    @cached_property
+    @_shared
     def gene_protein_edges(self) -> DataFrame:
         """The proteins that each gene encodes."""
         return edges.gene_protein_edges(self.table("entrez_genes"), self.table("uniprot_proteins"))
 
-    @cached_property
+    @_shared
     def target_genes(self) -> DataFrame:
         """The drug-target edges with gene ids."""
         return edges.target_genes(self.table("ttd_target_disease"), self.gene_protein_edges)
 
-    @cached_property
+    @_shared
     def approved_targets(self) -> DataFrame:
         """The ``gene_id`` of each gene that an approved drug acts on."""
         approved = self.target_genes.filter(F.col("phase_evidence") == APPROVED)
         return approved.select("gene_id").dropna().distinct()
 
-    @cached_property
+    @_shared
     def gene_network(self) -> DataFrame:
         """The undirected gene network over all interaction sources."""
 
@@ -129,7 +159,7 @@ class KnowledgeGraph:
 
         return self._kept("gene_network", list(INTERACTION_TABLES.values()), merge)
 
-    @cached_property
+    @_shared
     def gene_disease_edges(self) -> DataFrame:
         """The gene-disease edges of all sources, under each source's own disease ids."""
 
@@ -144,7 +174,7 @@ class KnowledgeGraph:
         inputs = [*DISEASE_TABLES.values(), "entrez_genes", "uniprot_proteins"]
         return self._kept("gene_disease_edges", inputs, merge)
 
-    @cached_property
+    @_shared
     def concept_genes(self) -> DataFrame:
         """The gene-disease edges summed up per shared concept."""
         merged, concepts = run_together(
@@ -152,7 +182,7 @@ class KnowledgeGraph:
         )
         return edges.concept_genes(merged, concepts, list(DISEASE_TABLES))
 
-    @cached_property
+    @_shared
     def publication_gene_edges(self) -> DataFrame:
         """The genes on which each publication gives evidence."""
         pathways = self.table("pathwaycommons_target_target")
@@ -164,30 +194,30 @@ class KnowledgeGraph:
         }
         return edges.publication_gene_edges(cited)
 
-    @cached_property
+    @_shared
     def linked_evidence(self) -> DataFrame:
         """The database's evidence rows that have both a public gene id and a disease id."""
         return diseases.linked_evidence(*map(self.table, EVIDENCE_TABLES))
 
-    @cached_property
+    @_shared
     def associations(self) -> DataFrame:
         """The distinct ``gene_id`` and ``disease_id`` pairs of the database."""
         return self.linked_evidence.select("gene_id", "disease_id").distinct()
 
-    @cached_property
+    @_shared
     def curated_network(self) -> DataFrame:
         """The distinct unordered pairs of different genes that curated reports link."""
         reports = self.table("biogrid_target_target")
         return unordered_pairs(reports, GENE_PAIR, NETWORK_PAIR).distinct()
 
-    @cached_property
+    @_shared
     def scored_network(self) -> DataFrame:
         """The unordered pairs of different genes with scored links, and their ``best_score``."""
         links = self.table("string_target_target").filter(F.col("combined_score").isNotNull())
         pairs = unordered_pairs(links, GENE_PAIR, NETWORK_PAIR, "combined_score")
         return pairs.groupBy(*NETWORK_PAIR).agg(F.max("combined_score").alias("best_score"))
 
-    @cached_property
+    @_shared
     def protein_network(self) -> DataFrame:
         """The distinct unordered pairs of different linked proteins, whatever their score."""
         links = interactions.protein_links(self.feeds.records("string_links"))

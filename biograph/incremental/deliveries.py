@@ -28,13 +28,14 @@ def merge_delivery(
     numbers = {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
     delivered = materialize(best_per_group(rows, table.keys, best_first).withColumns(numbers))
     stored = table.read(only=delivered)
-    table.upsert(delivered if stored is None else _changes(stored, delivered, table.keys, best_first))
+    changes = delivered if stored is None else _changes(stored, delivered, table.keys, best_first)
+    table.upsert(changes)
     release(delivered)
     return table.read()
 
 
 def upsert_gene_records(gene_info: DataFrame, delivery: int, path: str) -> DataFrame:
-    """Merge a delivery of gene records into the table at ``path``: the latest record of a gene wins.
+    """Merge a delivery of gene records into the table at ``path``: a gene's latest record wins.
 
     ``change`` tells genes that only the first delivery held (``loaded``) from those that a later
     one brought (``inserted``) and those delivered more than once (``updated``).

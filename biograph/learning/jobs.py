@@ -28,7 +28,8 @@ def classify_evidence_sentences(
 ) -> DataFrame:
     """Predict the association type from the sentence, for unlabelled and for held-out evidence."""
     evidence = Build(spark, input_root, output_root).table("gene_disease_network")
-    sentences = evidence.filter(F.col("sentence") != "").select("nid", "association_type", "sentence")
+    sentences = evidence.select("nid", "association_type", "sentence")
+    sentences = sentences.filter(F.col("sentence") != "")
     trains = F.col("association_type").isNotNull() & ~is_held_out("nid")
     predicted = classify_texts(
         sentences.filter(trains), sentences.filter(~trains), "sentence", "association_type"
@@ -69,13 +70,14 @@ def predict_interactions(
     limit: int = 10,
     hold_out: bool = True,
 ) -> DataFrame:
-    """List each gene's likeliest missing partners, judged by the partners they have in common.
+    """List each gene's likeliest missing partners, going by the partners they have in common.
 
     Turn ``hold_out`` off to learn from the whole network.
     """
     edges = KnowledgeGraph(spark, input_root, output_root).gene_network.select(*NETWORK_PAIR)
     training = edges.filter(~is_held_out(*NETWORK_PAIR)) if hold_out else edges
-    return predict_links(Network(training), limit).toDF("gene_id", "position", "partner_id", "score")
+    predicted = predict_links(Network(training), limit)
+    return predicted.toDF("gene_id", "position", "partner_id", "score")
 
 
 def recommend_gene_diseases(

@@ -57,9 +57,10 @@ def recommend_items(pairs: DataFrame, limit: int, related: int = RELATED_ITEMS)
 
 def _companions(pairs: DataFrame, items: DataFrame, related: int) -> DataFrame:
     """Per ``item``: the popularity ``place`` of each companion and the ``share`` that has both."""
+    placed = pairs.join(items, "item")
     overlaps = leading_overlaps(
         pairs.select("item", "user", F.lit(1)).toDF("owner", "item", "weight"),
-        pairs.join(items, "item").select("place", "user", F.lit(0)).toDF("candidate", "item", "size"),
+        placed.select("place", "user", F.lit(0)).toDF("candidate", "item", "size"),
         items.select("item", "place").toDF("owner", "candidate"),
         related,
     )

@@ -22,7 +22,8 @@ def find_communities(network: Network, passes: Sequence[int] = PASSES_PER_LEVEL)
     """Each ``node`` with ``degree``, the smallest node of its ``community``, and its ``size``."""
     total_volume = max(2 * network.edges.count(), 1)
     members = network.nodes.withColumn("label", F.col("node"))
-    arcs, volumes = network.arcs.withColumn("weight", F.lit(1)), network.nodes.toDF("node", "volume")
+    arcs = network.arcs.withColumn("weight", F.lit(1))
+    volumes = network.nodes.toDF("node", "volume")
     for level, level_passes in enumerate(passes, start=1):
         arcs = arcs.join(volumes.withColumnRenamed("node", "neighbour"), "neighbour")
         with network.messaging(arcs) as send:

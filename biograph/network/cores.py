@@ -5,14 +5,14 @@ its neighbours have a bound of at least k. When nothing changes any more, the bo
 numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013).
 
 Done one step at a time, this ends in a long trickle: a node drops by one and takes a neighbour of
-the same bound with it. So nodes of equal bound are put into blocks of limited size, and a task
+the same bound with it. So nodes of similar bound are put into blocks of limited size, and a task
 follows such chain reactions within its block to their end.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network, Send
@@ -20,8 +20,6 @@ from biograph.storage.scratch import advance, materialize, release
 
 ARCS_PER_BLOCK = 2_000_000
 
-_BLOCK = ["bound", "part"]
-
 
 def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core_number``."""
@@ -41,31 +39,38 @@ def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> Data
 
 
 def _assign_blocks(state: DataFrame, arcs_per_block: int) -> DataFrame:
-    """Divide the nodes of each bound into as many parts as their edges call for."""
-    parts = state.groupBy("bound").agg(F.ceil(F.sum("degree") / arcs_per_block).alias("parts"))
-    placed = state.join(materialize(parts), "bound")
-    return placed.select("node", "stale", "bound", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    """Give each node a ``block`` with about ``arcs_per_block`` arcs at most.
+
+    All bounds between two powers of two share a block if they fit in one. Otherwise each bound has
+    as many blocks of its own as it needs.
+    """
+    octave = F.floor(F.log2("bound"))
+    # A network has at most about the square root of its arcs in different bounds.
+    sizes = state.groupBy("bound").agg(F.sum("degree").alias("arcs"))
+    fits = F.sum("arcs").over(Window.partitionBy(octave)) <= arcs_per_block
+    bands = sizes.select(
+        "bound",
+        F.when(fits, -octave).otherwise(F.col("bound")).alias("band"),
+        F.ceil(F.col("arcs") / arcs_per_block).alias("parts"),
+    )
+    block = F.xxhash64("band", F.pmod(F.xxhash64("node"), "parts")).alias("block")
+    return state.join(materialize(bands), "bound").select("node", "bound", block, "stale")
 
 
 def _lower_bounds(send: Send, placed: DataFrame) -> DataFrame:
     """The ``node`` and ``lowered`` bound of all that drop in the blocks that have a stale node."""
-    active = placed.join(placed.filter("stale").select(*_BLOCK).distinct(), _BLOCK).drop("stale")
-    others = placed.select("node", F.struct(*_BLOCK).alias("other"))
-    inside = F.col("other") == F.struct(*_BLOCK)
+    active = placed.join(placed.filter("stale").select("block").distinct(), "block").drop("stale")
+    others = placed.drop("stale").toDF("node", "other_bound", "other_block")
+    fellow = F.when(F.col("other_block") == F.col("block"), F.col("node")).alias("fellow")
     # Neighbours in other blocks are only counted by bound, which keeps a hub to a few rows.
     neighbourhoods = (
         send(active)
         .join(others, "node")
-        .groupBy(
-            *_BLOCK,
-            "sender",
-            F.when(inside, F.col("node")).alias("fellow"),
-            F.least("other.bound", "bound").alias("level"),
-        )
+        .groupBy("block", "sender", "bound", fellow, F.least("other_bound", "bound").alias("level"))
         .count()
     )
     schema = placed.select("node", F.col("bound").alias("lowered")).schema.toNullable()
-    return neighbourhoods.groupBy(*_BLOCK).applyInArrow(_settle_block, schema)
+    return neighbourhoods.groupBy("block").applyInArrow(_settle_block, schema)
 
 
 def _settle_block(block: pa.Table) -> pa.Table:
@@ -74,8 +79,9 @@ def _settle_block(block: pa.Table) -> pa.Table:
     owner = pc.index_in(block["sender"], members).to_numpy()
     fellow = pc.index_in(block["fellow"], members).fill_null(-1).to_numpy()
     fixed_level, count = block["level"].to_numpy(), block["count"].to_numpy()
-    initial = block["bound"][0].as_py()
-    bounds = np.full(len(members), initial, dtype=np.int64)
+    initial = np.empty(len(members), dtype=np.int64)
+    initial[owner] = block["bound"].to_numpy()
+    bounds = initial.copy()
     while True:
         level = np.where(fellow >= 0, bounds[fellow], fixed_level)
         unsupported = np.bincount(owner, count * (level >= bounds[owner])) < bounds

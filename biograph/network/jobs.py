@@ -95,7 +95,7 @@ def disease_target_proximity(
 def disorder_propagation(
     spark: SparkSession, input_root: str, output_root: str | None = None, iterations: int = 10
 ) -> DataFrame:
-    """Rank genes for each psychiatric disorder by spreading from its known genes over scored links."""
+    """Score genes for each psychiatric disorder by spreading from its known genes over links."""
     graph = KnowledgeGraph(spark, input_root, output_root)
     weight = F.col("best_score").cast("double").alias("weight")
     links = graph.scored_network.filter(F.col("best_score") > 0).select(*NETWORK_PAIR, weight)
@@ -146,7 +146,7 @@ def protein_core_numbers(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def protein_communities(spark: SparkSession, input_root: str) -> DataFrame:
-    """Divide the protein network into densely linked communities, as candidate functional modules."""
+    """Divide the protein network into densely linked communities: likely functional modules."""
     communities = find_communities(protein_network(KnowledgeGraph(spark, input_root)))
     return communities.toDF("protein", "degree", "community_id", "community_size")
 

@@ -11,7 +11,7 @@ from biograph.storage.scratch import materialize
 
 
 def group_modules(network: Network, memberships: DataFrame) -> DataFrame:
-    """Per ``group``: its ``nodes``, the ``edges`` among them, their ``modules`` and ``largest_module``.
+    """Per ``group``: its ``nodes``, their ``edges`` and ``modules``, and the ``largest_module``.
 
     ``memberships`` has distinct rows of ``group`` and ``node``. Modules are the connected
     components of a group's own nodes. Each membership becomes a node of one large network, so all
@@ -37,8 +37,8 @@ def group_modules(network: Network, memberships: DataFrame) -> DataFrame:
 
 def _edges_within_groups(network: Network, members: DataFrame) -> DataFrame:
     """Try each edge only for the groups of the end that has fewer, so a hub multiplies nothing."""
-    counts = members.groupBy("node").agg(F.struct(F.count("*").alias("groups"), "node").alias("load"))
-    counts = materialize(counts)
+    load = F.struct(F.count("*").alias("groups"), "node").alias("load")
+    counts = materialize(members.groupBy("node").agg(load))
     arcs = (
         network.arcs.join(counts, "node")
         .join(counts.toDF("neighbour", "neighbour_load"), "neighbour")

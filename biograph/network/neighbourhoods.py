@@ -28,7 +28,7 @@ def count_triangles(network: Network) -> DataFrame:
     closed = (
         above.withColumn("middle", F.explode("above"))
         .join(above.toDF("middle", "above_middle"), "middle")
-        .select("node", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("top"))
+        .withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
     )
     corners = closed.select(F.explode(F.array("node", "middle", "top")).alias("node"))
     counts = corners.groupBy("node").agg(F.count("*").alias("triangles"))
@@ -39,7 +39,7 @@ def count_triangles(network: Network) -> DataFrame:
 
 
 def estimate_two_hop_reach(network: Network, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Each ``node`` with its ``degree`` and the estimated ``reach`` within two edges, itself included.
+    """Each ``node`` with ``degree`` and estimated ``reach`` within two edges, itself included.
 
     A node's surroundings travel as a HyperLogLog sketch, whose size is bounded even for a hub.
     """
@@ -53,7 +53,7 @@ def estimate_two_hop_reach(network: Network, sketch_bits: int = SKETCH_BITS) ->
 
 
 def similar_nodes(network: Network, threshold: float = 0.5, min_degree: int = 5) -> DataFrame:
-    """All pairs ``node_a`` < ``node_b`` whose neighbour sets have a ``jaccard`` of ``threshold`` or more.
+    """All pairs ``node_a`` < ``node_b`` whose neighbours' ``jaccard`` reaches ``threshold``.
 
     With neighbours ordered from rare to common, two sets that are this alike must share one of
     their rarest few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",

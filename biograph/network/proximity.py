@@ -54,7 +54,8 @@ def proximity_scores(
 def _assign_bits(topics: DataFrame) -> DataFrame:
     index = F.col("place") - 1
     places = {"word": F.floor(index / _WORD_BITS), "bit": (index % _WORD_BITS).cast("int")}
-    return materialize(number_rows(topics, [], ["topic"], "place").withColumns(places).drop("place"))
+    numbered = number_rows(topics, [], ["topic"], "place")
+    return materialize(numbered.withColumns(places).drop("place"))
 
 
 def _search_bitwise(send: Send, start: DataFrame) -> list[DataFrame]:

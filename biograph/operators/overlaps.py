@@ -31,7 +31,7 @@ def leading_overlaps(
     limit: int,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """``owner``, ``candidate``, ``size`` and exact ``overlap`` of all pairs that can make a top list.
+    """``owner``, ``candidate``, ``size`` and exact ``overlap`` of the pairs that may be listed.
 
     ``owners`` has distinct rows of ``owner``, ``item`` and the item's positive integer ``weight``;
     ``candidates`` has distinct rows of ``candidate``, ``item`` and the candidate's ``size``. An

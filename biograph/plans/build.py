@@ -146,9 +146,8 @@ class Build:
         place, provenance = self._place(step, name), self._provenance(step)
         if resume and place.is_made_from(provenance):
             return Outcome(name, step.stage, KEPT, place)
-        # Rejected lines go first, so that a complete table vouches for them as well.
-        run_together(self.spark, (partial(self._set_aside, feed) for feed in step.feeds))
-        place.write(self._derive(step, name, lambda need: self.stored(need).read()), provenance)
+        rows = self._derive(step, name, lambda need: self.stored(need).read())
+        place.write(rows, provenance, [partial(self._set_aside, feed) for feed in step.feeds])
         self._derived = Once()
         return Outcome(name, step.stage, WRITTEN, place)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from biograph.datasets import interactions
 from biograph.datasets.diseases import CHANNELS, merged_channels
-from biograph.datasets.genes import alias_lookup, symbol_lookup
+from biograph.datasets.genes import symbol_lookup
 from biograph.datasets.interactions import GENE_PAIR, PARTICIPANTS
 from biograph.functions.numbers import total
 from biograph.functions.text import ascii_lower, split_literal
@@ -70,15 +70,15 @@ def unresolved_names(
 
     A gene is near if one of its names is equal but for ASCII case and outer spaces.
     """
-    build = Build(spark, input_root, output_root)
-    records, genes = build.feeds.records, build.table("entrez_genes")
-    aliases, symbols = materialize(alias_lookup(genes)), symbol_lookup(genes)
+    graph = KnowledgeGraph(spark, input_root, output_root)
+    records = graph.feeds.records
+    aliases, symbols = materialize(graph.alias_lookup), symbol_lookup(graph.table("entrez_genes"))
     channels = merged_channels(*map(records, CHANNELS))
     participants = F.explode(F.array(*PARTICIPANTS))
     unresolved = {
         "jensenlab": _unmatched(channels.select("gene_symbol"), aliases),
         "pathwaycommons": _unmatched(records("pathwaycommons").select(participants), symbols),
-        "string": _unmatched(build.table("string_proteins").select("gene_symbol"), symbols),
+        "string": _unmatched(graph.table("string_proteins").select("gene_symbol"), symbols),
     }
     near = aliases.groupBy(_folded("gene_symbol")).agg(
         F.count_distinct("gene_id").alias("near_genes"), F.min("gene_id").alias("gene_id")
@@ -99,8 +99,9 @@ def ambiguous_aliases(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
     """Find the names that resolve to several genes and therefore multiply evidence."""
-    genes = Build(spark, input_root, output_root).table("entrez_genes")
-    aliases = materialize(alias_lookup(genes).filter(F.col("gene_symbol") != ""))
+    graph = KnowledgeGraph(spark, input_root, output_root)
+    genes = graph.table("entrez_genes")
+    aliases = materialize(graph.alias_lookup.filter(F.col("gene_symbol") != ""))
     counts = aliases.groupBy("gene_symbol").agg(F.count("*").alias("gene_count"))
     shared = materialize(counts.filter(F.col("gene_count") > 1))
     owners = aliases.join(shared, "gene_symbol")

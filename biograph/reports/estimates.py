@@ -16,7 +16,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def approx_publication_counts(spark: SparkSession, input_root: str) -> DataFrame:
-    """Estimate the distinct publications behind each gene, disease and year, and behind them all."""
+    """Estimate the distinct publications behind each gene, disease and year, and in all."""
     evidence = open_feeds(spark, input_root).database_table("gene_disease_network")
     levels = {"gene": "gene_nid", "disease": "disease_nid", "year": "pub_year"}
     cited = evidence.select(
@@ -32,7 +32,7 @@ def approx_publication_counts(spark: SparkSession, input_root: str) -> DataFrame
 
 
 def approx_score_quantiles(spark: SparkSession, input_root: str) -> DataFrame:
-    """Estimate quantiles of each link score, to choose cut-offs. Zero, for no evidence, is left out."""
+    """Estimate quantiles of each link score, to choose cut-offs; a zero means no evidence."""
 
     def summary(name: str) -> Column:
         positive = F.when(F.col(name) > 0, F.col(name))

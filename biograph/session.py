@@ -15,6 +15,13 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build or an iterative job goes through more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 SQL_DEFAULTS = {
     # Split the hot keys of a join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,9 +33,9 @@ SQL_DEFAULTS = {
 }
 
 
-def start_session(app_name: str = "biograph", master: str | None = None) -> SparkSession:
+def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session, or join the one that ``spark-submit`` has set up."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("biograph").config(map=START_SETTINGS | (settings or {}))
     if master is not None:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
@@ -66,6 +73,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     Every action runs to its end; the first failure is raised afterwards.
     """
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -6,13 +6,15 @@ receipt is put beside the data files. A folder without a matching receipt counts
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from biograph.errors import MissingInputError
+from biograph.session import run_together
 from biograph.sources.parquet import write_parquet
 from biograph.storage import filesystem
 
@@ -36,9 +38,14 @@ class StoredTable:
     spark: SparkSession
     path: str
 
-    def write(self, table: DataFrame, made_from: Mapping | None = None) -> None:
-        """Replace the table, then record that it is complete."""
-        write_parquet(table, self.path)
+    def write(
+        self,
+        table: DataFrame,
+        made_from: Mapping | None = None,
+        alongside: Sequence[Callable[[], None]] = (),
+    ) -> None:
+        """Replace the table. It counts as complete once it and all actions ``alongside`` are."""
+        run_together(self.spark, [partial(write_parquet, table, self.path), *alongside])
         receipt = Receipt(
             version=uuid.uuid4().hex,
             part_files=filesystem.count_part_files(self.spark, self.path),

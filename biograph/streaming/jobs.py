@@ -16,7 +16,10 @@ from biograph.streaming.runner import StreamJob, first_sightings
 
 
 def stream_ctd_ingest(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Turn arriving toxicogenomics lines into edges that can be traced to their line."""
     job = StreamJob(spark, "ctd_edges", input_root, output_root, interval)
@@ -25,7 +28,10 @@ def stream_ctd_ingest(
 
 
 def stream_string_edges(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Map arriving protein links to gene-gene edges, against the gene and protein tables."""
     job = StreamJob(spark, "string_edges", input_root, output_root, interval)
@@ -35,7 +41,10 @@ def stream_string_edges(
 
 
 def stream_interactome_dedupe(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append each ordered Ensembl pair when it is first seen in any of the overlapping files."""
     job = StreamJob(spark, "interactome_pairs", input_root, output_root, interval)
@@ -44,7 +53,10 @@ def stream_interactome_dedupe(
 
 
 def stream_target_records(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep one record per drug target while its key-value lines arrive in any order.
 
@@ -75,7 +87,10 @@ def stream_target_records(
 
 
 def stream_monthly_interactions(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count curated reports per month and source; a report delivered again counts once."""
     job = StreamJob(spark, "monthly_interactions", input_root, output_root, interval)
@@ -94,21 +109,28 @@ def stream_monthly_interactions(
 
 
 def stream_association_upsert(
-    spark: SparkSession, input_root: str, output_root: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep one summary row per gene-disease pair while evidence arrives."""
     job = StreamJob(spark, "associations", input_root, output_root, interval)
     build = Build(spark, job.feeds, output_root)
     genes, diseases = build.table("gene_attributes"), build.table("disease_attributes")
     pair = ["gene_id", "disease_id"]
-    summaries = (
-        linked_evidence(job.table("gene_disease_network"), genes, diseases)
-        .groupBy(*pair)
-        .agg(
-            F.count("*").alias("evidence_rows"),
-            F.max(null_if_nan("score")).alias("best_score"),
-            F.min("pub_year").alias("first_year"),
-            F.max("pub_year").alias("last_year"),
-        )
-    )
-    return job.upsert(summaries, pair)
+    # Each measure: its value for a single row, and how two of its values combine.
+    measures = {
+        "evidence_rows": (F.lit(1), F.sum),
+        "best_score": (null_if_nan("score"), F.max),
+        "first_year": (F.col("pub_year"), F.min),
+        "last_year": (F.col("pub_year"), F.max),
+    }
+    combine = [merge(name).alias(name) for name, (_, merge) in measures.items()]
+
+    def summarize(evidence: DataFrame) -> DataFrame:
+        measured = evidence.withColumns({name: value for name, (value, _) in measures.items()})
+        by_internal_keys = measured.groupBy("gene_nid", "disease_nid").agg(*combine)
+        return linked_evidence(by_internal_keys, genes, diseases).select(*pair, *measures)
+
+    return job.accumulate(job.table("gene_disease_network"), pair, summarize, combine)

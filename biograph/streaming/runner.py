@@ -1,10 +1,11 @@
 """Sources, sinks and restart behaviour that all streaming jobs share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from biograph.feeds.catalog import FEEDS
 from biograph.feeds.readers import ParquetFeeds, lines_of_feed
@@ -52,7 +53,7 @@ class StreamJob:
         return ParsedLines(lines, FEEDS[feed].layout)
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
-        """Append ``rows`` to the job's ``table`` and ``rejects`` to ``rejected``; return the table."""
+        """Append ``rows`` to ``table`` and ``rejects`` to ``rejected``; return the table."""
         streams = {"table": rows} if rejects is None else {"table": rows, "rejected": rejects}
         self._run(
             {
@@ -63,19 +64,54 @@ class StreamJob:
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/table")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or replace the rows that each batch changes in the job's ``table``; return it."""
-        path = f"{self.folder}/table"
+        """Store the rows that each batch of an aggregation changes in ``table``; return it."""
 
-        def write_batch(changed: DataFrame, batch_id: int) -> None:
+        def write_batch(changed: DataFrame, table: KeyedTable, batch_id: int) -> None:
             # Running the batch is what commits its state, so that must happen once and in full,
             # also when the table already has the batch from before a restart.
             computed = materialize(changed)
-            KeyedTable(changed.sparkSession, path, keys).upsert(computed, batch_id)
+            table.upsert(computed, batch_id)
             release(computed)
 
-        self._run({"table": rows.writeStream.outputMode("update").foreachBatch(write_batch)})
+        return self._run_keyed(rows, keys, write_batch, rows.schema)
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+        combine: Sequence[Column],
+    ) -> DataFrame:
+        """Summarize each batch and ``combine`` the summaries with the stored ones of their keys.
+
+        The table is then the only state. Unlike the plan of a stateful stream, ``summarize`` may
+        aggregate more than once, and Spark splits the hot keys of its joins.
+        """
+
+        def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int) -> None:
+            fresh = materialize(summarize(batch))
+            stored = table.read(only=fresh)
+            both = fresh if stored is None else fresh.unionByName(stored)
+            table.upsert(both.groupBy(*keys).agg(*combine), batch_id)
+            release(fresh)
+
+        return self._run_keyed(rows, keys, write_batch, summarize(rows).schema)
+
+    def _run_keyed(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        write_batch: Callable[[DataFrame, KeyedTable, int], None],
+        schema: StructType,
+    ) -> DataFrame:
+        path = f"{self.folder}/table"
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, KeyedTable(batch.sparkSession, path, keys), batch_id)
+
+        self._run({"table": rows.writeStream.outputMode("update").foreachBatch(sink)})
         stored = KeyedTable(self.spark, path, keys).read()
-        return self.spark.createDataFrame([], rows.schema) if stored is None else stored
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
         queries: list[StreamingQuery] = []

@@ -2,9 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from biograph.session import apply_defaults
+from biograph.session import start_session
 from tests.support import example_feeds, feed_files, rough_feeds
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -12,16 +11,14 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return apply_defaults(session)
+    return session
 
 
 @pytest.fixture(scope="session")

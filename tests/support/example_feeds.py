@@ -98,7 +98,7 @@ TABLES = {
     ],
     "interaction_feed_lines": [
         *feed_file("interactome", "ENSG1,ENSG2", "ENSG1,ENSG22", name="first"),
-        *feed_file("interactome", "ENSG1,ENSG2", "ENSG2,ENSG1", "ENSG1,ENSG9", "a,b,c", name="next"),
+        *feed_file("interactome", "ENSG1,ENSG2", "ENSG2,ENSG1", "ENSG1,ENSG9", "a,b,c"),
         *feed_file(
             "pathwaycommons",
             "GA,interacts-with,GB,SrcA;SrcB,11;12,",

@@ -21,7 +21,8 @@ def test_publication_counts(spark, root):
         for level, group in (groups | {"all": 0}).items():
             if group is not None and row["publication"] is not None:
                 cited[level, group].append(row["publication"])
-    for level, group, evidence_rows, estimate in rows(estimates.approx_publication_counts(spark, root)):
+    found = rows(estimates.approx_publication_counts(spark, root))
+    for level, group, evidence_rows, estimate in found:
         publications = cited.pop((level, group))
         assert evidence_rows == len(publications)
         assert estimate == pytest.approx(len(set(publications)), rel=0.05, abs=1)

@@ -47,12 +47,14 @@ def test_best_per_group_ignores_partitioning_and_is_idempotent(spark, pairs, par
 
 def test_unique_minimum_drops_tied_and_valueless_groups(spark):
     pairs = [(1, 5), (1, 7), (1, 7), (2, 3), (2, 3), (2, 4), (3, None), (4, None), (4, 9)]
-    assert_rows(ranking.unique_minimum(pair_table(spark, pairs), ["key"], "value"), [(1, 5), (4, 9)])
+    lowest = ranking.unique_minimum(pair_table(spark, pairs), ["key"], "value")
+    assert_rows(lowest, [(1, 5), (4, 9)])
 
 
 def test_numbering_runs_on_across_tasks_within_a_hot_group(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key")
-    numbered = ranking.number_rows(spark.range(6_000).select(key, "id"), ["key"], [F.desc("id")], "n")
+    table = spark.range(6_000).select(key, "id")
+    numbered = ranking.number_rows(table, ["key"], [F.desc("id")], "number")
     seen = Counter()
     for group, _, number in sorted(rows(numbered), key=lambda row: -row[1]):
         seen[group] += 1
@@ -132,7 +134,8 @@ def test_bag_comparison(spark, left, right):
 def test_grid_join_gives_every_pair_once_and_spreads_a_crowded_key(spark):
     left = [(0, value) for value in range(60)] + [(0, 0), (1, 1), (2, 2), (None, 3)]
     right = [(0, value) for value in range(40)] + [(1, 1), (1, 1), (None, 3)]
-    joined = grid_join(pair_table(spark, left), pair_table(spark, right).toDF("key", "b"), "key", 10)
+    tables = pair_table(spark, left), pair_table(spark, right).toDF("key", "other")
+    joined = grid_join(*tables, "key", block_rows=10)
     found = rows(joined.withColumn("task", F.spark_partition_id()))
     expected = [(k, a, b) for k, a in left for other, b in right if k == other and k is not None]
     assert sorted(row[:3] for row in found) == sorted(expected)

@@ -57,7 +57,8 @@ def test_malformed_lines_of_a_stream_are_set_aside(spark, example_root, tmp_path
 
 def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path):
     reports = example_feeds.TABLES["biogrid"]
-    counts = KeyedTable(spark, f"{tmp_path}/streams/monthly_interactions/table", ["month", "source"])
+    path = f"{tmp_path}/streams/monthly_interactions/table"
+    counts = KeyedTable(spark, path, ["month", "source"])
 
     def deliver(name, part):
         feed_files.write_table("biogrid", part, tmp_path / "biogrid.parquet/.arriving")

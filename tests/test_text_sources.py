@@ -74,7 +74,8 @@ def test_a_file_that_ends_in_its_preamble_gives_nothing(spark, tmp_path):
 
 
 def test_ragged_lines_are_padded_nulled_or_flagged(spark, tmp_path):
-    lines = ["status\tb.c", "x", "x\ty\tz", "", '"q ""r"""\t NA', *(f"t\t{t}" for t in MISSING_TOKENS)]
+    lines = ["status\tb.c", "x", "x\ty\tz", "", '"q ""r"""\t NA']
+    lines += [f"t\t{token}" for token in MISSING_TOKENS]
     table = read_ragged(spark, write_file(tmp_path / "data.tsv", "\n".join(lines)))
     assert table.columns == ["file_name", "line_no", "status", "b.c", "too_long"]
     expected = [("x", None, False), (None, None, True), ('q "r"', " NA", False)]

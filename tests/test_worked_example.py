@@ -1,4 +1,4 @@
-"""Every table of the build against rows worked out by hand, from both input forms, in both modes."""
+"""Every table of the build against rows worked out by hand, for both input forms and modes."""
 
 import pytest
 
@@ -66,7 +66,10 @@ LEGACY = CORRECTED | {
         (7, 99, 20, 0.1, "SrcB", "Biomarker", None, None, 2002),
     ],
     "ctd_target_disease": [(1, "MESH:D1", "marker", "11|12")],
-    "disgenet_target_disease": [(1, "C001", 0.3, "SrcA", "Biomarker", 11, None), UNMATCHED_EVIDENCE],
+    "disgenet_target_disease": [
+        (1, "C001", 0.3, "SrcA", "Biomarker", 11, None),
+        UNMATCHED_EVIDENCE,
+    ],
     "jensenlab_target_disease": [
         *CHANNEL_EDGES,
         CHANNEL_EDGES[1],
