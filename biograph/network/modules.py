@@ -46,5 +46,5 @@ def _edges_within_groups(network: Network, members: DataFrame) -> DataFrame:
         .select("node", "neighbour")
     )
     fellows = members.select("group", "node", "member").toDF("group", "neighbour", "fellow")
-    tried = grid_join(materialize(arcs), members, "node")
+    tried = grid_join([materialize(arcs), members], "node")
     return tried.join(fellows, ["group", "neighbour"]).select("group", "member", "fellow")

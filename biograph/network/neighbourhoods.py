@@ -99,5 +99,5 @@ def _propose_pairs(arcs: DataFrame, threshold: float) -> DataFrame:
     small, large = F.col("small_degree"), F.col("large_degree")
     in_order = (small < large) | ((small == large) & (F.col("small") < F.col("large")))
     enough_left = at_least(F.least("small_remaining", "large_remaining"), share * (small + large))
-    met = grid_join(side("small", 2 * share), side("large", threshold), "neighbour")
+    met = grid_join([side("small", 2 * share), side("large", threshold)], "neighbour")
     return met.filter(in_order & enough_left)

@@ -1,63 +1,75 @@
-"""A join for keys that have many rows on both sides.
+"""A join that splits hot keys itself, for the cases in which Spark does not.
 
-Spark's own skew handling goes by the size of a join's inputs. It does not notice a key whose few
-thousand rows on each side give millions of pairs.
+Spark's skew handling goes by the size of a join's two shuffled inputs. It does not notice a key
+whose few thousand rows on each side give millions of pairs, and it cannot split a chain of joins
+on the same key, since only the first of them reads shuffles on both sides.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.operators.unions import union_tagged
+from biograph.operators.unions import union_all
 from biograph.session import shuffle_partitions
 from biograph.storage.scratch import materialize
 
 BLOCK_ROWS = 1_000
 
 
-def crowded_keys(
-    left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The keys with more than ``block_rows`` squared ``pairs``, and their rows on each side."""
-    sides = union_tagged({"left": left.select(key), "right": right.select(key)}, "_side")
-    sizes = sides.groupBy(key).agg(
-        F.count_if(F.col("_side") == "left").alias("left_rows"),
-        F.count_if(F.col("_side") == "right").alias("right_rows"),
-    )
-    sizes = sizes.withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
-    return materialize(sizes.filter(F.col("pairs") > block_rows**2))
+def key_counts(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per key: its ``rows`` in each table as an array, and the ``product`` of those above zero."""
+    sides = union_all(t.select(key, F.lit(at).alias("_side")) for at, t in enumerate(tables))
+    counts = [F.count_if(F.col("_side") == at) for at in range(len(tables))]
+    product = reduce(lambda so_far, rows: so_far * F.greatest(rows, F.lit(1)), counts, F.lit(1.0))
+    return sides.groupBy(key).agg(F.array(*counts).alias("rows"), product.alias("product"))
+
+
+def is_crowded(block_rows: int = BLOCK_ROWS) -> Column:
+    """Whether a row of `key_counts` stands for a key that has to be split."""
+    return (F.array_max("rows") > block_rows) | (F.col("product") > block_rows**2)
 
 
 def grid_join(
-    left: DataFrame,
-    right: DataFrame,
+    tables: Sequence[DataFrame],
     key: str,
     block_rows: int = BLOCK_ROWS,
-    crowded: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner join in which no key gives one task much more than ``block_rows`` squared pairs.
+    """An inner join in which no key gives one task much more than ``block_rows`` squared rows.
 
-    The rows of a crowded key are cut into blocks on both sides, and each pairing of two blocks is
-    joined as a key of its own. Pass ``crowded`` if the `crowded_keys` are already known.
+    The rows of a crowded key are cut into blocks in every table, and each combination of blocks is
+    joined as a key of its own. Pass ``counts`` if the `key_counts` of such keys are stored already.
     """
-    if crowded is None:
-        crowded = crowded_keys(left, right, key, block_rows)
-    tasks = shuffle_partitions(left.sparkSession)
-    if crowded.isEmpty():
-        return left.repartition(tasks, key).join(right, key)
-    grid = crowded.select(
-        key,
-        F.ceil(F.col("left_rows") / block_rows).alias("_left"),
-        F.ceil(F.col("right_rows") / block_rows).alias("_right"),
-    )
-
-    def to_cells(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(grid, key, "left")
-            .fillna({own: 1, other: 1})
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
-
-    cell = [key, "_left", "_right"]
-    rows = to_cells(left, "_left", "_right").repartition(tasks, *cell)
-    return rows.join(to_cells(right, "_right", "_left"), cell).drop("_left", "_right")
+    if counts is None:
+        counts = materialize(key_counts(tables, key).filter(is_crowded(block_rows)))
+    crowded = counts.filter(is_crowded(block_rows))
+    axes = [] if crowded.isEmpty() else [f"_axis_{at}" for at in range(len(tables))]
+    if axes:
+        blocks = (_block_count(F.col("rows")[at], block_rows) for at in range(len(tables)))
+        grid = crowded.select(key, *blocks).toDF(key, *axes)
+        tables = [_to_cells(t, grid, key, axis) for t, axis in zip(tables, axes, strict=True)]
+    cell = [key, *axes]
+    # An explicit number of partitions is not merged by the size of the input, which may be tiny.
+    first = tables[0].repartition(shuffle_partitions(counts.sparkSession), *cell)
+    return reduce(lambda joined, table: joined.join(table, cell), tables[1:], first).drop(*axes)
+
+
+def _block_count(rows: Column, block_rows: int) -> Column:
+    """Enough blocks to bound the size of each, and also the product of the sizes in one cell."""
+    cell_rows = float(block_rows**2)
+    excess = 1 - F.log(F.lit(cell_rows)) / F.log(F.greatest("product", F.lit(cell_rows)))
+    return F.ceil(F.greatest(rows / block_rows, F.pow(rows, excess), F.lit(1.0)))
+
+
+def _to_cells(table: DataFrame, grid: DataFrame, key: str, own_axis: str) -> DataFrame:
+    """Put each row into one block of its own axis, and copy it along all other axes."""
+    axes = grid.drop(key).columns
+    placed = table.join(grid, key, "left").fillna(dict.fromkeys(axes, 1))
+    for axis in axes:
+        if axis == own_axis:
+            placed = placed.withColumn(axis, F.pmod(F.xxhash64(*table.columns), F.col(axis)))
+        else:
+            placed = placed.withColumn(axis, F.explode(F.sequence(F.lit(0), F.col(axis) - 1)))
+    return placed

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from biograph.operators.grid import BLOCK_ROWS, crowded_keys, grid_join
+from biograph.operators.grid import BLOCK_ROWS, grid_join, is_crowded, key_counts
 from biograph.operators.ranking import number_rows
 from biograph.session import run_together
 from biograph.storage.scratch import materialize
@@ -41,10 +41,10 @@ def leading_overlaps(
     prefers a larger overlap, a smaller size and, all else being equal, a smaller candidate. The
     inputs are read several times, so they should be stored tables.
     """
-    crowded = crowded_keys(owners, candidates, "item", block_rows)
-    hubs = _choose_hubs(crowded, owners, limit)
+    crowded = materialize(key_counts([owners, candidates], "item").filter(is_crowded(block_rows)))
+    hubs = _choose_hubs(crowded.filter(F.col("product") > block_rows**2), owners, limit)
     if not hubs:
-        pairs = grid_join(owners, candidates, "item", block_rows, crowded)
+        pairs = grid_join([owners, candidates], "item", block_rows, crowded)
         return _overlaps(pairs, F.sum("weight"), excluded)
 
     is_hub = F.col("item").isin([hub.item for hub in hubs])
@@ -58,13 +58,11 @@ def leading_overlaps(
             lambda: materialize(number_rows(held, ["held"], ["size", "candidate"], "place")),
         ],
     )
-    through_ordinary_items = grid_join(
+    ordinary = [
         owners.filter(~is_hub).join(owned, "owner", "left"),
         candidates.filter(~is_hub).join(held.select("candidate", "held"), "candidate", "left"),
-        "item",
-        block_rows,
-        crowded.filter(~is_hub),
-    )
+    ]
+    through_ordinary_items = grid_join(ordinary, "item", block_rows, crowded.filter(~is_hub))
     leaders = _class_leaders(owned, held, excluded, limit, len(hubs))
     pairs = through_ordinary_items.select(leaders.columns).unionByName(leaders)
     shared_hubs = F.coalesce(F.max(F.col("owned").bitwiseAND(F.col("held"))), F.lit(0))
@@ -77,9 +75,9 @@ def leading_overlaps(
 
 def _choose_hubs(crowded: DataFrame, owners: DataFrame, limit: int) -> Sequence[Row]:
     """The largest items, as long as their pairs outnumber the leaders that a new class adds."""
-    largest = crowded.orderBy(F.desc("pairs"), "item").take(MAX_HUBS)
-    added_leaders = 2 * limit * max((row.left_rows for row in largest), default=0)
-    items = [row.item for row in largest if row.pairs > added_leaders]
+    largest = crowded.orderBy(F.desc("product"), "item").take(MAX_HUBS)
+    added_leaders = 2 * limit * max((row.rows[0] for row in largest), default=0)
+    items = [row.item for row in largest if row.product > added_leaders]
     if not items:
         return []
     hubs = owners.filter(F.col("item").isin(items)).groupBy("item")

@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.operators.grid import grid_join, is_crowded, key_counts
+from biograph.storage.scratch import materialize
+
 
 class Part(NamedTuple):
     """The lines of one ``attribute``, and the new name of each column that a record takes over."""
@@ -21,20 +24,20 @@ def assemble_records(
 
     A key without an anchor line gives nothing; a part that a key lacks gives nulls.
 
-    Spark cannot split a hot key on the optional side of an outer join. Each part is therefore
-    padded with an empty line for the keys that lack it, which makes every join an inner one.
+    Each part is padded with an empty line for the keys that lack it. All joins are then inner
+    ones, in which a key with very many lines can be split. ``lines`` is read once for each part,
+    so it should be a stored table.
     """
     lines = lines.dropna(subset=key)
-    kind = F.col(attribute)
-    wanted = [anchor.attribute, *(part.attribute for part in parts)]
-    present = lines.filter(kind.isin(wanted)).groupBy(key).agg(F.collect_set(kind).alias("_has"))
-
-    def lines_of(part: Part) -> DataFrame:
-        columns = [F.col(old).alias(new) for old, new in part.columns.items()]
-        return lines.filter(kind == part.attribute).select(key, *columns)
-
-    records = lines_of(anchor)
-    for part in parts:
-        lacking = present.filter(~F.array_contains("_has", part.attribute)).select(key)
-        records = records.join(lines_of(part).unionByName(lacking, allowMissingColumns=True), key)
-    return records
+    tables = [
+        lines.filter(F.col(attribute) == part.attribute).select(
+            key, *(F.col(old).alias(new) for old, new in part.columns.items())
+        )
+        for part in (anchor, *parts)
+    ]
+    irregular = is_crowded() | F.array_contains("rows", 0)
+    counts = materialize(key_counts(tables, key).filter(irregular))
+    for at in range(1, len(tables)):
+        lacking = counts.filter(F.col("rows")[at] == 0).select(key)
+        tables[at] = tables[at].unionByName(lacking, allowMissingColumns=True)
+    return grid_join(tables, key, counts=counts)

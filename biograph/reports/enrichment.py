@@ -27,7 +27,7 @@ def pathway_enrichment(
         _sizes(in_disease, universe, "disease_id", "disease_genes"),
         _sizes(in_pathway, universe, "pathway", "pathway_genes"),
     )
-    pairs = grid_join(in_disease, in_pathway, "gene_id").groupBy("disease_id", "pathway")
+    pairs = grid_join([in_disease, in_pathway], "gene_id").groupBy("disease_id", "pathway")
     counted = (
         pairs.agg(F.count("*").alias("shared_genes"))
         .join(disease_sizes, "disease_id")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -135,13 +136,20 @@ def test_grid_join_gives_every_pair_once_and_spreads_a_crowded_key(spark):
     left = [(0, value) for value in range(60)] + [(0, 0), (1, 1), (2, 2), (None, 3)]
     right = [(0, value) for value in range(40)] + [(1, 1), (1, 1), (None, 3)]
     tables = pair_table(spark, left), pair_table(spark, right).toDF("key", "other")
-    joined = grid_join(*tables, "key", block_rows=10)
+    joined = grid_join(tables, "key", block_rows=10)
     found = rows(joined.withColumn("task", F.spark_partition_id()))
     expected = [(k, a, b) for k, a in left for other, b in right if k == other and k is not None]
     assert sorted(row[:3] for row in found) == sorted(expected)
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+def test_grid_join_splits_a_key_that_only_multiplies_over_several_tables(spark):
+    tables = [spark.range(10).select(F.lit(0).alias("key"), F.col("id").alias(c)) for c in "abc"]
+    found = rows(grid_join(tables, "key", block_rows=10).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[1:4] for row in found) == list(product(range(10), repeat=3))
+    assert max(Counter(row[4] for row in found).values()) < len(found) / 3
+
+
 @pytest.mark.parametrize("hubs", [0, 1, 3, MAX_HUBS + 4])
 def test_leading_overlaps_hold_the_exact_top_lists(spark, hubs):
     chance, limit = random.Random(hubs), 3

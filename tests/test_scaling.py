@@ -56,9 +56,8 @@ def test_a_hub_protein_is_split_at_both_ends_of_its_links(facts, keys):
 def test_a_hot_gene_name_is_split_when_it_is_resolved(facts, keys):
     texts = ("disease_id", "disease_name", "source", "type", "confidence")
     lines = facts.selectExpr("key AS gene_symbol", *(f"string(id) AS {name}" for name in texts))
-    gene_table = keys.selectExpr(
-        "id AS gene_id", "key AS gene_symbol", "key AS alternative_symbols", "'' AS protein_accession"
-    )
+    names = ("gene_symbol", "alternative_symbols", "protein_accession")
+    gene_table = keys.selectExpr("id AS gene_id", *(f"key AS {name}" for name in names))
     assert_spread(diseases.jensenlab_edges(lines, lines.limit(0), lines.limit(0), gene_table))
 
 
