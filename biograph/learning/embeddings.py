@@ -21,21 +21,20 @@ _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 def embed_nodes(network: Network, iterations: int = 3) -> DataFrame:
     """Each ``node`` with its ``degree`` and an ``embedding`` of length 1.
 
-    In each iteration a node shares its vector out evenly among its neighbours and itself, so a hub
-    says little about any one of them.
+    In each iteration a node adds up the directions of its neighbours and itself. Each counts for
+    one over the logarithm of its degree, so a hub is heard but does not drown the others out.
     """
-    signs = (
-        f"(2 * getbit(xxhash64(node), {bit}) - 1) * sqrt(degree + 1) AS {axis}"
-        for bit, axis in enumerate(_AXES)
-    )
-    shares = [f"{axis} / (degree + 1) AS {axis}" for axis in _AXES]
+    signs = (f"2 * getbit(xxhash64(node), {bit}) - 1D AS {axis}" for bit, axis in enumerate(_AXES))
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
+    scaled = [f"{axis} / scale AS {axis}" for axis in _AXES]
     sums = [(F.count("*") - 1).alias("degree"), *(F.sum(axis).alias(axis) for axis in _AXES)]
     vectors = network.nodes.selectExpr("node", "degree", *signs)
     with_loops = network.arcs.select("node", "neighbour").union(vectors.select("node", "node"))
     with network.messaging(with_loops) as send:
         for _ in range(iterations):
-            received = send(vectors.selectExpr("node", *shares))
+            weighed = vectors.withColumn("scale", length * F.log1p("degree"))
+            received = send(weighed.selectExpr("node", *scaled))
             vectors = advance(vectors, received.groupBy("node").agg(*sums))
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
-    scaled = F.expr(f"array({', '.join(f'float({axis} / length)' for axis in _AXES)})")
-    return vectors.withColumn("length", length).select("node", "degree", scaled.alias("embedding"))
+    directions = vectors.withColumn("scale", length).selectExpr("node", "degree", *scaled)
+    embedding = F.array(*_AXES).cast("array<float>").alias("embedding")
+    return directions.select("node", "degree", embedding)

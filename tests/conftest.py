@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from biograph.job_index import JOBS
 from biograph.session import start_session
 from tests.support import example_feeds, feed_files, rough_feeds
 
@@ -14,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Generated code runs too briefly here to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
@@ -21,6 +25,23 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Starts the job of each selected test that has a ``name``; gives futures of Arrow tables.
+
+    Small jobs spend most of their time waiting for Spark, so a few run side by side.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name, root):
+        return JOBS[name](spark, root).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda root: {name: pool.submit(run, name, root) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

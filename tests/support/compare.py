@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from biograph.sql_definitions import definition
@@ -34,7 +35,8 @@ def sql_rows(root, name):
 
 def assert_matches_sql(table, root, query):
     """Names, types and rows must be equal; doubles may differ in their last digits."""
-    actual, expected = table.toArrow(), run_sql(root, query)
+    actual = table if isinstance(table, pa.Table) else table.toArrow()
+    expected = run_sql(root, query)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

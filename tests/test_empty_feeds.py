@@ -18,6 +18,11 @@ SUMMARY_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(start_jobs, empty_root):
+    return start_jobs(empty_root)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_feeds(spark, empty_root, name):
-    assert len(JOBS[name](spark, empty_root).collect()) == SUMMARY_ROWS.get(name, 0)
+def test_job_runs_on_empty_feeds(results, name):
+    assert results[name].result().num_rows == SUMMARY_ROWS.get(name, 0)

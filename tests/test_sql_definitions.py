@@ -24,7 +24,12 @@ RESULT_NAMES = {
 STATED = [name for name in JOBS if RESULT_NAMES.get(name, name) in DEFINED]
 
 
+@pytest.fixture(scope="module")
+def results(start_jobs, rough_root):
+    return start_jobs(rough_root)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, rough_root, name):
+def test_job_agrees_with_its_sql(results, rough_root, name):
     query = definition(RESULT_NAMES.get(name, name))
-    assert_matches_sql(JOBS[name](spark, rough_root), rough_root, query)
+    assert_matches_sql(results[name].result(), rough_root, query)
