@@ -27,9 +27,9 @@ class Feeds(ABC):
         self.root = root.rstrip("/")
         self._once = Once()
 
-    @abstractmethod
     def records(self, feed: str) -> DataFrame:
         """The well-formed rows of a feed, under the column names of the catalog."""
+        return self._once(f"records of {feed}", lambda: self._read_records(feed))
 
     @abstractmethod
     def lines(self, feed: str) -> DataFrame:
@@ -47,6 +47,10 @@ class Feeds(ABC):
     def database_table(self, name: str) -> DataFrame:
         """One table of the gene-disease database, uncleaned."""
 
+    @abstractmethod
+    def _read_records(self, feed: str) -> DataFrame:
+        """Open a feed for `records`."""
+
     def _existing(self, pattern: str) -> str:
         path = f"{self.root}/{pattern}"
         if not filesystem.exists(self.spark, path):
@@ -70,12 +74,6 @@ class DownloadedFeeds(Feeds):
                 raise MissingInputError(f"unknown feed {name!r}; choose from: {choices}")
             self._files[name] = pattern
 
-    def records(self, feed: str) -> DataFrame:
-        records = self.parsed(feed).records()
-        if FEEDS[feed].ordered:
-            return _number_across_files(records, self.lines(feed))
-        return records if FEEDS[feed].line_table else records.drop("file_name", "line_no")
-
     def lines(self, feed: str) -> DataFrame:
         return self._once(f"lines of {feed}", lambda: self._read_lines(feed))
 
@@ -90,13 +88,23 @@ class DownloadedFeeds(Feeds):
         known = name in catalog.DATABASE_TABLES.values()
         return table.withColumnsRenamed(catalog.DATABASE_COLUMNS) if known else table
 
+    def _read_records(self, feed: str) -> DataFrame:
+        records = self.parsed(feed).records()
+        if FEEDS[feed].ordered:
+            return _number_across_files(records, self.lines(feed))
+        return records if FEEDS[feed].line_table else records.drop("file_name", "line_no")
+
     def _read_lines(self, feed: str) -> DataFrame:
         path = self._existing(self._files[feed])
         if not path.endswith(ARCHIVE_SUFFIXES):
             return read_lines(self.spark, path)
-        members = read_archives(self.spark, path, FEEDS[feed].members)
+        wanted = FEEDS[feed].members
+        members = read_archives(self.spark, path, wanted)
         file_name = F.concat_ws("!", "archive", "member").alias("file_name")
-        return materialize(members.select(file_name, "line_no", "line_text"))
+        lines = materialize(members.select(file_name, "line_no", "line_text"))
+        if lines.isEmpty():
+            raise MissingInputError(f"{path} has no lines in any member named {wanted}")
+        return lines
 
     def _database(self) -> SqliteDatabase:
         pattern = self._files[catalog.DATABASE]
@@ -114,16 +122,6 @@ class ParquetFeeds(Feeds):
         """One of the Parquet tables as it is."""
         return self._once(name, lambda: self.spark.read.parquet(self._existing(f"{name}.parquet")))
 
-    def records(self, feed: str) -> DataFrame:
-        if FEEDS[feed].line_table:
-            return self._once(feed, lambda: self.parsed(feed).records())
-        table = self.table(feed)
-        needed = [field.name for field in FEEDS[feed].layout.fields if field.required]
-        missing = [name for name in needed if name not in table.columns]
-        if missing:
-            raise MissingColumnError(f"{self.root}/{feed}.parquet lacks: {', '.join(missing)}")
-        return table
-
     def lines(self, feed: str) -> DataFrame:
         return lines_of_feed(self.table(FEEDS[feed].line_table), feed)
 
@@ -138,6 +136,16 @@ class ParquetFeeds(Feeds):
     def database_table(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def _read_records(self, feed: str) -> DataFrame:
+        if FEEDS[feed].line_table:
+            return self.parsed(feed).records()
+        table = self.table(feed)
+        needed = [field.name for field in FEEDS[feed].layout.fields if field.required]
+        missing = [name for name in needed if name not in table.columns]
+        if missing:
+            raise MissingColumnError(f"{self.root}/{feed}.parquet lacks: {', '.join(missing)}")
+        return table
+
 
 def open_feeds(spark: SparkSession, root: str, files: Mapping[str, str] | None = None) -> Feeds:
     """The Parquet form if ``root`` holds ``*.parquet`` tables, and otherwise the downloads."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.datasets.genes import symbol_lookup
-from biograph.datasets.interactions import GENE_PAIR
+from biograph.datasets.interactions import GENE_PAIR, PARTICIPANTS
 from biograph.functions.numbers import null_if_nan, to_integer
 from biograph.functions.tags import TagSet
 from biograph.functions.text import null_if_empty, split_literal
@@ -82,6 +82,27 @@ def concept_genes(edges: DataFrame, concepts: DataFrame, origins: Sequence[str])
     )
 
 
+def pathway_gene_edges(pathways: DataFrame, genes: DataFrame) -> DataFrame:
+    """One row per ``pathway`` and gene, with the pathway's ``interactions`` that name the gene."""
+    names = F.array_distinct(split_literal("pathway_names", ";"))
+    mentions = (
+        pathways.select("file_name", "line_no", *PARTICIPANTS, F.explode(names).alias("pathway"))
+        .filter(F.col("pathway") != "")
+        .withColumn("gene_symbol", F.explode(F.array(*PARTICIPANTS)))
+    )
+    members = mentions.join(symbol_lookup(genes), "gene_symbol").groupBy("pathway", "gene_id")
+    return members.agg(F.count_distinct("file_name", "line_no").alias("interactions"))
+
+
+def chemical_gene_edges(ctd: DataFrame) -> DataFrame:
+    """One row per ``chemical`` and gene, with the ``diseases`` inferred through the two."""
+    inferred = ctd.filter((F.col("inference_chemical") != "") & F.col("gene_id").isNotNull())
+    return inferred.groupBy(F.col("inference_chemical").alias("chemical"), "gene_id").agg(
+        F.count_distinct(null_if_empty("disease_id")).alias("diseases"),
+        F.max("inference_score").alias("best_score"),
+    )
+
+
 def citations(edges: DataFrame, genes: Sequence[str], separator: str | None = None) -> DataFrame:
     """Each edge row's distinct publications (``pmid``) for each of its distinct genes."""
     cited = F.array(to_integer("pubmed_evidence"))

@@ -5,6 +5,8 @@ They use whatever a build has stored in ``output_root`` and derive the rest from
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biograph.feeds.readers import open_feeds
+from biograph.graph import edges
 from biograph.graph.export import export_graph
 from biograph.graph.tables import KnowledgeGraph
 
@@ -75,6 +77,20 @@ def publication_gene_edges(
     return KnowledgeGraph(spark, input_root, output_root).publication_gene_edges
 
 
+def pathway_gene_edges(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Link the pathways that the pathway feed names to the genes that take part in them."""
+    graph = KnowledgeGraph(spark, input_root, output_root)
+    lines = graph.feeds.records("pathwaycommons")
+    return edges.pathway_gene_edges(lines, graph.table("entrez_genes"))
+
+
+def chemical_gene_edges(spark: SparkSession, input_root: str) -> DataFrame:
+    """Link chemicals to genes, from the inferred toxicogenomics lines that the build leaves out."""
+    return edges.chemical_gene_edges(open_feeds(spark, input_root).records("ctd"))
+
+
 def graph_bulk_export(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:

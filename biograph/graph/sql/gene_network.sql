@@ -13,5 +13,5 @@ FROM (
     UNION ALL
     SELECT 'string', gene_id_1, gene_id_2, combined_score FROM string_target_target
 )
-WHERE gene_id_1 <> gene_id_2
+WHERE gene_a < gene_b
 GROUP BY gene_a, gene_b

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
+from biograph.operators.grid import grid_join
 from biograph.operators.overlaps import leading_overlaps
-from biograph.operators.ranking import number_rows, top_per_group
+from biograph.operators.ranking import count_up, number_rows, top_per_group
 from biograph.storage.scratch import materialize
 
 RELATED_ITEMS = 50
@@ -44,10 +45,10 @@ def recommend_items(pairs: DataFrame, limit: int, related: int = RELATED_ITEMS)
     counts = pairs.groupBy("item").agg(F.count("*").alias("users"))
     items = materialize(number_rows(counts, [], [F.desc("users"), "item"], "place"))
     companions = materialize(_companions(pairs, items, related))
-    votes = pairs.join(companions, "item").select("user", "place", "share")
+    votes = grid_join([pairs, companions], "item").select("user", "place", "share")
     # An item without votes can only be listed if it is among the most popular that the user lacks.
-    fallback = pairs.groupBy("user").agg(F.sequence(F.lit(1), F.count("*") + limit).alias("places"))
-    fallback = fallback.select("user", F.explode("places").alias("place"), F.lit(0).alias("share"))
+    fallback = count_up(pairs.groupBy("user").count(), F.col("count") + limit, "place")
+    fallback = fallback.select("user", "place", F.lit(0).alias("share"))
     score = F.sum("share") / _UNIT + 1e-3 / F.col("place")
     scored = votes.unionByName(fallback).groupBy("user", "place").agg(score.alias("score"))
     new = scored.join(items, "place").join(pairs, ["user", "item"], "left_anti")

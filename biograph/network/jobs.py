@@ -82,9 +82,10 @@ def disease_target_proximity(
         spark, [lambda: merged_network(graph), lambda: materialize(graph.concept_genes)]
     )
     is_target = F.col("is_indication")
+    has_other_evidence = ~is_target | (F.col("origin_count") > 1)
     disease_genes, targets = (
         evidence.filter(role).select("concept_id", "gene_id").toDF("topic", "node")
-        for role in (~is_target | (F.col("origin_count") > 1), is_target)
+        for role in (has_other_evidence, is_target)
     )
     scores = proximity_scores(network, disease_genes, targets)
     return scores.withColumnsRenamed(

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from biograph.operators.grid import BLOCK_ROWS, grid_join, is_crowded, key_counts
-from biograph.operators.ranking import number_rows
-from biograph.session import run_together
-from biograph.storage.scratch import materialize
+from biograph.operators.ranking import count_up, number_rows
+from biograph.storage.scratch import materialize, materialize_all
 
 # So many of the largest items can be treated as hubs. Any further ones go through the grid join.
 MAX_HUBS = 16
@@ -47,17 +46,13 @@ def leading_overlaps(
         pairs = grid_join([owners, candidates], "item", block_rows, crowded)
         return _overlaps(pairs, F.sum("weight"), excluded)
 
+    # The hubs of an owner and of a candidate are the bits of "owned" and "held".
     is_hub = F.col("item").isin([hub.item for hub in hubs])
     bit = F.coalesce(*(F.when(F.col("item") == hub.item, 1 << at) for at, hub in enumerate(hubs)))
     owned = owners.filter(is_hub).groupBy("owner").agg(F.bit_or(bit).alias("owned"))
     held = candidates.filter(is_hub).groupBy("candidate", "size").agg(F.bit_or(bit).alias("held"))
-    owned, held = run_together(
-        owners.sparkSession,
-        [
-            lambda: materialize(owned),
-            lambda: materialize(number_rows(held, ["held"], ["size", "candidate"], "place")),
-        ],
-    )
+    held = number_rows(held, ["held"], ["size", "candidate"], "place")
+    owned, held = materialize_all(owned, held)
     ordinary = [
         owners.filter(~is_hub).join(owned, "owner", "left"),
         candidates.filter(~is_hub).join(held.select("candidate", "held"), "candidate", "left"),
@@ -100,12 +95,9 @@ def _class_leaders(
     meetings = meetings.filter(shared.bitwiseAND(-shared) == F.col("bit"))
     barred = excluded.join(held, "candidate").groupBy("owner", "held").count()
     needed = F.least(limit + F.coalesce("count", F.lit(0)), F.col("members"))
-    return (
-        meetings.join(barred, ["owner", "held"], "left")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), needed)))
-        .join(held, ["held", "place"])
-        .select(*_PAIR, "size", "owned", "held", F.lit(0).alias("weight"))
-    )
+    places = count_up(meetings.join(barred, ["owner", "held"], "left"), needed, "place")
+    leaders = places.join(held, ["held", "place"])
+    return leaders.select(*_PAIR, "size", "owned", "held", F.lit(0).alias("weight"))
 
 
 def _overlaps(pairs: DataFrame, overlap: Column, excluded: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biograph.session import shuffle_partitions
 from biograph.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_RUN_LENGTH = 10_000
+
 
 def top_per_group(
     table: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "position"
@@ -77,6 +80,18 @@ def number_rows(table: DataFrame, keys: Sequence[str], order: Order, name: str)
     return running_total(table, keys, order, F.lit(1), name)
 
 
+def count_up(table: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from 1 to ``last``, to look up the first rows of a ranking.
+
+    A long count is dealt out to many tasks in short runs, and is never held as one array.
+    """
+    runs = table.withColumn("_last", last)
+    runs = runs.withColumn("_first", F.explode(F.sequence(F.lit(1), "_last", F.lit(_RUN_LENGTH))))
+    runs = runs.repartition(shuffle_partitions(table.sparkSession), *runs.columns)
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + _RUN_LENGTH - 1))
+    return runs.select(*table.columns, F.explode(numbers).alias(name))
+
+
 def rank_max_ties(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Rank ascending within groups, ties sharing their highest position: 3, 3, 4 rank 2, 2, 3.
 

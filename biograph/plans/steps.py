@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from biograph.datasets import diseases, drug_targets, genes, interactions, prote
 from biograph.errors import UnknownStageError, UnknownStepError
 from biograph.feeds.catalog import DATABASE_TABLES
 from biograph.feeds.readers import Feeds
+from biograph.session import run_together
 
 NODES = "0"
 GENE_DISEASE = "1_td"
@@ -45,7 +47,7 @@ class Step:
 
     def inputs(self, table: str, feeds: Feeds) -> list[DataFrame]:
         """What the step reads from the feeds in order to write ``table``."""
-        return [feeds.records(feed) for feed in self.feeds]
+        return run_together(feeds.spark, (partial(feeds.records, feed) for feed in self.feeds))
 
 
 class DatabaseStep(Step):

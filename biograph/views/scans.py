@@ -1,4 +1,7 @@
-"""Views that read or write a table in another shape or format."""
+"""Views that read or write a table in another shape or format.
+
+The first two push their work down to a Parquet scan, and so need the Parquet form of the feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,6 +1,7 @@
 """Running, refusing and resuming parts of the build, and reusing what it stored."""
 
 import csv
+import gzip
 import logging
 import shutil
 from pathlib import Path
@@ -134,6 +135,12 @@ def test_a_feed_can_be_found_in_another_place(spark, tmp_path):
     assert_rows(moved.records("interactome").drop("file_name"), [(1, "A", "B")])
 
 
+def test_an_archive_without_the_feed_is_not_taken_for_an_empty_feed(spark, tmp_path):
+    (tmp_path / "feed.tar.gz").write_bytes(gzip.compress(feed_files.tar_bytes({"other": b"1\n"})))
+    with pytest.raises(errors.MissingInputError, match="member named psygenet"):
+        open_feeds(spark, str(tmp_path), {"psygenet": "feed.tar.gz"}).records("psygenet")
+
+
 def test_any_database_is_exported_under_its_own_names(spark, example_downloads, tmp_path):
     profile = jobs.export_database(spark, f"{example_downloads}/disgenet", str(tmp_path))
     counts = {row[:2]: row[2:] for row in rows(profile)}

@@ -63,6 +63,13 @@ def test_numbering_runs_on_across_tasks_within_a_hot_group(spark):
     assert seen[None] == 2_000
 
 
+def test_a_long_count_is_dealt_out_to_several_tasks(spark):
+    counted = ranking.count_up(pair_table(spark, [(1, 1), (2, 50_001)]), F.col("value"), "number")
+    found = rows(counted.select("key", "number", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(1, 1), *((2, n) for n in range(1, 50_002))]
+    assert len({task for key, _, task in found if key == 2}) > 1
+
+
 def test_top_lists_may_be_longer_than_sparks_own_limit(spark):
     table = spark.range(4_000).withColumn("key", F.col("id") % 2)
     top = ranking.top_per_group(table, ["key"], ["id"], 1_500)
