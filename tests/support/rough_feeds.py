@@ -35,7 +35,7 @@ _ODD_DISEASE_LINES = [
         "X1,TARGETID",
         "X1,TARGETID,X1",
         "X1,TARGNAME,NA",
-        "X1,INDICATI,Approved,[A] [ICD-11: 1-] [ICD-11: 2--3]",
+        "X1,INDICATI,Approved,[A]\u2003[ICD-11:\u00a01-] [ICD-11: 2--3]",
         "X1,INDICATI,,ICD-11:",
         "X1,INDICATI,Approved",
         "X1,UNIPROID,WRONG_FEED",
@@ -44,7 +44,7 @@ _ODD_DISEASE_LINES = [
         "NA,TARGETID,X4",
         name="odd",
     ),
-    *feed_file("ttd_uniprot", "X1,UNIPROID,　A ;; B", "X3,UNIPROID", "X2,TARGETID", name="odd"),
+    *feed_file("ttd_uniprot", "X1,UNIPROID,\u3000A ;; B", "X3,UNIPROID", "X2,TARGETID", name="odd"),
 ]
 _ODD_INTERACTION_LINES = [
     *feed_file("interactome", ",", '"",""', '"A,B"', " ", name="odd"),

@@ -20,7 +20,7 @@ from tests.support.compare import assert_rows, final_plan, settings
 from tests.support.feed_files import tar_bytes
 
 LONG_NAME = "notes/" + "n" * 150 + ".txt"
-MEMBERS = {"a.tsv": "head\n\né x\r\nlast".encode(), LONG_NAME: b"one\n", "empty.tsv": b""}
+MEMBERS = {"a.tsv": "head\n\né\u2028x\r\nlast".encode(), LONG_NAME: b"one\n", "empty.tsv": b""}
 
 
 def zip_bytes(members):
@@ -41,7 +41,7 @@ def database(path, script):
 def test_members_of_both_kinds_of_archive(spark, tmp_path):
     (tmp_path / "first one.zip").write_bytes(zip_bytes(MEMBERS))
     (tmp_path / "second.tar.gz").write_bytes(gzip.compress(tar_bytes(MEMBERS)))
-    lines = [("a.tsv", *line) for line in enumerate(["head", "", "é x", "last"], 1)]
+    lines = [("a.tsv", *line) for line in enumerate(["head", "", "é\u2028x", "last"], 1)]
     expected = [(kind, *line) for kind in ("zip", "tar.gz") for line in lines]
     assert_rows(read_archives(spark, str(tmp_path), "*.tsv").drop("archive"), expected)
     expected += [(kind, LONG_NAME, 1, "one") for kind in ("zip", "tar.gz")]

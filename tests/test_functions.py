@@ -56,10 +56,10 @@ def test_joining_with_null_gives_null(spark):
 
 
 def test_trimming_knows_unicode_white_space(spark):
-    padded = "\t  a 　b　\n"
-    check(spark, text.trim_left, {padded: "a 　b　\n", " ": ""})
-    check(spark, text.trim_right, {padded: "\t  a 　b", " ": ""})
-    check(spark, text.trim_both, {padded: "a 　b", "​x": "​x"})
+    padded = "\t\u00a0\u2003a \u3000b\u3000\n"
+    check(spark, text.trim_left, {padded: "a \u3000b\u3000\n", " ": ""})
+    check(spark, text.trim_right, {padded: "\t\u00a0\u2003a \u3000b", " ": ""})
+    check(spark, text.trim_both, {padded: "a \u3000b", "\u200bx": "\u200bx"})
 
 
 def test_prefix_in_any_case(spark):
@@ -85,7 +85,7 @@ def test_namespaces(spark):
 
 
 def test_coded_labels(spark):
-    marker, ranged, twice = "ICD-11:", "Tumour [ICD-11: 2A-2F]", "A [ICD-11: 1] [ICD-11: 2 ]"
+    marker, ranged, twice = "ICD-11:", "Tumour\u00a0[ICD-11: 2A-2F]", "A [ICD-11: 1] [ICD-11: 2 ]"
     names = {ranged: "Tumour", twice: "A", "No-code [x]": "No-code x]", None: None}
     check(spark, lambda value: identifiers.label_name(value, marker), names)
     codes = {ranged: ["2A", "2F"], twice: ["2 "], "No-code": None, marker: [""]}

@@ -1,7 +1,8 @@
 """The models: their quality on held-out data, and their behaviour on small, odd inputs."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
 
@@ -117,6 +118,21 @@ def test_link_prediction_counts_a_hub_of_thousands_exactly(spark):
     assert lists == dict.fromkeys(range(4, 3_000), [1, 2, 3])
 
 
+def test_link_prediction_with_two_overlapping_hubs_equals_brute_force(spark):
+    chance = random.Random(2)
+    edges = {(hub, leaf) for hub in (-2, -1) for leaf in chance.sample(range(1_600), 1_100)}
+    edges |= {(-2, -1), *(tuple(sorted(chance.sample(range(1_600), 2))) for _ in range(1_500))}
+    known = brute_force.neighbour_sets(edges)
+    network = Network(literal_table(spark, edges, "a bigint, b bigint"))
+    lists = top_lists(rows(predict_links(network, limit=5)))
+    for node, around in known.items():
+        scores = Counter()
+        for shared in around:
+            weight = math.ceil(1e9 / math.sqrt(len(known[shared])))
+            scores.update(dict.fromkeys(known[shared] - around - {node}, weight))
+        assert lists[node] == sorted(scores, key=lambda other: (-scores[other], other))[:5]
+
+
 def test_diseases_are_recommended_well(spark, sample_root):
     query = "SELECT DISTINCT gene_nid, disease_nid FROM gene_disease_network"
     pairs = [tuple(row.values()) for row in run_sql(sample_root, query).drop_null().to_pylist()]

@@ -92,6 +92,20 @@ def test_nearest_sources(spark, network, sources):
     assert_rows(found, brute_force.nearest_source_rows(NEIGHBOURS, sources))
 
 
+@pytest.mark.parametrize(("stretch", "edges_per_piece"), [(1, 1_000), (2, 12)])
+def test_a_search_finished_in_pieces_gives_the_same(spark, network, stretch, edges_per_piece):
+    sources = [75, 3, 104, 210]
+    start = stored(spark, [(source,) for source in sources], "node bigint")
+    found = nearest_sources(network, start, stretch, edges_per_piece)
+    assert_rows(found, brute_force.nearest_source_rows(NEIGHBOURS, sources))
+
+
+def test_sources_at_both_ends_of_a_very_long_path(spark):
+    path = Network(stored(spark, list(pairwise(range(3_001)))))
+    found = nearest_sources(path, stored(spark, [(0,), (3_000,)], "node bigint"))
+    assert_rows(found, [(node, *min((node, 0), (3_000 - node, 3_000))) for node in range(3_001)])
+
+
 def test_betweenness_is_exact_when_every_node_is_a_pivot(network):
     found = rows(estimate_betweenness(network, pivots=1_000))
     assert {row[0]: row[2] for row in found} == pytest.approx(brute_force.betweenness(NEIGHBOURS))
@@ -111,6 +125,12 @@ def test_core_numbers(network, arcs_per_block):
     assert_rows(core_numbers(network, arcs_per_block), expected)
 
 
+def test_a_long_tail_unravels_down_to_its_ring(spark):
+    edges = [*pairwise(range(2_000)), (0, 9)]
+    cores = core_numbers(Network(stored(spark, edges))).select("node", "core_number")
+    assert_rows(cores, [(node, 2 if node < 10 else 1) for node in range(2_000)])
+
+
 def test_triangles(network):
     found = rows(neighbourhoods.count_triangles(network))
     assert len(found) == len(NEIGHBOURS)
