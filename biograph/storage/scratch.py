@@ -4,13 +4,14 @@ A table written there outlives any executor, cuts the lineage of an iterative jo
 optimizer its real size, so Spark broadcasts it only if it has been measured to be small.
 """
 
-import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from biograph.errors import NoSharedFolderError
@@ -20,18 +21,22 @@ from biograph.storage.filesystem import hadoop_path
 _lock = threading.Lock()
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_on_the_way: ContextVar[list[DataFrame]] = ContextVar("stored_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none is given one."""
+    """The session's checkpoint folder.
+
+    A cluster must name one. A single-process session that has none uses the folder in which Spark
+    keeps the application's files, and which Spark removes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="biograph-"))
-    return context.getCheckpointDir()
+    return f"file://{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -52,9 +57,25 @@ def materialize(table: DataFrame) -> DataFrame:
     stored = spark.read.schema(table.schema).parquet(folder)
     with _lock:
         _table_folders[stored] = folder
+    _stored_on_the_way.get([]).append(stored)
     return stored
 
 
+def compute(build: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """Materialize what ``build`` returns, and free every table that it stored on the way."""
+    made: list[DataFrame] = []
+    token = _stored_on_the_way.set(made)
+    result = None
+    try:
+        table = build(*arguments, **options)
+        result = table if any(table is stored for stored in made) else materialize(table)
+    finally:
+        _stored_on_the_way.reset(token)
+        release(*(stored for stored in made if stored is not result))
+    _stored_on_the_way.get([]).append(result)
+    return result
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several independent tables side by side."""
     return run_together(tables[0].sparkSession, (partial(materialize, table) for table in tables))
