@@ -10,7 +10,7 @@ A fingerprint is cut into three segments. By the pigeonhole principle, four erro
 * one segment exact and another with at most two errors, or
 * two segments with exactly one error each.
 
-Each case has its own keys, about 48 in all. Unrelated values share one about twice in a million.
+Each case has its own keys, about 48 in all. Of 100,000 pairs of unrelated values, two share one.
 """
 
 from collections.abc import Iterator
