@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     export, job = command("export-database", _export_database), command("job", _job)
     merge, diff = command("merge", _merge), command("diff", _diff)
     build.add_argument("--steps", nargs="+", metavar="STEP", help="run only these steps")
-    build.add_argument("--resume", action="store_true", help="keep the tables that are complete")
+    build.add_argument("--resume", action="store_true", help="keep the tables that are up to date")
     for sub in (stage, step):
         sub.add_argument("stage", help=f"one of {', '.join(STAGE_FOLDERS)}")
     step.add_argument("step", help="a step of that stage")

@@ -1,5 +1,6 @@
 """Read the feeds from an input folder, which holds either the downloads or their Parquet form."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -10,6 +11,7 @@ from biograph.errors import MissingColumnError, MissingInputError
 from biograph.feeds import catalog
 from biograph.feeds.catalog import FEEDS
 from biograph.operators.ranking import running_total
+from biograph.operators.unions import union_all
 from biograph.session import Once, apply_defaults
 from biograph.sources.archives import ARCHIVE_SUFFIXES, read_archives
 from biograph.sources.lines import read_lines
@@ -31,6 +33,11 @@ class Feeds(ABC):
         """The well-formed rows of a feed, under the column names of the catalog."""
         return self._once(f"records of {feed}", lambda: self._read_records(feed))
 
+    def fingerprint(self, feed: str) -> str:
+        """A digest that changes with the files of a feed or of the database, taken on first use."""
+        paths = [f"{self.root}/{pattern}" for pattern in self._patterns(feed)]
+        return self._once(f"state of {paths}", lambda: filesystem.fingerprint(self.spark, paths))
+
     @abstractmethod
     def lines(self, feed: str) -> DataFrame:
         """All numbered lines of a feed's files."""
@@ -51,17 +58,22 @@ class Feeds(ABC):
     def _read_records(self, feed: str) -> DataFrame:
         """Open a feed for `records`."""
 
-    def _existing(self, pattern: str) -> str:
-        path = f"{self.root}/{pattern}"
-        if not filesystem.exists(self.spark, path):
-            raise MissingInputError(f"no input found at {path}")
-        return path
+    @abstractmethod
+    def _patterns(self, feed: str) -> list[str]:
+        """Where below the root a feed or the database may lie, by preference."""
+
+    def _existing(self, *patterns: str) -> str:
+        for path in (f"{self.root}/{pattern}" for pattern in patterns):
+            if filesystem.exists(self.spark, path):
+                return path
+        raise MissingInputError(f"no input found at {self.root}/{patterns[0]}")
 
 
 class DownloadedFeeds(Feeds):
     """The files as their publishers serve them: text, gzip, archives and a SQLite database.
 
-    ``files`` replaces the catalog's glob pattern for the feeds that it names.
+    ``files`` replaces the catalog's glob pattern for the feeds that it names. Where nothing matches
+    a pattern, the same name is looked for unpacked, gzipped and zipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, files: Mapping[str, str] | None = None):
@@ -94,21 +106,32 @@ class DownloadedFeeds(Feeds):
             return _number_across_files(records, self.lines(feed))
         return records if FEEDS[feed].line_table else records.drop("file_name", "line_no")
 
+    def _patterns(self, feed: str) -> list[str]:
+        plain = re.sub(r"(\.tar)?\.gz$", "", self._files[feed])
+        stem = re.sub(r"\.(txt|tsv)$", "", plain)
+        zipped = [] if feed == catalog.DATABASE else [f"{plain}.zip", f"{stem}.zip"]
+        return list(dict.fromkeys([self._files[feed], plain, f"{plain}.gz", *zipped]))
+
     def _read_lines(self, feed: str) -> DataFrame:
-        path = self._existing(self._files[feed])
-        if not path.endswith(ARCHIVE_SUFFIXES):
-            return read_lines(self.spark, path)
+        pattern = self._existing(*self._patterns(feed))
+        files = filesystem.list_files(self.spark, pattern)
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+        archives = [file for file in literal if file.endswith(ARCHIVE_SUFFIXES)]
+        if not archives:
+            return read_lines(self.spark, pattern)
         wanted = FEEDS[feed].members
-        members = read_archives(self.spark, path, wanted)
+        members = read_archives(self.spark, archives, wanted)
         file_name = F.concat_ws("!", "archive", "member").alias("file_name")
-        lines = materialize(members.select(file_name, "line_no", "line_text"))
-        if lines.isEmpty():
-            raise MissingInputError(f"{path} has no lines in any member named {wanted}")
-        return lines
+        parts = [materialize(members.select(file_name, "line_no", "line_text"))]
+        if parts[0].isEmpty():
+            raise MissingInputError(f"{pattern} has no lines in any member named {wanted}")
+        if others := [file for file in literal if not file.endswith(ARCHIVE_SUFFIXES)]:
+            parts.append(read_lines(self.spark, others))
+        return union_all(parts)
 
     def _database(self) -> SqliteDatabase:
-        pattern = self._files[catalog.DATABASE]
-        return self._once(pattern, lambda: SqliteDatabase(self.spark, self._existing(pattern)))
+        path = self._existing(*self._patterns(catalog.DATABASE))
+        return self._once(catalog.DATABASE, lambda: SqliteDatabase(self.spark, path))
 
     def _published_names(self) -> dict[str, str]:
         names = self._database().table_names()
@@ -136,6 +159,11 @@ class ParquetFeeds(Feeds):
     def database_table(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def _patterns(self, feed: str) -> list[str]:
+        if feed == catalog.DATABASE:
+            return [f"{table}.parquet" for table in self.database_tables()]
+        return [f"{FEEDS[feed].line_table or feed}.parquet"]
+
     def _read_records(self, feed: str) -> DataFrame:
         if FEEDS[feed].line_table:
             return self.parsed(feed).records()

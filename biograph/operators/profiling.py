@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from biograph.functions.numbers import total
 from biograph.functions.text import named
+from biograph.operators.cleaning import text_columns
 from biograph.operators.unions import union_tagged
 from biograph.session import literal_table
 
@@ -47,8 +48,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_rows(table: DataFrame) -> DataFrame:
-    """One row: the table's ``row_count``, ``distinct_rows`` and ``null_cells``."""
+def profile_rows(table: DataFrame, *, text_length: bool = False) -> DataFrame:
+    """One row: the table's ``row_count``, ``distinct_rows`` and ``null_cells``.
+
+    On request also ``text_length``: the code points in all its string cells.
+    """
+    length = sum(F.coalesce(F.length(named(name)), F.lit(0)) for name in text_columns(table))
+    extra = [total(F.col("_copies") * length).alias("text_length")] if text_length else []
     columns = [named(name) for name in table.columns]
     nulls = reduce(operator.add, (column.isNull().cast("bigint") for column in columns))
     distinct = table.groupBy(*columns).agg(F.count("*").alias("_copies"))
@@ -56,6 +62,7 @@ def profile_rows(table: DataFrame) -> DataFrame:
         total("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         total(F.col("_copies") * nulls).alias("null_cells"),
+        *extra,
     )
 
 

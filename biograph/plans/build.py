@@ -27,7 +27,7 @@ from biograph.plans.steps import (
     steps_of_stage,
 )
 from biograph.session import Once, run_together
-from biograph.storage.filesystem import child_path
+from biograph.storage.filesystem import child_path, matching_names
 from biograph.storage.scratch import output_folder
 from biograph.storage.tables import StoredTable
 
@@ -71,7 +71,7 @@ class Build:
         """Run all steps, or the named ones: those of stage 0 side by side, then the others.
 
         With ``resume``, a table is kept if it is complete, was built in the same mode, and the
-        tables it was built from have not been replaced since.
+        feeds and tables it was built from have not been replaced since.
         """
         chosen = STEPS if steps is None else [find_step(name) for name in dict.fromkeys(steps)]
         self._require_inputs(chosen)
@@ -104,12 +104,19 @@ class Build:
         """The place of a table below the output folder."""
         return self._place(STEP_OF_TABLE[name], name)
 
+    def stored_in(self, stage: str) -> dict[str, StoredTable]:
+        """The complete tables that lie in the folder of a stage, whoever wrote them."""
+        folder = f"{self.output_root}/{STAGE_FOLDERS[stage]}"
+        names = matching_names(self.spark, f"{folder}/[!_.]*")
+        places = {name: StoredTable(self.spark, f"{folder}/{name}") for name in names}
+        return {name: place for name, place in places.items() if place.receipt()}
+
     def rejected(self, feed: str) -> StoredTable:
         """The place of a feed's malformed lines."""
         return StoredTable(self.spark, f"{self.output_root}/rejected/{feed}")
 
     def is_current(self, name: str) -> bool:
-        """Whether a table, and every table it rests on, is complete and of this build's mode."""
+        """Whether a table and all it rests on are complete, of this mode and from these feeds."""
         step = STEP_OF_TABLE[name]
         complete = self.stored(name).is_made_from(self._provenance(step))
         return complete and all(map(self.is_current, step.needs))
@@ -121,7 +128,8 @@ class Build:
             if missing:
                 paths = ", ".join(self.stored(need).path for need in missing)
                 raise MissingInputError(
-                    f"step {step.name} needs {paths}; run stage {NODES} in the same mode first"
+                    f"step {step.name} needs {paths}; "
+                    f"run stage {NODES} first, on the same feeds and in the same mode"
                 )
 
     def _run_together(self, steps: Sequence[Step], resume: bool) -> list[Outcome]:
@@ -164,7 +172,9 @@ class Build:
         return {"compat": self.compat} if step.has_compat else {}
 
     def _provenance(self, step: Step) -> dict:
-        return self._options(step) | {need: self.stored(need).version() for need in step.needs}
+        feeds = {f"feed {feed}": self.feeds.fingerprint(feed) for feed in step.sources}
+        tables = {need: self.stored(need).version() for need in step.needs}
+        return self._options(step) | feeds | tables
 
     def _place(self, step: Step, name: str) -> StoredTable:
         folder = f"{self.output_root}/{STAGE_FOLDERS[step.stage]}"

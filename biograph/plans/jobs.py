@@ -34,10 +34,25 @@ def build_graph_tables(
     )
 
 
+def build_and_measure_text(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Run the whole build, and measure each table down to the ``text_length`` of all its cells.
+
+    That shows whether quoting, encodings or unpacking have cost the downloads any characters.
+    """
+    outcomes = Build(spark, input_root, output_root).run()
+    profiles = {o.table_name: profile_rows(o.stored.read(), text_length=True) for o in outcomes}
+    return union_tagged(profiles, "table_name")
+
+
 def resume_build(
     spark: SparkSession, input_root: str, output_root: str | None = None, *, compat: bool = False
 ) -> DataFrame:
-    """Finish a build that stopped midway, and say which tables were kept and which written."""
+    """Bring a build up to date, and say which tables were kept and which written.
+
+    Only those are written that are unfinished, or that rest on a feed whose files have changed.
+    """
     outcomes = Build(spark, input_root, output_root, compat=compat).run(resume=True)
     return union_all(
         outcome.stored.read().select(
@@ -50,16 +65,17 @@ def resume_build(
 def gene_disease_stage(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
-    """Run stage 0, then the gene-disease stage, and count the rows and diseases of its tables."""
+    """Run stage 0, then the gene-disease stage, and count what then lies under ``stage-1``."""
     build = Build(spark, input_root, output_root)
     build.run_stage(NODES)
-    counts = {
-        outcome.table_name: outcome.stored.read().agg(
-            F.count("*").alias("row_count"), F.count_distinct("disease_id").alias("disease_count")
-        )
-        for outcome in build.run_stage(GENE_DISEASE)
-    }
-    return union_tagged(counts, "table_name")
+    build.run_stage(GENE_DISEASE)
+
+    def counts(table: DataFrame) -> DataFrame:
+        disease = F.col("disease_id") if "disease_id" in table.columns else F.lit(None)
+        return table.agg(F.count("*"), F.count_distinct(disease)).toDF("row_count", "disease_count")
+
+    stored = build.stored_in(GENE_DISEASE)
+    return union_tagged({name: counts(stored[name].read()) for name in stored}, "table_name")
 
 
 def export_database(

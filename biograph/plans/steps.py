@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from biograph.datasets import diseases, drug_targets, genes, interactions, proteins
 from biograph.errors import UnknownStageError, UnknownStepError
-from biograph.feeds.catalog import DATABASE_TABLES
+from biograph.feeds.catalog import DATABASE, DATABASE_TABLES
 from biograph.feeds.readers import Feeds
 from biograph.session import run_together
 
@@ -41,6 +41,11 @@ class Step:
         """The tables that this step is sure to write."""
         return self.writes or (self.name,)
 
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The feeds whose change outdates this step's tables."""
+        return self.feeds
+
     def tables(self, feeds: Feeds) -> Sequence[str]:
         """The tables that this step writes for the given input."""
         return self.known_tables
@@ -53,6 +58,10 @@ class Step:
 class DatabaseStep(Step):
     """Applies its transform to every table that the database turns out to have."""
 
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return (DATABASE,)
+
     def tables(self, feeds: Feeds) -> Sequence[str]:
         return feeds.database_tables()
 

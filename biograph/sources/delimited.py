@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from biograph.functions.text import named
 from biograph.sources.lines import inflate
-from biograph.storage.filesystem import Paths, path_list, require_replaceable
+from biograph.storage.filesystem import Paths, path_list, replacing
 from biograph.storage.scratch import scratch_folder
 
 # Quotes are escaped by doubling, a backslash is ordinary and white space is data.
@@ -54,10 +54,10 @@ def write_delimited(table: DataFrame, path: str, delimiter: str = "\t") -> None:
 
     Null is an empty field. A field that holds the delimiter, a quote or a line break is quoted.
     """
-    require_replaceable(table.sparkSession, path)
     extension = "tsv" if delimiter == "\t" else "csv"
     writer = table.write.options(**_DIALECT, extension=extension, emptyValue="")
-    writer.csv(path, mode="overwrite", sep=delimiter, header=True)
+    with replacing(table.sparkSession, path) as unfinished:
+        writer.csv(unfinished, sep=delimiter, header=True)
 
 
 def read_export(

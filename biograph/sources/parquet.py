@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from biograph.functions.text import named
-from biograph.storage.filesystem import require_replaceable
+from biograph.storage.filesystem import replacing
 
 Condition = tuple[str, str, Any]
 Filters = Sequence[Condition] | Sequence[Sequence[Condition]]
@@ -62,9 +62,13 @@ def filter_expression(filters: Filters) -> Column:
 
 def write_parquet(table: DataFrame, path: str, row_group_rows: int = ROW_GROUP_ROWS) -> None:
     """Write a Parquet folder in place of any earlier one, with bounded row groups."""
-    require_replaceable(table.sparkSession, path)
-    writer = table.write.option("parquet.block.row.count.limit", row_group_rows)
-    writer.parquet(path, mode="overwrite")
+    with replacing(table.sparkSession, path) as unfinished:
+        write_new_parquet(table, unfinished, row_group_rows)
+
+
+def write_new_parquet(table: DataFrame, path: str, row_group_rows: int = ROW_GROUP_ROWS) -> None:
+    """Write a Parquet folder that does not exist yet, with bounded row groups."""
+    table.write.option("parquet.block.row.count.limit", row_group_rows).parquet(path)
 
 
 def _compare(column: str, comparison: str, value: Any) -> Column:

@@ -1,11 +1,11 @@
 """SQLite files as DataFrames, read in parallel, read-only and without a server.
 
-A first job finds the tables and cuts each into key ranges of equal row counts, whatever gaps the
+A first job, with a task per table, cuts each into key ranges of equal row counts, whatever gaps the
 keys have. A second looks at the values in every range, because a SQLite column may hold any type
 regardless of its declaration. Reading a table is then one task per range.
 
-A file on a mounted file system is opened in place. SQLite cannot seek in a remote store, so such
-a file is loaded by each task that needs it, up to `REMOTE_FILE_BYTES`.
+SQLite can seek neither in a remote store nor in a gzip file. Such a file, of any size, is streamed
+to disk once per executor by `seekable_file`; no task holds more of it than the pages it reads.
 """
 
 import sqlite3
@@ -16,19 +16,17 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from biograph.errors import MissingInputError
 from biograph.session import shuffle_partitions
-from biograph.sources.streams import file_tasks, locate, task_rows
+from biograph.sources.streams import file_tasks, seekable_file, task_rows
 from biograph.storage.filesystem import Paths
 from biograph.storage.scratch import materialize
 
 ROWS_PER_RANGE = 250_000
-REMOTE_FILE_BYTES = 1 << 30
 
 _ROWS_PER_BATCH = 10_000
 _RANGES = "path string, table string, key string, start string, rows bigint"
@@ -42,8 +40,9 @@ class SqliteDatabase:
     """The tables of a SQLite file, or of several files that each hold a share of the rows."""
 
     def __init__(self, spark: SparkSession, paths: Paths, rows_per_range: int = ROWS_PER_RANGE):
-        files = file_tasks(spark, paths)
-        self._ranges = materialize(files.mapInArrow(partial(_find_ranges, rows_per_range), _RANGES))
+        tables = file_tasks(spark, paths).mapInArrow(_find_tables, "path string, table string")
+        ranges = _spread(tables).mapInArrow(partial(_find_ranges, rows_per_range), _RANGES)
+        self._ranges = materialize(ranges)
         self._schemas = _schemas(_spread(self._ranges).mapInArrow(_inspect_ranges, _COLUMNS))
 
     def table_names(self) -> list[str]:
@@ -98,15 +97,7 @@ def _column_type(declared: str, classes: set[str]) -> pa.DataType:
 
 
 def _connect(uri: str) -> closing[sqlite3.Connection]:
-    filesystem, path = locate(uri)
-    if isinstance(filesystem, pyarrow.fs.LocalFileSystem):
-        connection = sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
-    elif filesystem.get_file_info(path).size <= REMOTE_FILE_BYTES:
-        connection = sqlite3.connect(":memory:")
-        with filesystem.open_input_file(path) as stream:
-            connection.deserialize(stream.read())
-    else:
-        raise OSError(f"{uri} is too large to load; put it on a file system that executors mount")
+    connection = sqlite3.connect(f"file:{quote(seekable_file(uri))}?mode=ro", uri=True)
     connection.text_factory = partial(str, encoding="utf-8", errors="replace")
     return closing(connection)
 
@@ -145,16 +136,22 @@ def _select(connection: sqlite3.Connection, span: dict, expressions: list[str])
     return connection.execute(f"SELECT {', '.join(expressions)} FROM ({rows})", start)
 
 
-def _find_ranges(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in task_rows(batches):
         with _connect(file["path"]) as connection:
             for (table,) in connection.execute(_USER_TABLES).fetchall():
-                key, start = _storage_key(connection, table), ()
-                while start is not None:
-                    span = {"table": table, "key": key, "start": repr(start), "rows": rows}
-                    yield pa.RecordBatch.from_pylist([file | span])
-                    query = f"SELECT {key} {_from_key(table, key, start)} LIMIT 1 OFFSET {rows}"
-                    start = connection.execute(query, start).fetchone()
+                yield pa.RecordBatch.from_pylist([file | {"table": table}])
+
+
+def _find_ranges(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found in task_rows(batches):
+        with _connect(found["path"]) as connection:
+            key, start = _storage_key(connection, found["table"]), ()
+            while start is not None:
+                span = {"key": key, "start": repr(start), "rows": rows}
+                yield pa.RecordBatch.from_pylist([found | span])
+                onward = f"{_from_key(found['table'], key, start)} LIMIT 1 OFFSET {rows}"
+                start = connection.execute(f"SELECT {key} {onward}", start).fetchone()
 
 
 def _inspect_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

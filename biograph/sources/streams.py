@@ -1,12 +1,17 @@
 """File access from inside a task, for the formats that Spark cannot open itself."""
 
+import fcntl
+import hashlib
 import io
+import os
 import re
+import shutil
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from biograph.session import literal_table
@@ -37,6 +42,31 @@ def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
+def seekable_file(uri: str) -> str:
+    """A path at which this executor can open a file's plain contents.
+
+    A remote or gzipped file is fetched into the folder where Spark keeps the application's files on
+    this executor, by whichever task comes first. That is only a cache: another executor fetches its
+    own, and Spark removes it when the application ends.
+    """
+    filesystem, path = locate(uri)
+    if isinstance(filesystem, pyarrow.fs.LocalFileSystem) and not path.endswith(".gz"):
+        return path
+    info = filesystem.get_file_info(path)
+    name = hashlib.sha256(repr((uri, info.size, info.mtime_ns)).encode()).hexdigest()
+    cached = os.path.join(os.path.abspath(SparkFiles.getRootDirectory()), name)
+    with open(f"{cached}.lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(cached):
+            with filesystem.open_input_stream(path) as source, open(f"{cached}.part", "wb") as part:
+                try:
+                    shutil.copyfileobj(source, part)
+                except OSError as error:
+                    raise OSError(f"cannot fetch {uri}: {error}") from error
+            os.rename(f"{cached}.part", cached)
+    return cached
+
+
 def line_batches(stream: BinaryIO, **labels: str) -> Iterator[pa.RecordBatch]:
     """A UTF-8 stream as batches of ``labels``, ``line_no`` and ``line_text``, in bounded memory.
 

@@ -1,7 +1,10 @@
 """Small file operations on any URI that the cluster's Hadoop configuration knows."""
 
+import hashlib
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -11,6 +14,8 @@ from biograph.errors import MissingInputError, UnsafeOutputError
 
 Paths = str | Sequence[str]
 
+SUPERSEDED = "_superseded"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as an object of it."""
@@ -44,19 +49,19 @@ def list_files(spark: SparkSession, paths: Paths) -> list[str]:
     """The sorted URIs of the files named by paths, folders or glob patterns, hidden ones aside."""
     found = set()
     for pattern in path_list(paths):
-        filesystem, _ = hadoop_path(spark, pattern)
-        matches = _matches(spark, pattern)
-        if not matches:
+        if not exists(spark, pattern):
             raise MissingInputError(f"nothing matches {pattern}")
-        found |= {
-            status.getPath().toString()
-            for match in matches
-            for status in filesystem.listStatus(match.getPath())
-            if status.isFile() and not status.getPath().getName().startswith((".", "_"))
-        }
+        found |= {status.getPath().toString() for status in _files(spark, pattern, False)}
     return sorted(found)
 
 
+def fingerprint(spark: SparkSession, paths: Paths) -> str:
+    """A digest of the URIs, sizes and times of the matching files. None of them is read."""
+    files = (status for pattern in path_list(paths) for status in _files(spark, pattern, True))
+    listing = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
 def count_part_files(spark: SparkSession, folder: str) -> int:
     """How many data files written by Spark lie in a folder."""
     return len(_matches(spark, f"{folder}/part-*"))
@@ -72,6 +77,32 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise UnsafeOutputError(f"{folder} holds something other than an earlier table")
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Gives a new path to write to, which takes the place of ``folder`` if the block succeeds.
+
+    Until then an earlier output stays as it is. It is never deleted: afterwards it lies in the
+    hidden folder `SUPERSEDED` beside its successor.
+    """
+    require_replaceable(spark, folder)
+    filesystem, target = hadoop_path(spark, folder)
+    target = filesystem.makeQualified(target)
+    parent, version = target.getParent().toString(), f"{target.getName()}-{uuid.uuid4().hex}"
+    _, unfinished = hadoop_path(spark, f"{parent}/unfinished-{version}")
+    _, retired = hadoop_path(spark, f"{parent}/{SUPERSEDED}/{version}")
+    try:
+        yield unfinished.toString()
+        if filesystem.exists(target):
+            filesystem.mkdirs(retired.getParent())
+            if not filesystem.rename(target, retired):
+                raise OSError(f"cannot set the earlier {folder} aside")
+        if not filesystem.rename(unfinished, target):
+            filesystem.rename(retired, target)
+            raise OSError(f"cannot put the new {folder} in place")
+    finally:
+        filesystem.delete(unfinished, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     filesystem, located = hadoop_path(spark, path)
@@ -98,6 +129,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _files(spark: SparkSession, pattern: str, nested: bool) -> Iterator[JavaObject]:
+    filesystem, _ = hadoop_path(spark, pattern)
+    pending = list(_matches(spark, pattern))
+    while pending:
+        for status in filesystem.listStatus(pending.pop().getPath()):
+            if status.getPath().getName().startswith((".", "_")):
+                continue
+            if status.isFile():
+                yield status
+            elif nested:
+                pending.append(status)
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     filesystem, located = hadoop_path(spark, pattern)
     return filesystem.globStatus(located) or []

@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, SparkFiles
@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file://{SparkFiles.getRootDirectory()}"
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -76,6 +76,16 @@ def compute(build: Callable[..., DataFrame], *arguments, **options) -> DataFrame
     return result
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job `compute` its result, so that it leaves no other scratch table behind."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> DataFrame:
+        return compute(job, *arguments, **options)
+
+    return tidy_job
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several independent tables side by side."""
     return run_together(tables[0].sparkSession, (partial(materialize, table) for table in tables))

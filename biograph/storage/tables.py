@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from biograph.errors import MissingInputError
 from biograph.session import run_together
-from biograph.sources.parquet import write_parquet
+from biograph.sources.parquet import write_new_parquet
 from biograph.storage import filesystem
 
 RECEIPT_FILE = "_receipt.json"
@@ -44,19 +44,21 @@ class StoredTable:
         made_from: Mapping | None = None,
         alongside: Sequence[Callable[[], None]] = (),
     ) -> None:
-        """Replace the table. It counts as complete once it and all actions ``alongside`` are."""
-        run_together(self.spark, [partial(write_parquet, table, self.path), *alongside])
-        receipt = Receipt(
-            version=uuid.uuid4().hex,
-            part_files=filesystem.count_part_files(self.spark, self.path),
-            schema=table.schema.jsonValue(),
-            made_from=dict(made_from or {}),
-        )
-        filesystem.write_text(self.spark, self._receipt_path, json.dumps(asdict(receipt)))
+        """Replace the table, but only once it and all actions ``alongside`` have succeeded."""
+        with filesystem.replacing(self.spark, self.path) as folder:
+            run_together(self.spark, [partial(write_new_parquet, table, folder), *alongside])
+            receipt = Receipt(
+                version=uuid.uuid4().hex,
+                part_files=filesystem.count_part_files(self.spark, folder),
+                schema=table.schema.jsonValue(),
+                made_from=dict(made_from or {}),
+            )
+            text = json.dumps(asdict(receipt))
+            filesystem.write_text(self.spark, f"{folder}/{RECEIPT_FILE}", text)
 
     def receipt(self) -> Receipt | None:
         """The receipt of a complete table; ``None`` if it is absent, torn or files are missing."""
-        text = filesystem.read_text(self.spark, self._receipt_path)
+        text = filesystem.read_text(self.spark, f"{self.path}/{RECEIPT_FILE}")
         try:
             receipt = Receipt(**json.loads(text or ""))
         except json.JSONDecodeError:
@@ -80,7 +82,3 @@ class StoredTable:
         if receipt is None:
             raise MissingInputError(f"no complete table is stored at {self.path}")
         return self.spark.read.schema(StructType.fromJson(receipt.schema)).parquet(self.path)
-
-    @property
-    def _receipt_path(self) -> str:
-        return f"{self.path}/{RECEIPT_FILE}"

@@ -5,14 +5,18 @@ import io
 import sqlite3
 import zipfile
 from contextlib import closing
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from biograph.errors import MissingInputError
 from biograph.session import literal_table
+from biograph.sources import streams
 from biograph.sources.archives import read_archives
 from biograph.sources.parquet import filter_expression, read_parquet, write_parquet
 from biograph.sources.sqlite import SqliteDatabase
@@ -109,6 +113,28 @@ def test_sqlite_tables_are_found_and_typed_by_their_values(spark, tmp_path):
         source.table("no_table")
 
 
+def test_a_remote_database_is_fetched_once_for_all_ranges(spark, tmp_path, monkeypatch):
+    values = ", ".join(f"({number})" for number in range(100))
+    database(tmp_path / "far.db", f"CREATE TABLE far (id INT); INSERT INTO far VALUES {values};")
+    # Any file system but the local one counts as remote.
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(streams, "locate", lambda uri: (remote, uri.rpartition("/")[2]))
+    cache = Path(SparkFiles.getRootDirectory())
+    before = set(cache.glob("*.lock"))
+    table = SqliteDatabase(spark, str(tmp_path), rows_per_range=7).table("far")
+    (fetched,) = (lock.with_suffix("") for lock in set(cache.glob("*.lock")) - before)
+    written = fetched.stat().st_mtime_ns
+    assert_rows(table, list(zip(range(100))))
+    assert fetched.stat().st_mtime_ns == written
+
+
+def test_a_damaged_gzipped_database_is_an_error(spark, tmp_path):
+    database(tmp_path / "whole.db", "CREATE TABLE t (id INT);")
+    (tmp_path / "cut.db.gz").write_bytes(gzip.compress((tmp_path / "whole.db").read_bytes())[:-20])
+    with pytest.raises(PythonException, match="cannot fetch .*cut.db.gz"):
+        SqliteDatabase(spark, str(tmp_path / "cut.db.gz"))
+
+
 def test_sqlite_rows_are_spread_evenly_despite_gaps_and_several_files(spark, tmp_path):
     keys = [*range(500), *(2**power for power in range(20, 60))]
     for sign in (1, -1):

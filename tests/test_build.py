@@ -4,7 +4,9 @@ import csv
 import gzip
 import logging
 import shutil
+import zipfile
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -81,12 +83,12 @@ def test_a_step_writes_only_its_table_and_logs_both_ends(spark, example_root, tm
     assert "step string_protein: finished" in caplog.text
 
 
-def test_a_stage_reads_stored_tables_and_leaves_other_stages_alone(spark, output, tmp_path):
-    without_genes = example_feeds.TABLES | {"gene_info": [], "string_info": []}
-    root = feed_files.write_tables(without_genes, tmp_path / "feeds")
+def test_a_stage_reads_stored_tables_and_leaves_other_stages_alone(spark, example_root, output):
     others = {p: time for p, time in file_times(output).items() if "_target_target" not in str(p)}
-    build = Build(spark, root, str(output))
-    assert len(written(build.run_stage("1_tt"))) == 4
+    build = Build(spark, example_root, str(output))
+    with mock.patch.object(build.feeds, "records", wraps=build.feeds.records) as records:
+        assert len(written(build.run_stage("1_tt"))) == 4
+    assert not {call.args[0] for call in records.call_args_list} & {"gene_info", "string_info"}
     assert build.stored("string_target_target").read().count() == 2
     changed = others.items() - file_times(output).items()
     assert {path.parent.parent.name for path, _ in changed} == {"rejected"}
@@ -109,6 +111,55 @@ def test_resuming_redoes_what_rests_on_a_replaced_table(spark, example_root, out
     assert written(build.run(resume=True)) == {"string_target_target"}
 
 
+def test_a_changed_feed_outdates_just_the_tables_that_rest_on_it(spark, tmp_path):
+    root = feed_files.write_tables(example_feeds.TABLES, tmp_path / "feeds")
+    Build(spark, root, output := str(tmp_path / "output")).run()
+    feed_files.write_table("string_info", [], tmp_path / "feeds/string_info.parquet")
+    build = Build(spark, root, output)
+    assert build.table("string_target_target").isEmpty()
+    with pytest.raises(errors.MissingInputError, match="same feeds"):
+        build.run_stage("1_tt")
+    assert written(build.run(resume=True)) == {"string_proteins", "string_target_target"}
+
+
+def test_another_input_never_gets_the_rows_of_a_stored_build(spark, empty_root, output):
+    assert graph_jobs.gene_nodes(spark, empty_root, str(output)).isEmpty()
+
+
+def test_a_stage_reports_every_table_in_its_folder(spark, example_root, output):
+    report = rows(jobs.gene_disease_stage(spark, example_root, str(output)))
+    assert len(report) == 9
+    assert ("string_target_target", 2, 0) in report
+
+
+def test_packed_downloads_are_found_without_options(spark, example_downloads, tmp_path):
+    unpacked = shutil.ignore_patterns("BIOGRID*", "*.db")
+    downloads = shutil.copytree(example_downloads, tmp_path / "packed", ignore=unpacked)
+    for text in Path(example_downloads).glob("target-target/BIOGRID*.txt"):
+        with zipfile.ZipFile(downloads / f"target-target/{text.stem}.zip", "w") as archive:
+            archive.write(text, text.name)
+    database = Path(example_downloads, "disgenet/disgenet_2020.db").read_bytes()
+    (downloads / "disgenet/disgenet_2020.db.gz").write_bytes(gzip.compress(database))
+    for name in ("biogrid_target_target", "disgenet_target_disease"):
+        expected = rows(Build(spark, example_downloads).table(name))
+        assert_rows(Build(spark, str(downloads)).refresh(name), expected)
+
+
+def test_each_matching_file_is_read_by_its_own_form(spark, tmp_path):
+    feed_files.write_file(tmp_path / "pairs[1].txt.gz", "A\tB\n")
+    with zipfile.ZipFile(tmp_path / "pairs[2].zip", "w") as archive:
+        archive.writestr("pairs.txt", "C\tD\n")
+    pairs = open_feeds(spark, str(tmp_path), {"interactome": "pairs*"}).records("interactome")
+    assert_rows(pairs.drop("file_name"), [(1, "A", "B"), (1, "C", "D")])
+
+
+def test_a_line_with_direct_evidence_gives_no_chemical_edge(spark, tmp_path):
+    lines = ("GA,1,d,MESH:D1,marker,Direct,1,,", "GB,2,d,MESH:D1,,Inferred,2,,")
+    tables = {"disease_feed_lines": list(example_feeds.feed_file("ctd", *lines))}
+    edges = graph_jobs.chemical_gene_edges(spark, feed_files.write_tables(tables, tmp_path))
+    assert_rows(edges, [("Inferred", 2, 1, 2.0)])
+
+
 def test_legacy_and_corrected_tables_are_never_mixed(spark, example_root, output):
     legacy = Build(spark, example_root, str(output), compat=True)
     with pytest.raises(errors.MissingInputError):

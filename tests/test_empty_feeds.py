@@ -7,6 +7,7 @@ from biograph.job_index import JOBS
 # Summaries have their rows, filled with zeros, even then.
 SUMMARY_ROWS = {
     "build_graph_tables": 15,
+    "build_and_measure_text": 15,
     "resume_build": 15,
     "gene_disease_stage": 5,
     "graph_bulk_export": 6,

@@ -7,7 +7,7 @@ import pytest
 from biograph.errors import MissingInputError, NoSharedFolderError, UnsafeOutputError
 from biograph.session import apply_defaults, literal_table
 from biograph.storage import scratch
-from biograph.storage.filesystem import child_path
+from biograph.storage.filesystem import SUPERSEDED, child_path
 from biograph.storage.keyed import KeyedTable
 from biograph.storage.tables import RECEIPT_FILE, StoredTable
 from tests.support.compare import assert_rows, settings
@@ -42,6 +42,34 @@ def test_a_damaged_table_is_never_read(spark, tmp_path, harm):
         stored.read()
 
 
+def test_a_failed_rewrite_leaves_the_earlier_table(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "table"))
+    stored.write(spark.range(2))
+    with pytest.raises(Exception, match="made to fail"):
+        stored.write(spark.range(9).filter("assert_true(id < 8, 'made to fail') IS NULL"))
+    assert_rows(stored.read(), [(0,), (1,)])
+    assert list(tmp_path.iterdir()) == [tmp_path / "table"]
+
+
+def test_a_replaced_table_is_set_aside_and_not_deleted(spark, tmp_path):
+    for size in (1, 2):
+        StoredTable(spark, str(tmp_path / "table")).write(spark.range(size))
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert_rows(StoredTable(spark, str(earlier)).read(), [(0,)])
+
+
+def test_a_tidy_job_leaves_only_its_result(spark):
+    @scratch.tidy
+    def job():
+        first, second = scratch.materialize_all(spark.range(2), spark.range(1))
+        return first.union(second)
+
+    folder = Path(scratch.scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(folder.iterdir())
+    assert_rows(job(), [(0,), (0,), (1,)])
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_foreign_files_are_not_overwritten(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")
