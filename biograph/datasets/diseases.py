@@ -7,7 +7,7 @@ from biograph.datasets.genes import alias_lookup
 from biograph.functions.numbers import round_half_even, to_integer, to_number
 from biograph.functions.text import replace_literal
 from biograph.operators.cleaning import nullify_matching, nullify_sentinel
-from biograph.operators.mapping import enrich
+from biograph.operators.mapping import Lookup, enrich
 from biograph.operators.unions import union_all
 
 CHANNELS = ("knowledge", "textmining", "experiment")
@@ -110,7 +110,8 @@ def jensenlab_edges(
     """One edge per evidence line and gene of that name; an unknown name has a null ``gene_id``."""
     evidence = merged_channels(knowledge, textmining, experiment)
     evidence = evidence.select("gene_symbol", "source", "confidence", "type", "disease_id")
-    return enrich(evidence, {"gene_symbol": alias_lookup(genes, compat=compat)})
+    aliases = Lookup(alias_lookup(genes, compat=compat), "gene_symbol")
+    return aliases.join(evidence, "gene_symbol", "left")
 
 
 def psychiatric_evidence(psygenet: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def alias_lookup(genes: DataFrame, *, compat: bool = False) -> DataFrame:
 
     With ``compat``, a list of synonyms is a single name and repeated entries stay.
     """
-    synonyms = F.col("alternative_symbols")
+    genes = genes.select("gene_id", "gene_symbol", "alternative_symbols", "protein_accession")
+    genes, synonyms = genes if compat else genes.distinct(), F.col("alternative_symbols")
     names = F.concat(
         F.array("gene_symbol"),
         F.array(synonyms) if compat else list_pieces(synonyms, ";"),

@@ -11,7 +11,7 @@ from biograph.functions.numbers import null_if_nan, to_integer
 from biograph.functions.tags import TagSet
 from biograph.functions.text import null_if_empty, split_literal
 from biograph.graph.nodes import DISEASE_KEY
-from biograph.operators.mapping import unordered_pairs
+from biograph.operators.mapping import Lookup, unordered_pairs
 from biograph.operators.unions import union_tagged
 
 NETWORK_PAIR = ("gene_a", "gene_b")
@@ -26,14 +26,14 @@ def gene_protein_edges(genes: DataFrame, proteins: DataFrame) -> DataFrame:
         null_if_empty("pathway").alias("pathway"),
         F.explode(split_literal("gene_symbol", ";")).alias("gene_symbol"),
     ).withColumn("gene_symbol", null_if_empty(F.trim("gene_symbol")))
-    edges = listed.join(symbol_lookup(genes), "gene_symbol")
+    edges = Lookup(symbol_lookup(genes), "gene_symbol").join(listed, "gene_symbol")
     return edges.select("gene_id", *listed.drop("gene_symbol").columns).distinct()
 
 
 def target_genes(target_edges: DataFrame, encoded_proteins: DataFrame) -> DataFrame:
     """Each drug-target edge once per gene of its protein, or once with a null ``gene_id``."""
     genes = encoded_proteins.select("gene_id", F.col("uniprot_entry_name").alias("protein_id"))
-    joined = target_edges.join(genes.distinct(), "protein_id", "left")
+    joined = Lookup(genes.distinct(), "protein_id").join(target_edges, "protein_id", "left")
     return joined.select("gene_id", *target_edges.columns)
 
 
@@ -90,13 +90,15 @@ def pathway_gene_edges(pathways: DataFrame, genes: DataFrame) -> DataFrame:
         .filter(F.col("pathway") != "")
         .withColumn("gene_symbol", F.explode(F.array(*PARTICIPANTS)))
     )
-    members = mentions.join(symbol_lookup(genes), "gene_symbol").groupBy("pathway", "gene_id")
+    members = Lookup(symbol_lookup(genes), "gene_symbol").join(mentions, "gene_symbol")
+    members = members.groupBy("pathway", "gene_id")
     return members.agg(F.count_distinct("file_name", "line_no").alias("interactions"))
 
 
 def chemical_gene_edges(ctd: DataFrame) -> DataFrame:
     """One row per ``chemical`` and gene, with the ``diseases`` inferred through the two."""
-    inferred = ctd.filter((F.col("inference_chemical") != "") & F.col("gene_id").isNotNull())
+    is_inferred = (F.col("direct_evidence") == "") & (F.col("inference_chemical") != "")
+    inferred = ctd.filter(is_inferred & F.col("gene_id").isNotNull())
     return inferred.groupBy(F.col("inference_chemical").alias("chemical"), "gene_id").agg(
         F.count_distinct(null_if_empty("disease_id")).alias("diseases"),
         F.max("inference_score").alias("best_score"),

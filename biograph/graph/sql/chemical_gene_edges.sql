@@ -6,5 +6,5 @@ SELECT f[6] AS chemical, try_cast(regexp_extract(f[2], '^[+-]?[0-9]+$') AS BIGIN
         regexp_extract(f[7], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE
     )) AS best_score
 FROM well_formed_lines
-WHERE feed = 'ctd' AND chemical <> '' AND gene_id IS NOT NULL
+WHERE feed = 'ctd' AND f[5] = '' AND chemical <> '' AND gene_id IS NOT NULL
 GROUP BY ALL

@@ -3,6 +3,9 @@
 A lookup grows with the data, so none is broadcast by hint: Spark broadcasts it if it measures
 small, and otherwise shuffles and splits the partitions of hub identifiers. Matching is exact, null
 matches nothing, and an identifier with several matches gives a row for each.
+
+Spark judges skew by a join's input, so it misses an identifier that has very many matches. `Lookup`
+finds those and spreads their output itself.
 """
 
 from collections.abc import Mapping
@@ -12,8 +15,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.functions.numbers import total
+from biograph.session import shuffle_partitions
 from biograph.storage.scratch import materialize
 
+# An identifier with more matches than this has them dealt out in shards of about the second size.
+MANY_MATCHES, MATCHES_PER_SHARD = 64, 8
+
+
+class Lookup:
+    """A table of matches by ``key``, in which any number of rows may share a key.
+
+    It is written down first. Spark then knows its size before it touches the far larger facts, and
+    does not shuffle those at all if the lookup can be broadcast and no key has many matches.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self._values = table.drop(key).columns
+        row = F.monotonically_increasing_id().alias("_row")
+        self._table = materialize(table.select(F.col(key).alias("_key"), *self._values, row))
+        counts = self._table.dropna(subset="_key").groupBy("_key").count()
+        shards = F.ceil(F.col("count") / MATCHES_PER_SHARD).alias("_shards")
+        ambiguous = counts.filter(F.col("count") > MANY_MATCHES).select("_key", shards)
+        self._ambiguous = None if ambiguous.isEmpty() else materialize(ambiguous)
+
+    def join(self, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """The facts, which may be a stream, followed by their matches: an inner or left join."""
+        columns = [*facts.columns, *self._values]
+        facts = facts.withColumn("_key", F.col(on))
+        if self._ambiguous is None:
+            return facts.join(self._table, "_key", how).select(columns)
+        plain = facts.join(self._ambiguous, "_key", "left_anti").join(self._table, "_key", how)
+        return plain.select(columns).union(self._spread_join(facts).select(columns))
+
+    def _spread_join(self, facts: DataFrame) -> DataFrame:
+        """Copy each fact to all shards of its key, within one of enough lanes to fill all tasks."""
+        partitions = shuffle_partitions(facts.sparkSession)
+        cell, lanes = ["_key", "_shard", "_lane"], F.ceil(4 * partitions / F.col("_shards"))
+
+        def each_below(count: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), count - 1))
+
+        asking = facts.join(self._ambiguous, "_key")
+        asking = asking.withColumn("_lane", F.pmod(F.xxhash64(*facts.columns), lanes))
+        asking = asking.withColumn("_shard", each_below(F.col("_shards")))
+        matches = self._table.join(self._ambiguous, "_key")
+        matches = matches.withColumn("_shard", F.pmod(F.xxhash64("_row"), "_shards"))
+        matches = matches.withColumn("_lane", each_below(lanes))
+        return asking.repartition(partitions, *cell).join(matches.hint("merge"), cell)
+
 
 @dataclass(frozen=True)
 class EdgeMapping:
@@ -26,16 +75,12 @@ class EdgeMapping:
     value: str
 
     def mapped(self) -> DataFrame:
-        """The edges with ``<value>_1`` and ``<value>_2`` as ends; unmapped ones are dropped.
-
-        The lookup is written down first. Spark then knows its size before it touches the far
-        larger edges, and does not shuffle them at all if the lookup can be broadcast.
-        """
-        edges, lookup = self.edges, materialize(self.lookup.select(self.key, self.value))
+        """The edges with ``<value>_1`` and ``<value>_2`` as ends; unmapped ones are dropped."""
+        edges, lookup = self.edges, Lookup(self.lookup.select(self.key, self.value), self.key)
         others = [name for name in edges.columns if name not in self.ends]
         new_ends = [f"{self.value}_1", f"{self.value}_2"]
         for end, new_end in zip(self.ends, new_ends, strict=True):
-            edges = edges.join(lookup.toDF(end, new_end), end)
+            edges = lookup.join(edges, end).withColumnRenamed(self.value, new_end)
         return edges.select(*new_ends, *others)
 
     def losses(self) -> DataFrame:
@@ -57,11 +102,15 @@ class EdgeMapping:
 
 def compose_crosswalk(left: DataFrame, right: DataFrame, via: str) -> DataFrame:
     """Link the ids of two tables through a column they share, which is then left out."""
-    return left.join(right, via).drop(via)
+    linked = Lookup(left, via).join(right, via)
+    return linked.select(*left.drop(via).columns, *right.drop(via).columns)
 
 
 def enrich(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Append the columns of each lookup, joined on its key; unmatched facts get nulls."""
+    """Append the columns of each lookup, joined on its key; unmatched facts get nulls.
+
+    This is for keys that identify their row. Names, which many rows may share, need a `Lookup`.
+    """
     for key, lookup in lookups.items():
         added = [name for name in lookup.columns if name != key]
         facts = facts.join(lookup, key, "left").select(*facts.columns, *added)

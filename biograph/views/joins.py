@@ -7,7 +7,7 @@ from biograph.datasets.diseases import public_evidence
 from biograph.datasets.genes import alias_lookup, protein_lookup
 from biograph.datasets.interactions import PROTEIN_PAIR, protein_links
 from biograph.feeds.readers import open_feeds
-from biograph.operators.mapping import EdgeMapping, enrich
+from biograph.operators.mapping import EdgeMapping, Lookup
 from biograph.operators.records import Part, assemble_records
 from biograph.plans.build import Build
 from biograph.plans.steps import EVIDENCE_TABLES
@@ -58,8 +58,8 @@ def resolved_protein_names(
 ) -> DataFrame:
     """Each network protein with the genes that bear its name, be it a symbol or a synonym."""
     build = Build(spark, input_root, output_root)
-    aliases = alias_lookup(build.table("entrez_genes"))
-    return enrich(build.table("string_proteins"), {"gene_symbol": aliases})
+    aliases = Lookup(alias_lookup(build.table("entrez_genes")), "gene_symbol")
+    return aliases.join(build.table("string_proteins"), "gene_symbol", "left")
 
 
 def assembled_targets(spark: SparkSession, input_root: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from biograph.datasets import diseases, drug_targets, genes, interactions
 from biograph.feeds.readers import open_feeds
 from biograph.graph.tables import KnowledgeGraph
+from biograph.operators.mapping import EdgeMapping, Lookup
 from biograph.operators.ranking import number_rows, rank_max_ties
 from biograph.plans.build import Build
-from tests.support.compare import final_plan, settings
+from biograph.session import literal_table
+from tests.support.compare import assert_rows, final_plan, rows, settings
 
 ROWS = 120_000
 
@@ -37,11 +39,11 @@ def keys(spark):
     return spark.range(1_000).withColumn("key", F.col("id").cast("string"))
 
 
-def assert_spread(result):
+def assert_spread(result, total=ROWS):
     """Every row is there, and no task has more than a tenth of them."""
     sizes = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
-    assert sum(sizes.field("counts").to_pylist()) == ROWS
-    assert max(sizes.field("counts").to_pylist()) <= ROWS / 10
+    assert sum(sizes.field("counts").to_pylist()) == total
+    assert max(sizes.field("counts").to_pylist()) <= total / 10
 
 
 def test_a_hub_protein_is_split_at_both_ends_of_its_links(facts, keys):
@@ -53,6 +55,26 @@ def test_a_hub_protein_is_split_at_both_ends_of_its_links(facts, keys):
     assert_spread(edges)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_symbol_shared_by_a_thousand_genes_is_split(spark, facts, keys, broadcast_bytes):
+    lookup = keys.selectExpr("'shared' AS key", "id").union(keys.select("key", "id"))
+    links = facts.filter("id < 500").selectExpr(*(f"if(id = 0, 'shared', key) {e}" for e in "ab"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_spread(EdgeMapping(links, ("a", "b"), lookup, "key", "id").mapped(), 1_000_499)
+
+
+def test_an_ambiguous_key_gives_the_rows_of_a_plain_join_also_in_a_stream(spark, tmp_path):
+    matches = [("a", at % 70) for at in range(100)] + [("b", 1), *[(None, 2)] * 100]
+    lookup = literal_table(spark, matches, "key string, id int")
+    facts = literal_table(spark, zip(["a", "a", "b", "c", None]), "key string")
+    facts.write.parquet(source := str(tmp_path / "facts"))
+    arriving = spark.readStream.schema(facts.schema).parquet(source)
+    writer = Lookup(lookup, "key").join(arriving, "key", "left").writeStream
+    writer = writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    writer.start(sink := str(tmp_path / "joined")).awaitTermination()
+    assert_rows(spark.read.parquet(sink), rows(facts.join(lookup, "key", "left")))
+
+
 def test_a_hot_gene_name_is_split_when_it_is_resolved(facts, keys):
     texts = ("disease_id", "disease_name", "source", "type", "confidence")
     lines = facts.selectExpr("key AS gene_symbol", *(f"string(id) AS {name}" for name in texts))
