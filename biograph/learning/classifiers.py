@@ -1,48 +1,61 @@
-"""Supervised models, trained with Spark ML."""
+"""Supervised models."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.functions.text import ascii_lower
+from biograph.operators.ranking import best_per_group
+from biograph.storage.scratch import materialize, materialize_all
 
-# The model knows at most this many words, so its size does not grow with the data.
-VOCABULARY_SIZE = 1 << 18
-# Rarer words, mostly names of genes, are noise. The bar is lower while there are few texts.
-MIN_TEXTS_PER_WORD = 5
+# Each word starts with so many imagined uses, spread evenly over the text of all labels. That damps
+# rare words, mostly names of genes, without silencing any.
+_IMAGINED_USES = 5
+# Evidence is summed as integers in this unit, so that equal texts get equal sums.
+_UNIT = 1e9
 
 
 def classify_texts(training: DataFrame, unseen: DataFrame, text: str, label: str) -> DataFrame:
     """Add to ``unseen`` the label ``predicted`` by naive Bayes from the words of its whole text.
 
-    The prediction is null if there is nothing to learn from.
+    The model is a table with every word of the training texts, and is applied by a join. Ties go to
+    the first label. The prediction is null if there is nothing to learn from.
     """
-    texts = training.count()
-    if texts == 0:
-        return unseen.withColumn("predicted", F.lit(None).cast("string"))
-    # Every text also has the empty word, so that the vocabulary is never empty.
-    words = F.split(F.concat(ascii_lower(text), F.lit(" ")), r"[^\p{L}\p{Nd}]+").alias("_words")
-    stages = [
-        StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
-        CountVectorizer(
-            inputCol="_words",
-            outputCol="_features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(MIN_TEXTS_PER_WORD, 1 + texts // 100),
-            binary=True,
-        ),
-        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction"),
-    ]
-    indexer, *scorers = Pipeline(stages=stages).fit(training.select(label, words)).stages
-    predicted = F.get(F.lit(indexer.labels), F.col("_prediction").cast("int")).alias("predicted")
-    # The model is shown only the words, never a label that the rows may have.
-    hidden = unseen.select(F.struct("*").alias("_row"), words)
-    return PipelineModel(scorers).transform(hidden).select("_row.*", predicted)
+    uses = training.select(F.col(label).alias("label"), _each_word(text))
+    counts, rows = materialize_all(
+        uses.groupBy("label", "word").count(),
+        unseen.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")),
+    )
+    is_empty = F.col("word") == ""
+    labels = materialize(
+        counts.groupBy("label").agg(
+            F.sum("count").alias("words"), F.sum(F.when(is_empty, F.col("count"))).alias("texts")
+        )
+    )
+    imagined = _IMAGINED_USES * F.col("words") / (labels.agg(F.sum("words")).first()[0] or 1)
+    # The empty word carries the prior. What a word costs all labels alike is left out.
+    evidence = F.when(is_empty, F.log("texts")).otherwise(F.log1p(F.col("count") / imagined))
+    model = counts.join(labels, "label")
+    model = model.select("word", "label", F.floor(evidence * _UNIT).alias("evidence"))
+    scores = (
+        rows.select("id", _each_word(F.col("row")[text]))
+        .join(materialize(model), "word")
+        .groupBy("id", "label")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    best = best_per_group(scores, ["id"], [F.desc("evidence"), "label"])
+    return rows.join(best, "id", "left").select("row.*", F.col("label").alias("predicted"))
+
+
+def _each_word(text: Column | str) -> Column:
+    """One row per distinct ``word`` of a text, the empty word always among them."""
+    words = F.split(F.concat(ascii_lower(text), F.lit(" ")), r"[^\p{L}\p{Nd}]+")
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
 def estimate_probabilities(

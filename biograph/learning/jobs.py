@@ -8,12 +8,12 @@ from biograph.graph.edges import NETWORK_PAIR
 from biograph.graph.tables import KnowledgeGraph
 from biograph.learning.classifiers import classify_texts, estimate_probabilities
 from biograph.learning.embeddings import embed_nodes
-from biograph.learning.recommenders import predict_links, recommend_items
+from biograph.learning.recommenders import FACTORS, predict_links, recommend_items
 from biograph.network.jobs import protein_network
 from biograph.network.structure import Network
 from biograph.operators.mapping import unordered_pairs
 from biograph.plans.build import Build
-from biograph.storage.scratch import materialize
+from biograph.storage.scratch import materialize, tidy
 
 FOLDS = 5
 
@@ -23,6 +23,7 @@ def is_held_out(*ids: str) -> Column:
     return sum(F.col(name) % FOLDS for name in ids) % FOLDS == 0
 
 
+@tidy
 def classify_evidence_sentences(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -37,6 +38,7 @@ def classify_evidence_sentences(
     return predicted.select("nid", "association_type", F.col("predicted").alias("predicted_type"))
 
 
+@tidy
 def predict_link_support(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def predict_link_support(
     return estimated.select(*NETWORK_PAIR, "confirmed", "probability")
 
 
+@tidy
 def predict_interactions(
     spark: SparkSession,
     input_root: str,
@@ -80,24 +83,27 @@ def predict_interactions(
     return predicted.toDF("gene_id", "position", "partner_id", "score")
 
 
+@tidy
 def recommend_gene_diseases(
     spark: SparkSession,
     input_root: str,
     output_root: str | None = None,
     limit: int = 10,
     hold_out: bool = True,
+    factors: int = FACTORS,
 ) -> DataFrame:
-    """Recommend further diseases for each gene, from those that often go with its own.
+    """Recommend further diseases for each gene, by factorizing the associations of all genes.
 
     Turn ``hold_out`` off to learn from all associations.
     """
     evidence = Build(spark, input_root, output_root).table("gene_disease_network")
     pairs = evidence.select("gene_nid", "disease_nid").toDF("user", "item").dropna().distinct()
     training = pairs.filter(~is_held_out("user", "item")) if hold_out else pairs
-    recommended = recommend_items(materialize(training), limit)
+    recommended = recommend_items(materialize(training), limit, factors)
     return recommended.toDF("gene_nid", "position", "disease_nid", "score")
 
 
+@tidy
 def protein_embeddings(spark: SparkSession, input_root: str) -> DataFrame:
     """Give each protein a vector of 64 numbers, close to those of the proteins around it."""
     network = protein_network(KnowledgeGraph(spark, input_root))

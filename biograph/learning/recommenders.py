@@ -1,18 +1,29 @@
 """Suggest missing edges from the edges that are known."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
-from biograph.operators.grid import grid_join
 from biograph.operators.overlaps import leading_overlaps
-from biograph.operators.ranking import count_up, number_rows, top_per_group
-from biograph.storage.scratch import materialize
+from biograph.operators.ranking import number_rows, top_per_group
+from biograph.session import literal_table, shuffle_partitions
+from biograph.storage.scratch import materialize, materialize_all
 
-RELATED_ITEMS = 50
+FACTORS = 64
+BLOCK_ROWS = 2_048
 
+# A known pair weighs so much more in the fit than an unknown one.
+_CONFIDENCE = 40.0
+_REGULARIZATION = 10.0
+_POPULARITY_WEIGHT = 0.3
 # Weights are summed as integers in this unit, so that ties do not depend on the order of a sum.
 _UNIT = 1e9
+_SCORES = "user_no int, item_no int, score double"
 
 
 def predict_links(network: Network, limit: int) -> DataFrame:
@@ -23,49 +34,84 @@ def predict_links(network: Network, limit: int) -> DataFrame:
     """
     weights = network.nodes.select("node", F.ceil(_UNIT / F.sqrt("degree")).alias("weight"))
     arcs = network.arcs.select("node", "neighbour")
-    overlaps = leading_overlaps(
+    top = leading_overlaps(
         arcs.join(weights, "node").toDF("item", "owner", "weight"),
         arcs.select("*", F.lit(0)).toDF("item", "candidate", "size"),
         arcs.union(network.nodes.select("node", "node")).toDF("owner", "candidate"),
         limit,
     )
-    top = top_per_group(overlaps, ["owner"], [F.desc("overlap"), "candidate"], limit)
     listed = top.select("owner", "position", "candidate", F.col("overlap") / _UNIT)
     return listed.toDF("node", "position", "partner", "score")
 
 
-def recommend_items(pairs: DataFrame, limit: int, related: int = RELATED_ITEMS) -> DataFrame:
+def recommend_items(
+    pairs: DataFrame, limit: int, factors: int = FACTORS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each ``user`` with ``limit`` items that it lacks: ``position``, ``item`` and ``score``.
 
-    ``pairs`` is a stored table of distinct ``user`` and ``item``. The model holds, for each item,
-    the share of its users that also have each of its ``related`` most frequent companions. An
-    item's score is the sum of those shares over the user's items, plus a small bonus for being
-    popular, which settles ties and ranks the items that nothing else speaks for.
+    ``pairs`` is a stored table of distinct ``user`` and ``item``. All of them are factorized by
+    alternating least squares for implicit feedback. A score is the product of two vectors of
+    ``factors`` numbers, plus a bonus for the item's share of all users, which ranks the items that
+    nothing else speaks for. The lists are exact for this score.
     """
-    counts = pairs.groupBy("item").agg(F.count("*").alias("users"))
-    items = materialize(number_rows(counts, [], [F.desc("users"), "item"], "place"))
-    companions = materialize(_companions(pairs, items, related))
-    votes = grid_join([pairs, companions], "item").select("user", "place", "share")
-    # An item without votes can only be listed if it is among the most popular that the user lacks.
-    fallback = count_up(pairs.groupBy("user").count(), F.col("count") + limit, "place")
-    fallback = fallback.select("user", "place", F.lit(0).alias("share"))
-    score = F.sum("share") / _UNIT + 1e-3 / F.col("place")
-    scored = votes.unionByName(fallback).groupBy("user", "place").agg(score.alias("score"))
-    new = scored.join(items, "place").join(pairs, ["user", "item"], "left_anti")
-    top = top_per_group(new, ["user"], [F.desc("score"), "item"], limit)
-    return top.select("user", "position", "item", "score")
-
-
-def _companions(pairs: DataFrame, items: DataFrame, related: int) -> DataFrame:
-    """Per ``item``: the popularity ``place`` of each companion and the ``share`` that has both."""
-    placed = pairs.join(items, "item")
-    overlaps = leading_overlaps(
-        pairs.select("item", "user", F.lit(1)).toDF("owner", "item", "weight"),
-        placed.select("place", "user", F.lit(0)).toDF("candidate", "item", "size"),
-        items.select("item", "place").toDF("owner", "candidate"),
-        related,
+    users, items = materialize_all(*(_numbered(pairs, side) for side in ("user", "item")))
+    known = materialize(pairs.join(users, "user").join(items, "item").select("user_no", "item_no"))
+    scores = literal_table(pairs.sparkSession, [], _SCORES)
+    if not known.isEmpty():
+        scores = _leading_scores(known, users.count(), items, limit, factors, block_rows)
+    top = top_per_group(scores, ["user_no"], [F.desc("score"), "item_no"], limit)
+    named = top.join(users, "user_no").join(items, "item_no")
+    return named.select("user", "position", "item", "score")
+
+
+def _numbered(pairs: DataFrame, side: str) -> DataFrame:
+    numbered = number_rows(pairs.groupBy(side).count(), [], [side], "number")
+    return numbered.select(side, "count", (F.col("number") - 1).cast("int").alias(f"{side}_no"))
+
+
+def _leading_scores(
+    known: DataFrame, users: int, items: DataFrame, limit: int, factors: int, block_rows: int
+) -> DataFrame:
+    """For each user and block of items the best ``limit``. No other score ever becomes a row."""
+    blocks = shuffle_partitions(known.sparkSession)
+    model = ALS(
+        rank=factors,
+        implicitPrefs=True,
+        alpha=_CONFIDENCE,
+        regParam=_REGULARIZATION,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        userCol="user_no",
+        itemCol="item_no",
+        seed=0,
+    ).fit(known.withColumn("rating", F.lit(1.0)))
+    bonus = (F.col("count") * _POPULARITY_WEIGHT / users).alias("bonus")
+    offers = items.join(model.itemFactors.toDF("item_no", "vector"), "item_no")
+    askers, offers = materialize_all(
+        model.userFactors.toDF("user_no", "vector"), offers.select("item_no", "vector", bonus)
     )
-    top = top_per_group(overlaps, ["owner"], [F.desc("overlap"), "candidate"], related)
-    top = top.select("owner", "candidate", "overlap").toDF("item", "place", "both")
-    share = F.ceil(_UNIT * F.col("both") / F.col("users")).alias("share")
-    return top.join(items.drop("place"), "item").select("item", "place", share)
+
+    def every_block(rows: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(math.ceil(rows / block_rows) - 1)))
+
+    row, column = ((F.col(number) / block_rows).cast("int") for number in known.columns)
+    owned = known.groupBy("user_no", column.alias("column"))
+    owned = owned.agg(F.collect_list(F.col("item_no") % block_rows).alias("owned"))
+    askers = askers.withColumn("row", row).withColumn("column", every_block(offers.count()))
+    askers = askers.join(owned, ["user_no", "column"], "left")
+    offers = offers.withColumn("column", column).withColumn("row", every_block(users))
+    cells = askers.groupBy("row", "column").cogroup(offers.groupBy("row", "column"))
+    return cells.applyInArrow(lambda left, right: _best_of_cell(left, right, limit), _SCORES)
+
+
+def _best_of_cell(users: pa.Table, items: pa.Table, limit: int) -> pa.Table:
+    def matrix(side: pa.Table) -> np.ndarray:
+        return np.asarray(side["vector"].combine_chunks().flatten(), float).reshape(len(side), -1)
+
+    items, owned = items.sort_by("item_no"), users["owned"].combine_chunks()
+    scores = matrix(users) @ matrix(items).T + items["bonus"].to_numpy()
+    scores[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
+    rows, columns = np.repeat(np.arange(len(users)), best.shape[1]), best.ravel()
+    listed = [users["user_no"].take(rows), items["item_no"].take(columns), scores[rows, columns]]
+    return pa.table(listed, names=["user_no", "item_no", "score"]).filter(listed[2] > -np.inf)

@@ -1,26 +1,35 @@
 """Exact top-k by shared items, without listing the pairs that share a hub item.
 
-Pairing everything that shares an item is quadratic in the size of a hub. But candidates that have
-the same hubs look alike to every owner as far as the hubs go. Within such a class, only the first
-few by tie-break can reach a top list on hubs alone; any other must also share an ordinary item
-with the owner, and is found through that. So hubs cost a few rows per owner and class.
+Pairing everything that shares an item is quadratic in the size of a hub, so only ordinary items are
+paired in full. The candidates of each hub are read best first, in stretches that grow fourfold.
+After each stretch an owner knows a *bar*: the last entry of its list so far. It goes on with a hub
+only while that hub and its commoner ones together could lift the next candidate over the bar. A
+pair that belongs on the list is therefore met at the rarest hub that it shares, at the latest.
+
+Tied candidates come in the order of the tie-break, so a hub whose members look alike costs one
+stretch per owner, however many hubs there are.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.operators.grid import BLOCK_ROWS, grid_join, is_crowded, key_counts
-from biograph.operators.ranking import count_up, number_rows
-from biograph.storage.scratch import materialize, materialize_all
+from biograph.operators.ranking import number_rows, running_total, top_per_group
+from biograph.session import run_together
+from biograph.storage.scratch import advance, materialize
 
-# So many of the largest items can be treated as hubs. Any further ones go through the grid join.
-MAX_HUBS = 16
+Ranking = Callable[[Column, Column], list[Column]]
 
 _PAIR = ["owner", "candidate"]
+_LISTED = [*_PAIR, "size", "overlap"]
+_GROWTH = 4
+
+
+def by_overlap(overlap: Column, size: Column) -> list[Column]:
+    """The ranking that prefers a larger overlap, and then a smaller size."""
+    return [-overlap, size]
 
 
 def leading_overlaps(
@@ -29,77 +38,118 @@ def leading_overlaps(
     excluded: DataFrame,
     limit: int,
     block_rows: int = BLOCK_ROWS,
+    ranking: Ranking = by_overlap,
 ) -> DataFrame:
-    """``owner``, ``candidate``, ``size`` and exact ``overlap`` of the pairs that may be listed.
+    """Each ``owner``'s first ``limit`` of ``candidate``, ``size``, ``overlap`` and ``position``.
 
     ``owners`` has distinct rows of ``owner``, ``item`` and the item's positive integer ``weight``;
     ``candidates`` has distinct rows of ``candidate``, ``item`` and the candidate's ``size``. An
-    overlap is the weight of the items that both have. Pairs in ``excluded`` are left out.
+    overlap is the weight of the items that both have. Pairs without one, and those in ``excluded``,
+    are left out. The inputs are read several times, so they should be stored tables.
 
-    The result holds each owner's first ``limit`` overlapping candidates under every ranking that
-    prefers a larger overlap, a smaller size and, all else being equal, a smaller candidate. The
-    inputs are read several times, so they should be stored tables.
+    ``ranking`` turns an overlap and a size into ascending sort keys, and may also read ``owner``.
+    It must never prefer a smaller overlap or a larger size. Ties go to the smaller candidate.
     """
     crowded = materialize(key_counts([owners, candidates], "item").filter(is_crowded(block_rows)))
-    hubs = _choose_hubs(crowded.filter(F.col("product") > block_rows**2), owners, limit)
-    if not hubs:
-        pairs = grid_join([owners, candidates], "item", block_rows, crowded)
-        return _overlaps(pairs, F.sum("weight"), excluded)
-
-    # The hubs of an owner and of a candidate are the bits of "owned" and "held".
-    is_hub = F.col("item").isin([hub.item for hub in hubs])
-    bit = F.coalesce(*(F.when(F.col("item") == hub.item, 1 << at) for at, hub in enumerate(hubs)))
-    owned = owners.filter(is_hub).groupBy("owner").agg(F.bit_or(bit).alias("owned"))
-    held = candidates.filter(is_hub).groupBy("candidate", "size").agg(F.bit_or(bit).alias("held"))
-    held = number_rows(held, ["held"], ["size", "candidate"], "place")
-    owned, held = materialize_all(owned, held)
-    ordinary = [
-        owners.filter(~is_hub).join(owned, "owner", "left"),
-        candidates.filter(~is_hub).join(held.select("candidate", "held"), "candidate", "left"),
-    ]
-    through_ordinary_items = grid_join(ordinary, "item", block_rows, crowded.filter(~is_hub))
-    leaders = _class_leaders(owned, held, excluded, limit, len(hubs))
-    pairs = through_ordinary_items.select(leaders.columns).unionByName(leaders)
-    shared_hubs = F.coalesce(F.max(F.col("owned").bitwiseAND(F.col("held"))), F.lit(0))
-    hub_weights = (
-        F.getbit(shared_hubs, F.lit(at)) * F.lit(hub.weight).cast("bigint")
-        for at, hub in enumerate(hubs)
+    is_hub = F.col("product") > block_rows**2
+    hubs = crowded.filter(is_hub).select("item", F.col("rows")[1].alias("members"))
+    lists = _TopLists(excluded, limit, ranking)
+    if hubs.isEmpty():
+        return lists.first(_summed(grid_join([owners, candidates], "item", block_rows, crowded)))
+
+    # The hubs take turns in the bits of a word, which then serves as the signature of a set.
+    bit = F.expr("shiftleft(1L, int(monotonically_increasing_id() % 64))")
+    hubs = materialize(hubs.withColumn("bit", bit))
+    ordinary = [side.join(hubs, "item", "left_anti") for side in (owners, candidates)]
+    ordinary = grid_join(ordinary, "item", block_rows, crowded.filter(~is_hub))
+    partial, owned, held = run_together(
+        owners.sparkSession,
+        [
+            lambda: materialize(_summed(ordinary)),
+            lambda: _hubs_of_owners(owners.join(hubs, "item")),
+            lambda: _hubs_of_candidates(candidates.join(hubs.drop("members"), "item")),
+        ],
+    )
+    best = materialize(lists.first(partial))
+    unfinished = (
+        partial.join(owned.select("owner", "owned", "total", "lightest").distinct(), "owner")
+        .join(held.select("candidate", "held").distinct(), "candidate")
+        .join(lists.bars(best), "owner", "left")
+        .filter(lists.clears_bar(F.col("overlap") + _most_hub_overlap()))
+        .select(*_LISTED)
     )
-    return _overlaps(pairs, reduce(operator.add, hub_weights, F.sum("weight")), excluded)
+    start, end = 1, limit + 1
+    while True:
+        stretch = held.filter(F.col("place").between(start, end))
+        heads = held.filter(F.col("place") == start).select("item", "candidate", "size")
+        hopeful = owned.join(heads, "item").join(lists.bars(best), "owner", "left")
+        hopeful = hopeful.filter(lists.clears_bar(F.col("rest"))).drop("candidate", "size")
+        hopeful = materialize(hopeful)
+        if start > 1 and hopeful.isEmpty():
+            return best
+        proposed = (
+            grid_join([hopeful, stretch], "item", block_rows)
+            .filter(lists.clears_bar(F.least("rest", _most_hub_overlap())))
+            .select(*_PAIR, "size", F.lit(0).alias("overlap"))
+        )
+        proposed = _highest(proposed.union(unfinished) if start == 1 else proposed)
+        shared = proposed.join(owned, "owner").join(held.drop("size"), ["candidate", "item"])
+        measured = _summed(shared.select(*_PAIR, "size", "weight").union(proposed))
+        best = advance(best, lists.first(_highest(measured.union(best.select(*_LISTED)))))
+        start, end = end + 1, end * _GROWTH
+
+
+class _TopLists:
+    """The rule by which pairs get onto an owner's list."""
+
+    def __init__(self, excluded: DataFrame, limit: int, ranking: Ranking):
+        self._excluded, self._limit, self._ranking = excluded, limit, ranking
+
+    def first(self, pairs: DataFrame) -> DataFrame:
+        allowed = pairs.join(self._excluded, _PAIR, "left_anti")
+        return top_per_group(allowed, ["owner"], self._order(F.col("overlap")), self._limit)
+
+    def bars(self, lists: DataFrame) -> DataFrame:
+        last = lists.filter(F.col("position") == self._limit)
+        return last.select("owner", self._key(F.col("overlap")).alias("bar"))
+
+    def clears_bar(self, overlap: Column) -> Column:
+        return (overlap > 0) & (F.col("bar").isNull() | (self._key(overlap) < F.col("bar")))
+
+    def _order(self, overlap: Column) -> list[Column]:
+        return [*self._ranking(overlap, F.col("size")), F.col("candidate")]
+
+    def _key(self, overlap: Column) -> Column:
+        return F.struct(*(key.alias(f"key_{at}") for at, key in enumerate(self._order(overlap))))
+
+
+def _hubs_of_owners(owners: DataFrame) -> DataFrame:
+    """Add the weight of the ``rest`` from each hub to the commonest, and a summary of them all."""
+    owners = running_total(owners, ["owner"], [F.desc("members"), "item"], F.col("weight"), "rest")
+    summary = owners.groupBy("owner").agg(
+        F.bit_or("bit").alias("owned"),
+        F.sum("weight").alias("total"),
+        F.min("weight").cast("bigint").alias("lightest"),
+    )
+    return materialize(owners.drop("members", "bit").join(summary, "owner"))
 
 
-def _choose_hubs(crowded: DataFrame, owners: DataFrame, limit: int) -> Sequence[Row]:
-    """The largest items, as long as their pairs outnumber the leaders that a new class adds."""
-    largest = crowded.orderBy(F.desc("product"), "item").take(MAX_HUBS)
-    added_leaders = 2 * limit * max((row.rows[0] for row in largest), default=0)
-    items = [row.item for row in largest if row.product > added_leaders]
-    if not items:
-        return []
-    hubs = owners.filter(F.col("item").isin(items)).groupBy("item")
-    return sorted(hubs.agg(F.max("weight").alias("weight")).collect())
+def _hubs_of_candidates(candidates: DataFrame) -> DataFrame:
+    """Add each candidate's ``place`` within the hub, and the signature of all its hubs."""
+    summary = candidates.groupBy("candidate").agg(F.bit_or("bit").alias("held"))
+    placed = number_rows(candidates, ["item"], ["size", "candidate"], "place")
+    return materialize(placed.drop("bit").join(summary, "candidate"))
 
 
-def _class_leaders(
-    owned: DataFrame, held: DataFrame, excluded: DataFrame, limit: int, hub_count: int
-) -> DataFrame:
-    """For each owner and class that share a hub: enough leaders that ``limit`` are not excluded."""
-
-    def by_hub(table: DataFrame, mask: str) -> DataFrame:
-        bits = table.withColumn("bit", F.explode(F.lit([1 << at for at in range(hub_count)])))
-        return bits.filter(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    # There are fewer than 2 ** MAX_HUBS classes, whatever the size of the data.
-    classes = F.broadcast(by_hub(held.groupBy("held").agg(F.count("*").alias("members")), "held"))
-    shared = F.col("owned").bitwiseAND(F.col("held"))
-    meetings = by_hub(owned, "owned").join(classes, "bit")
-    meetings = meetings.filter(shared.bitwiseAND(-shared) == F.col("bit"))
-    barred = excluded.join(held, "candidate").groupBy("owner", "held").count()
-    needed = F.least(limit + F.coalesce("count", F.lit(0)), F.col("members"))
-    places = count_up(meetings.join(barred, ["owner", "held"], "left"), needed, "place")
-    leaders = places.join(held, ["held", "place"])
-    return leaders.select(*_PAIR, "size", "owned", "held", F.lit(0).alias("weight"))
-
-
-def _overlaps(pairs: DataFrame, overlap: Column, excluded: DataFrame) -> DataFrame:
-    summed = pairs.groupBy(*_PAIR).agg(F.max("size").alias("size"), overlap.alias("overlap"))
-    return summed.join(excluded, _PAIR, "left_anti")
+def _most_hub_overlap() -> Column:
+    """Each bit that only the owner's signature has stands for a hub that the two do not share."""
+    unshared = F.bit_count(F.col("owned").bitwiseAND(F.bitwise_not("held")))
+    return F.col("total") - unshared * F.col("lightest")
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.max("size").alias("size"), F.sum("weight").alias("overlap"))
+
+
+def _highest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.max("size").alias("size"), F.max("overlap").alias("overlap"))

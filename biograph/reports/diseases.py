@@ -1,6 +1,6 @@
 """Reports with a disease as their subject."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biograph.functions.numbers import to_integer
@@ -8,7 +8,7 @@ from biograph.graph.tables import KnowledgeGraph
 from biograph.network.structure import Network
 from biograph.operators.overlaps import leading_overlaps
 from biograph.operators.ranking import top_per_group
-from biograph.storage.scratch import materialize, materialize_all
+from biograph.storage.scratch import materialize, materialize_all, tidy
 
 
 def top_disease_genes(
@@ -21,25 +21,36 @@ def top_disease_genes(
     return top.select("concept_id", "position", "gene_id", "origin_count", "evidence_rows")
 
 
+@tidy
 def disease_similarity(
     spark: SparkSession, input_root: str, output_root: str | None = None, limit: int = 10
 ) -> DataFrame:
     """Find, for each disease, those whose sets of genes are most like its own."""
     pairs = materialize(KnowledgeGraph(spark, input_root, output_root).associations)
     sizes = materialize(pairs.groupBy("disease_id").agg(F.count("*").alias("genes")))
-    overlaps = leading_overlaps(
-        pairs.select("disease_id", "gene_id", F.lit(1)).toDF("owner", "item", "weight"),
-        pairs.join(sizes, "disease_id").toDF("candidate", "item", "size"),
-        sizes.select("disease_id", "disease_id").toDF("owner", "candidate"),
+    sized = pairs.join(sizes, "disease_id")
+    owner = F.struct("disease_id", "genes")
+
+    def jaccard(shared: Column, other_genes: Column) -> Column:
+        return shared / (F.col("owner.genes") + other_genes - shared)
+
+    top = leading_overlaps(
+        sized.select(owner, "gene_id", F.lit(1)).toDF("owner", "item", "weight"),
+        sized.toDF("candidate", "item", "size"),
+        sizes.select(owner, "disease_id").toDF("owner", "candidate"),
         limit,
-    ).toDF("disease_id", "other_disease_id", "other_genes", "shared_genes")
-    shared = F.col("shared_genes")
-    jaccard = shared / (F.col("genes") + F.col("other_genes") - shared)
-    scored = overlaps.join(sizes, "disease_id").withColumn("jaccard", jaccard)
-    top = top_per_group(scored, ["disease_id"], [F.desc("jaccard"), "other_disease_id"], limit)
-    return top.select("disease_id", "position", "other_disease_id", "shared_genes", "jaccard")
+        ranking=lambda shared, other_genes: [-jaccard(shared, other_genes)],
+    )
+    return top.select(
+        "owner.disease_id",
+        "position",
+        F.col("candidate").alias("other_disease_id"),
+        F.col("overlap").alias("shared_genes"),
+        jaccard(F.col("overlap"), F.col("size")).alias("jaccard"),
+    )
 
 
+@tidy
 def candidate_disease_genes(
     spark: SparkSession, input_root: str, output_root: str | None = None, limit: int = 20
 ) -> DataFrame:
@@ -52,14 +63,12 @@ def candidate_disease_genes(
         graph.associations.select("disease_id", "gene_id"), graph.curated_network
     )
     network = Network(edges)
-    candidates = leading_overlaps(
+    top = leading_overlaps(
         known.select("*", F.lit(1)).toDF("owner", "item", "weight"),
         network.arcs.join(network.nodes, "node").toDF("candidate", "item", "size"),
         known.toDF("owner", "candidate"),
         limit,
-    ).toDF("disease_id", "gene_id", "degree", "linked_genes")
-    best_first = [F.desc("linked_genes"), "degree", "gene_id"]
-    top = top_per_group(candidates, ["disease_id"], best_first, limit)
+    ).toDF("disease_id", "gene_id", "degree", "linked_genes", "position")
     return top.select("disease_id", "position", "gene_id", "linked_genes", "degree")
 
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from statistics import fmean
 
 import numpy as np
@@ -76,6 +76,15 @@ def test_text_classifier_with_next_to_nothing_to_learn_from(spark, known, predic
     assert_rows(classify_texts(training, unseen, "text", "label"), [("word", None, predicted)])
 
 
+@pytest.mark.parametrize("others", [40, 2_000])
+def test_a_rare_word_counts_at_any_table_size(spark, others):
+    known = [("same text", label) for label in ["a", "b"] * others + ["a"] * 5]
+    known += [("same rarity", "b")] * 4
+    schema = "text string, label string"
+    training, unseen = (literal_table(spark, data, schema) for data in (known, [("rarity", None)]))
+    assert_rows(classify_texts(training, unseen, "text", "label"), [("rarity", None, "b")])
+
+
 def test_link_support_is_ranked_well_and_calibrated(spark, sample_root):
     found = rows(jobs.predict_link_support(spark, sample_root))
     confirmed, others = ([row[3] for row in found if row[2] is side] for side in (True, False))
@@ -153,6 +162,13 @@ def test_recommendations_put_companions_first_and_fill_up_by_popularity(spark):
     assert lists[6] == [12, 10, 11]
 
 
+def test_an_item_can_have_any_number_of_companions(spark):
+    pairs = [*product(range(3), range(80)), (3, 0), *product(range(10, 16), range(100, 110))]
+    table = literal_table(spark, pairs, "user int, item int")
+    lists = top_lists(rows(recommend_items(table, 79, block_rows=7)))
+    assert set(lists[3]) == set(range(1, 80))
+
+
 def test_embeddings_put_linked_proteins_close_together(spark, sample_root):
     network = brute_force.neighbour_sets(sql_rows(sample_root, "protein_neighbours"))
     found = rows(jobs.protein_embeddings(spark, sample_root))

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from biograph.operators import cleaning, lists, profiling, ranking
+from biograph.operators import cleaning, lists, overlaps, profiling, ranking
 from biograph.operators.grid import grid_join
 from biograph.operators.mapping import EdgeMapping, enrich
-from biograph.operators.overlaps import MAX_HUBS, leading_overlaps
+from biograph.operators.overlaps import by_overlap, leading_overlaps
 from biograph.operators.records import Part, assemble_records
 from biograph.session import literal_table
 from tests.support.brute_force import grouped
@@ -21,6 +21,7 @@ from tests.support.compare import assert_rows, rows
 
 SMALL = st.none() | st.integers(-2, 3)
 PAIRS = st.lists(st.tuples(SMALL, SMALL), min_size=8, max_size=60)
+OWNERS, CANDIDATES = ("owner", "item", "weight"), ("candidate", "item", "size")
 a_few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
@@ -157,7 +158,7 @@ def test_grid_join_splits_a_key_that_only_multiplies_over_several_tables(spark):
     assert max(Counter(row[4] for row in found).values()) < len(found) / 3
 
 
-@pytest.mark.parametrize("hubs", [0, 1, 3, MAX_HUBS + 4])
+@pytest.mark.parametrize("hubs", [0, 1, 3, 20])
 def test_leading_overlaps_hold_the_exact_top_lists(spark, hubs):
     chance, limit = random.Random(hubs), 3
 
@@ -179,20 +180,48 @@ def test_leading_overlaps_hold_the_exact_top_lists(spark, hubs):
     }
     owners = [(owner, item, weight[item]) for owner in owned for item in owned[owner]]
     candidates = [(c, item, size[c]) for c in held for item in held[c]]
-    found = rows(
-        leading_overlaps(
-            literal_table(spark, owners, "owner int, item int, weight int"),
-            literal_table(spark, candidates, "candidate int, item int, size int"),
-            literal_table(spark, excluded, "owner int, candidate int"),
-            limit,
-            block_rows=10,
+    tables = [
+        literal_table(spark, owners, "owner int, item int, weight int"),
+        literal_table(spark, candidates, "candidate int, item int, size int"),
+        literal_table(spark, excluded, "owner int, candidate int"),
+    ]
+    for rank in (by_overlap, lambda overlap, size: [-overlap / size]):
+        in_order = (
+            sorted(pairs, key=lambda p: (*rank(p[3], p[2]), p[1]))[:limit]
+            for pairs in grouped((pair[0], pair) for pair in every_pair).values()
         )
-    )
-    assert len(set(found)) == len(found)
-    assert set(found) <= every_pair
-    for pairs in grouped((pair[0], pair) for pair in every_pair).values():
-        assert set(sorted(pairs, key=lambda p: (-p[3], p[2], p[1]))[:limit]) <= set(found)
-        assert set(sorted(pairs, key=lambda p: (-p[3] / p[2], p[1]))[:limit]) <= set(found)
+        expected = [(*pair, at) for pairs in in_order for at, pair in enumerate(pairs, start=1)]
+        assert_rows(leading_overlaps(*tables, limit, block_rows=10, ranking=rank), expected)
+
+
+@pytest.fixture
+def pairs_measured(spark, monkeypatch):
+    """Gives the number of pairs whose overlap is worked out, to list three for each member."""
+    counts, summed = [], overlaps._summed
+
+    def counting(pairs):
+        counts.append(summed(pairs).count())
+        return summed(pairs)
+
+    def measure(memberships):
+        members = literal_table(spark, memberships, "member int, hub int").selectExpr("*", "1")
+        sides = (members.toDF(*names) for names in (OWNERS, CANDIDATES))
+        leading_overlaps(*sides, literal_table(spark, [], "owner int, candidate int"), 3, 100)
+        return sum(counts)
+
+    monkeypatch.setattr(overlaps, "_summed", counting)
+    return measure
+
+
+@pytest.mark.parametrize("hubs", [20, 200])
+def test_any_number_of_hubs_costs_a_few_pairs_per_member(pairs_measured, hubs):
+    assert pairs_measured([(member, member % hubs) for member in range(150 * hubs)]) == 600 * hubs
+
+
+def test_overlapping_hubs_cost_far_fewer_than_all_pairs(pairs_measured):
+    chance = random.Random(1)
+    memberships = [pair for pair in product(range(1_000), range(16)) if chance.random() < 0.5]
+    assert pairs_measured(memberships) < 1_000**2 / 10
 
 
 def test_a_hub_costs_only_as_many_pairs_as_the_lists_are_long(spark):
