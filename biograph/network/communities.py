@@ -1,75 +1,106 @@
 """Communities by greedy modularity gain, on the network and then on its communities.
 
-This is the Louvain method (Blondel et al., 2008) with all nodes deciding at once. A pseudo-random
-quarter sits each pass out, so that neighbours do not keep swapping places. Nodes only ever join a
-neighbour, so no community spans two components.
+This is the Louvain method (Blondel et al., 2008) with all nodes deciding at once. So that
+neighbours do not keep swapping places, a pseudo-random quarter sits each pass out, and of two lone
+nodes only one may join the other. Passes and levels go on for as long as they raise modularity. In
+the end, a community that has come apart is split into its connected pieces.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.components import relabel
-from biograph.network.structure import ARC, ENDS, Network, Send
-from biograph.operators.ranking import best_per_group
-from biograph.storage.scratch import advance, materialize, materialize_all
+from biograph.network.components import component_labels, relabel
+from biograph.network.structure import ENDS, Network, Send
+from biograph.storage.scratch import materialize, materialize_all, release
 
-PASSES_PER_LEVEL = (6, 4)
+MIN_GAIN = 0.002
 
 
-def find_communities(network: Network, passes: Sequence[int] = PASSES_PER_LEVEL) -> DataFrame:
-    """Each ``node`` with ``degree``, the smallest node of its ``community``, and its ``size``."""
+def find_communities(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Each ``node`` with ``degree``, the smallest node of its ``community``, and its ``size``.
+
+    The search stops once a whole level adds less than ``min_gain`` to the modularity.
+    """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     total_volume = max(2 * network.edges.count(), 1)
-    members = network.nodes.withColumn("label", F.col("node"))
-    arcs = network.arcs.withColumn("weight", F.lit(1))
+    members = network.nodes.select("node", F.col("node").alias("label"))
+    level = Network(network.edges.withColumn("weight", F.lit(1)), network.arcs_per_shard)
     volumes = network.nodes.toDF("node", "volume")
-    for level, level_passes in enumerate(passes, start=1):
-        arcs = arcs.join(volumes.withColumnRenamed("node", "neighbour"), "neighbour")
-        with network.messaging(arcs) as send:
-            moved = _move_nodes(send, volumes, total_volume, level_passes)
-        labels = moved.select("node", "label")
-        members = members.join(labels.toDF("label", "joined"), "label")
-        members = members.select("node", "degree", F.col("joined").alias("label"))
-        if level < len(passes):
-            network, volumes = _contract(arcs, moved)
-            arcs = network.arcs
-    members = materialize(members)
+    while True:
+        arcs = level.arcs.join(volumes.withColumnRenamed("node", "neighbour"), "neighbour")
+        with level.messaging(arcs) as send:
+            moved, gain = _move_nodes(send, volumes, total_volume, min_gain)
+        members = members.join(moved.select("node", "label").toDF("label", "joined"), "label")
+        members = members.select("node", F.col("joined").alias("label"))
+        if gain < min_gain:
+            break
+        level, volumes = _contract(level, moved)
+    members = materialize(_connected_pieces(network, materialize(members)))
     names = members.groupBy("label").agg(
         F.min("node").alias("community"), F.count("*").alias("size")
     )
     return members.join(materialize(names), "label").drop("label")
 
 
-def _move_nodes(send: Send, volumes: DataFrame, total_volume: int, passes: int) -> DataFrame:
-    """Let each node take the ``label`` in its neighbourhood that raises modularity most."""
-    stays, volume = F.col("stays"), F.col("volume")
-    others_volume = F.col("label_volume") - F.when(stays, volume).otherwise(0)
-    gain = F.col("links") - volume / total_volume * others_volume
-    best_first = [gain.desc(), F.xxhash64("label"), F.col("label")]
-    state = volumes.withColumn("label", F.col("node"))
-    for number in range(passes):
-        totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-        current = state.join(materialize(totals), "label")
-        to_move = send(current.drop("volume")).drop("sender").withColumn("stays", F.lit(False))
-        to_stay = current.withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+def _move_nodes(
+    send: Send, volumes: DataFrame, total_volume: int, min_gain: float
+) -> tuple[DataFrame, float]:
+    """The best ``label`` found for each node, and the modularity gained over standing alone."""
+    state = best = volumes.withColumn("label", F.col("node"))
+    qualities, passes = [], []
+    for number in count():
+        passes.append(materialize(_choose_labels(send, state, total_volume, number)))
+        quality = (passes[-1].agg(F.sum("quality")).first()[0] or 0.0) / total_volume
+        gain = quality - max(qualities, default=-float("inf"))
+        qualities.append(quality)
+        if gain > 0:
+            best = state
+        if gain < min_gain:
+            release(*passes[:-3])
+            return best, max(qualities) - qualities[0]
+        state = passes[-1].drop("quality")
+
+
+def _choose_labels(send: Send, state: DataFrame, total_volume: int, number: int) -> DataFrame:
+    """Each node's most gainful ``label``, and its share in the ``quality`` of the present ones."""
+    stays, volume, label_volume = F.col("stays"), F.col("volume"), F.col("label_volume")
+    totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
+    current = state.join(materialize(totals), "label")
+    to_move = send(current.drop("volume")).drop("sender").withColumn("stays", F.lit(False))
+    to_stay = current.withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+    options = (
+        to_stay.unionByName(to_move)
+        .groupBy("node", "volume", "label", "label_volume")
+        .agg(F.sum("weight").alias("links"), F.max("stays").alias("stays"))
+    )
+    if number == 0:
+        may_move = F.xxhash64("label") < F.xxhash64("node")
+    else:
         may_move = F.pmod(F.xxhash64("node", F.lit(str(number))), F.lit(4)) != 0
-        options = (
-            to_stay.unionByName(to_move.filter(may_move))
-            .groupBy("node", "volume", "label", "label_volume")
-            .agg(F.sum("weight").alias("links"), F.max("stays").alias("stays"))
-        )
-        chosen = best_per_group(options, ["node"], best_first)
-        state = advance(state, chosen.select("node", "volume", "label"))
-    return state
+    quality = F.col("links") - volume / total_volume * label_volume
+    gain = quality + F.when(stays, volume / total_volume * volume).otherwise(0)
+    merit = F.when(stays | may_move, F.struct(gain, F.bitwise_not(F.xxhash64("label")), "label"))
+    return options.groupBy("node", "volume").agg(
+        F.max(merit)["label"].alias("label"), F.sum(F.when(stays, quality)).alias("quality")
+    )
 
 
-def _contract(arcs: DataFrame, moved: DataFrame) -> tuple[Network, DataFrame]:
+def _contract(level: Network, moved: DataFrame) -> tuple[Network, DataFrame]:
     """The weighted network between the communities found so far, and their volumes."""
-    edges = arcs.filter(F.col("node") < F.col("neighbour")).select(*ARC, "weight")
-    between = relabel(edges.toDF(*ENDS, "weight"), moved.select("node", "label"))
+    between = relabel(level.edges, moved.select("node", "label"))
     edges, volumes = materialize_all(
         between.groupBy(*ENDS).agg(F.sum("weight").alias("weight")),
         moved.groupBy("label").sum("volume").toDF("node", "volume"),
     )
-    return Network(edges), volumes
+    return Network(edges, level.arcs_per_shard), volumes
+
+
+def _connected_pieces(network: Network, members: DataFrame) -> DataFrame:
+    """The nodes with their degrees, labelled by the connected pieces of their communities."""
+    inside = network.edges.join(members.toDF("a", "label"), "a")
+    inside = inside.join(members.toDF("b", "label"), ["b", "label"]).select(*ENDS)
+    pieces = network.nodes.join(component_labels(materialize(inside)), "node", "left")
+    return pieces.withColumn("label", F.coalesce("label", "node"))

@@ -6,7 +6,8 @@ numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decompositio
 
 Done one step at a time, this ends in a long trickle: a node drops by one and takes a neighbour of
 the same bound with it. So nodes of similar bound are put into blocks of limited size, and a task
-follows such chain reactions within its block to their end.
+follows such chain reactions within its block to their end. Long chains of nodes, which could wind
+through many blocks, are shortened beforehand.
 """
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biograph.network.chains import Chains
 from biograph.network.structure import Network, Send
 from biograph.storage.scratch import advance, materialize, release
 
@@ -23,6 +25,15 @@ ARCS_PER_BLOCK = 2_000_000
 
 def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core_number``."""
+    chains = Chains(network)
+    numbers = _settle_bounds(chains.shortened(), arcs_per_block)
+    # The inner nodes of a chain stand or fall together.
+    kept = chains.ways.groupBy("node").agg(F.min("last").alias("kept"))
+    nodes = network.nodes.join(kept, "node", "left").withColumn("kept", F.coalesce("kept", "node"))
+    return nodes.join(numbers.toDF("kept", "core_number"), "kept").drop("kept")
+
+
+def _settle_bounds(network: Network, arcs_per_block: int) -> DataFrame:
     state = network.nodes.withColumns({"bound": F.col("degree"), "stale": F.lit(True)})
     bound = F.coalesce("lowered", "bound")
     stale = F.col("lowest_heard") < bound
@@ -30,7 +41,7 @@ def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> Data
         while True:
             lowered = materialize(_lower_bounds(send, _assign_blocks(state, arcs_per_block)))
             if lowered.isEmpty():
-                return state.select("node", "degree", F.col("bound").alias("core_number"))
+                return state.select("node", "bound")
             news = send(lowered).groupBy("node").agg(F.min("lowered").alias("lowest_heard"))
             updated = state.join(lowered, "node", "left").join(news, "node", "left")
             updated = updated.select("node", "degree", bound.alias("bound"), stale.alias("stale"))

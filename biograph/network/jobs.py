@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biograph.datasets.interactions import GENE_PAIR
 from biograph.graph.edges import NETWORK_PAIR
 from biograph.graph.tables import KnowledgeGraph
 from biograph.network import neighbourhoods
-from biograph.network.betweenness import PIVOTS, estimate_betweenness
-from biograph.network.communities import find_communities
+from biograph.network.betweenness import CONFIDENCE, ERROR, estimate_betweenness, pivots_needed
+from biograph.network.communities import MIN_GAIN, find_communities
 from biograph.network.components import connected_components
 from biograph.network.cores import core_numbers
+from biograph.network.loops import loop_members
 from biograph.network.modules import group_modules
 from biograph.network.paths import nearest_sources
-from biograph.network.proximity import proximity_scores
+from biograph.network.proximity import DRAWS, proximity_scores
 from biograph.network.structure import Network
 from biograph.network.walks import pagerank, propagate
 from biograph.session import run_together
-from biograph.storage.scratch import materialize
+from biograph.storage.scratch import materialize, tidy
+
+# The types of pathway edge that say nothing about which gene acts on which.
+UNDIRECTED_TYPES = ("interacts-with", "in-complex-with")
 
 
 def merged_network(graph: KnowledgeGraph) -> Network:
@@ -29,6 +34,7 @@ def protein_network(graph: KnowledgeGraph) -> Network:
     return Network(materialize(graph.protein_network))
 
 
+@tidy
 def gene_components(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -37,6 +43,7 @@ def gene_components(
     return connected_components(network.edges).toDF("gene_id", "component_id", "component_size")
 
 
+@tidy
 def gene_pagerank(
     spark: SparkSession, input_root: str, output_root: str | None = None, iterations: int = 20
 ) -> DataFrame:
@@ -45,17 +52,25 @@ def gene_pagerank(
     return pagerank(network, iterations).withColumnRenamed("node", "gene_id")
 
 
+@tidy
 def approx_gene_betweenness(
-    spark: SparkSession, input_root: str, output_root: str | None = None, pivots: int = PIVOTS
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    error: float = ERROR,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """Estimate how many shortest paths of the merged network pass through each gene.
 
-    More ``pivots`` lower the standard error, at a proportional cost.
+    With the given ``confidence``, an estimate is off by at most ``error`` times the squared number
+    of genes, and mostly its own ``error_bound`` is far lower. Half the error costs four times more.
     """
     network = merged_network(KnowledgeGraph(spark, input_root, output_root))
-    return estimate_betweenness(network, pivots).withColumnRenamed("node", "gene_id")
+    estimates = estimate_betweenness(network, pivots_needed(error, confidence), confidence)
+    return estimates.withColumnRenamed("node", "gene_id")
 
 
+@tidy
 def hops_to_drug_targets(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -68,8 +83,9 @@ def hops_to_drug_targets(
     return nearest.toDF("gene_id", "hops", "nearest_target")
 
 
+@tidy
 def disease_target_proximity(
-    spark: SparkSession, input_root: str, output_root: str | None = None
+    spark: SparkSession, input_root: str, output_root: str | None = None, draws: int = DRAWS
 ) -> DataFrame:
     """Score whether a disease's drug targets are closer to its genes than genes of like degree are.
 
@@ -87,12 +103,13 @@ def disease_target_proximity(
         evidence.filter(role).select("concept_id", "gene_id").toDF("topic", "node")
         for role in (has_other_evidence, is_target)
     )
-    scores = proximity_scores(network, disease_genes, targets)
+    scores = proximity_scores(network, disease_genes, targets, draws=draws)
     return scores.withColumnsRenamed(
         {"topic": "concept_id", "anchors": "disease_genes", "probes": "drug_targets"}
     )
 
 
+@tidy
 def disorder_propagation(
     spark: SparkSession, input_root: str, output_root: str | None = None, iterations: int = 10
 ) -> DataFrame:
@@ -106,6 +123,7 @@ def disorder_propagation(
     return scores.filter(F.col("score") > 0).toDF(*known.columns, "is_seed", "score")
 
 
+@tidy
 def disease_modules(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -116,6 +134,7 @@ def disease_modules(
     return modules.withColumnsRenamed({"group": "disease_id", "nodes": "genes"})
 
 
+@tidy
 def identifier_clusters(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
@@ -134,30 +153,53 @@ def identifier_clusters(
     return connected_components(materialize(links)).toDF("gene_id", "cluster_id", "cluster_size")
 
 
+@tidy
+def pathway_feedback_loops(
+    spark: SparkSession, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Find the groups of genes in which each regulates all others, directly or through the rest.
+
+    A loop is named by its smallest gene. ``regulators`` counts the genes of a gene's loop with a
+    directed pathway edge to it, and ``regulated`` those with one from it.
+    """
+    edges = KnowledgeGraph(spark, input_root, output_root).table("pathwaycommons_target_target")
+    directed = edges.filter(~F.col("association_type").isin(*UNDIRECTED_TYPES))
+    arcs = directed.select(*GENE_PAIR).filter(F.col(GENE_PAIR[0]) != F.col(GENE_PAIR[1]))
+    members = loop_members(materialize(arcs.distinct()))
+    return members.toDF("gene_id", "loop_id", "loop_size", "regulators", "regulated")
+
+
+@tidy
 def protein_triangles(spark: SparkSession, input_root: str) -> DataFrame:
     """Count each protein's triangles and clustering coefficient, a sign of protein complexes."""
     network = protein_network(KnowledgeGraph(spark, input_root))
     return neighbourhoods.count_triangles(network).withColumnRenamed("node", "protein")
 
 
+@tidy
 def protein_core_numbers(spark: SparkSession, input_root: str) -> DataFrame:
     """Tell the dense core of the protein network from its periphery."""
     network = protein_network(KnowledgeGraph(spark, input_root))
     return core_numbers(network).withColumnRenamed("node", "protein")
 
 
-def protein_communities(spark: SparkSession, input_root: str) -> DataFrame:
+@tidy
+def protein_communities(
+    spark: SparkSession, input_root: str, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Divide the protein network into densely linked communities: likely functional modules."""
-    communities = find_communities(protein_network(KnowledgeGraph(spark, input_root)))
+    communities = find_communities(protein_network(KnowledgeGraph(spark, input_root)), min_gain)
     return communities.toDF("protein", "degree", "community_id", "community_size")
 
 
+@tidy
 def approx_two_hop_reach(spark: SparkSession, input_root: str) -> DataFrame:
     """Estimate how many proteins lie within two links of each protein."""
     network = protein_network(KnowledgeGraph(spark, input_root))
     return neighbourhoods.estimate_two_hop_reach(network).withColumnRenamed("node", "protein")
 
 
+@tidy
 def similar_proteins(
     spark: SparkSession, input_root: str, threshold: float = 0.5, min_degree: int = 5
 ) -> DataFrame:

@@ -1,16 +1,22 @@
 """Measures of a node's surroundings that never list the pairs among a hub's neighbours."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
 from biograph.operators.grid import grid_join
-from biograph.operators.ranking import number_rows
+from biograph.session import shuffle_partitions
 from biograph.storage.scratch import materialize
 
 # 2 ** 11 registers per sketch give a relative standard error of about 2.3%.
 SKETCH_BITS = 11
 
+MISS_CHANCE = 0.001
+
+_SIGNATURE_NEIGHBOURS = 3
+_NEIGHBOURS_PER_PART = 1_024
 _ROUNDING_SLACK = 1e-9
 
 
@@ -52,24 +58,18 @@ def estimate_two_hop_reach(network: Network, sketch_bits: int = SKETCH_BITS) ->
     return heard.groupBy("node").agg(degree.alias("degree"), reach.alias("reach"))
 
 
-def similar_nodes(network: Network, threshold: float = 0.5, min_degree: int = 5) -> DataFrame:
-    """All pairs ``node_a`` < ``node_b`` whose neighbours' ``jaccard`` reaches ``threshold``.
+def similar_nodes(
+    network: Network, threshold: float = 0.5, min_degree: int = 5, miss_chance: float = MISS_CHANCE
+) -> DataFrame:
+    """The pairs ``node_a`` < ``node_b`` whose neighbours' ``jaccard`` reaches ``threshold``.
 
-    With neighbours ordered from rare to common, two sets that are this alike must share one of
-    their rarest few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-    2008). Only those are used to propose pairs, and hubs come last. Each proposed pair is then
-    measured on its whole sets, so none is missed and ``shared_neighbours`` is exact.
+    Pairs come from `propose_pairs`, which misses one with at most ``miss_chance``. Each is then
+    measured on its whole sets, so none is false and ``shared_neighbours`` is exact.
     """
-    arcs = network.arcs_with_degrees().filter(F.col("degree") >= min_degree)
-    arcs = number_rows(arcs, ["node"], ["neighbour_degree", "neighbour"], "place")
-    remaining = (F.col("degree") - F.col("place") + 1).alias("remaining")
-    arcs = materialize(arcs.select("neighbour", "node", "degree", remaining))
-
+    arcs = network.arcs
     pair = ["small", "small_degree", "large", "large_degree"]
     shared = (
-        _propose_pairs(arcs, threshold)
-        .select(*pair)
-        .distinct()
+        propose_pairs(network, threshold, min_degree, miss_chance)
         .join(arcs.select(F.col("node").alias("small"), "neighbour"), "small")
         .join(arcs.select(F.col("node").alias("large"), "neighbour"), ["large", "neighbour"])
         .groupBy(*pair)
@@ -85,19 +85,40 @@ def similar_nodes(network: Network, threshold: float = 0.5, min_degree: int = 5)
     )
 
 
-def _propose_pairs(arcs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that meet at a neighbour from which on both have enough left to reach the threshold."""
-
-    def at_least(value: Column, needed: Column) -> Column:
-        return value >= needed * (1 - _ROUNDING_SLACK)
+def propose_pairs(
+    network: Network, threshold: float, min_degree: int, miss_chance: float = MISS_CHANCE
+) -> DataFrame:
+    """The distinct pairs ``small`` and ``large``, with their degrees, that share a signature.
 
-    def side(name: str, share: float) -> DataFrame:
-        early = arcs.filter(at_least(F.col("remaining"), share * F.col("degree")))
-        return early.toDF("neighbour", name, f"{name}_degree", f"{name}_remaining")
-
-    share = threshold / (1 + threshold)
+    In each of several pseudo-random orders, a node's signature is its first three neighbours. Two
+    nodes have the same one just if the first three of all their neighbours are shared. So similar
+    nodes are likely to meet, and those with only a hub or two in common never do.
+    """
+    if not (0 < threshold <= 1 and 0 < miss_chance < 1):
+        raise ValueError("threshold and miss_chance must lie between 0 and 1")
+    fewest = math.ceil(2 * threshold * max(min_degree, 1) / (1 + threshold) - _ROUNDING_SLACK)
+    length = min(_SIGNATURE_NEIGHBOURS, fewest)
+    chance = math.prod((fewest - at) / (fewest / threshold - at) for at in range(length))
+    orders = math.ceil(math.log(miss_chance) / math.log1p(-chance)) if chance < 1 else 1
+
+    def first(hashes: Column) -> Column:
+        return F.slice(F.sort_array(hashes), 1, length)
+
+    part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / _NEIGHBOURS_PER_PART))
+    signatures = materialize(
+        network.arcs.join(network.nodes.filter(F.col("degree") >= min_degree), "node")
+        .withColumn("part", part)
+        .repartition(shuffle_partitions(network.edges.sparkSession), "node", "part")
+        .groupBy("node", "degree", "part")
+        .agg(F.collect_list(F.xxhash64("neighbour")).alias("around"))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("around", first(F.transform("around", lambda n: F.xxhash64("order", n))))
+        .groupBy("node", "degree", "order")
+        .agg(F.xxhash64(first(F.flatten(F.collect_list("around")))).alias("signature"))
+        .drop("order")
+    )
+    sides = [signatures.toDF(name, f"{name}_degree", "signature") for name in ("small", "large")]
     small, large = F.col("small_degree"), F.col("large_degree")
     in_order = (small < large) | ((small == large) & (F.col("small") < F.col("large")))
-    enough_left = at_least(F.least("small_remaining", "large_remaining"), share * (small + large))
-    met = grid_join([side("small", 2 * share), side("large", threshold)], "neighbour")
-    return met.filter(in_order & enough_left)
+    met = grid_join(sides, "signature").filter(in_order & (small / large >= threshold))
+    return met.drop("signature").distinct()

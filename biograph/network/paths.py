@@ -1,21 +1,13 @@
-"""Shortest paths by breadth-first search, to any depth."""
+"""Shortest paths, to any depth."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.components import component_labels
-from biograph.network.structure import ENDS, Network, Send
-from biograph.operators.mapping import enrich
-from biograph.operators.unions import union_all
-from biograph.storage.scratch import materialize
-
-LEVELS_PER_STRETCH = 16
-EDGES_PER_PIECE = 500_000
+from biograph.network.chains import Chains
+from biograph.network.structure import Network, Send
+from biograph.storage.scratch import advance, materialize
 
 
 def search_levels(
@@ -37,77 +29,35 @@ def search_levels(
         behind, level = level.unionByName(following), following
 
 
-def with_distances(levels: Sequence[DataFrame], first: int = 0) -> DataFrame:
-    """The levels of a search as one table, with each row's distance in ``hops``."""
-    return union_all(rows.withColumn("hops", F.lit(at)) for at, rows in enumerate(levels, first))
-
-
-def nearest_sources(
-    network: Network,
-    sources: DataFrame,
-    stretch: int = LEVELS_PER_STRETCH,
-    edges_per_piece: int = EDGES_PER_PIECE,
-) -> DataFrame:
-    """Each bigint ``node`` with ``hops`` to the nearest source and the smallest such ``source``.
+def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``hops`` to the nearest source and the smallest such ``source``.
 
     Both are null for a node that no source reaches.
-
-    The bulk of a network is reached in a few levels, but a long chain would cost one pass per
-    node. So after each ``stretch`` of levels, what is left is divided into its connected pieces.
-    Those of at most ``edges_per_piece`` are finished by a task each, and the search goes on in
-    the larger ones.
     """
-    nodes, found = network.nodes.select("node"), []
-    frontier = nodes.join(sources, "node", "left_semi").withColumn("source", F.col("node"))
-    for hops in count(step=stretch):
-        with network.messaging() as send:
-            search = search_levels(send, frontier, [], F.min("source").alias("source"))
-            found.append(with_distances(list(islice(search, stretch)), hops))
-            frontier = next(search, None)
-        if frontier is None:
-            break
-        pieces = _remaining_pieces(network, found[-1].select("node"), frontier)
-        is_small = F.col("edges") <= edges_per_piece
-        small = pieces.filter(is_small).groupBy("label")
-        finished = small.applyInArrow(_search_piece, "node bigint, source bigint, hops int")
-        found.append(finished.withColumn("hops", F.col("hops") + hops + stretch))
-        network = Network(pieces.filter(~is_small).select(*ENDS), network.arcs_per_shard)
-    return nodes.join(union_all(found), "node", "left").select("node", "hops", "source")
+    reached = hops_from(network, sources, separately=False)
+    return network.nodes.join(reached, "node", "left").select("node", "hops", "source")
 
 
-def _remaining_pieces(network: Network, settled: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The edges that the frontier can still reach, with their piece's ``label`` and ``edges``.
+def hops_from(network: Network, sources: DataFrame, *, separately: bool) -> DataFrame:
+    """The ``hops`` to each reachable ``node``: from its nearest ``source``, or from every one.
 
-    An end that lies on the frontier comes with its source.
+    Chains are contracted into single edges first, so their length does not add to the passes. In
+    each pass, the nodes whose distance has just improved offer it to their neighbours.
     """
-    edges = network.edges
-    for end in ENDS:
-        edges = edges.join(settled.toDF(end), end, "left_anti")
-    edges = materialize(edges.select(*ENDS))
-    labelled = edges.join(component_labels(edges).toDF("a", "label"), "a")
-    labelled = enrich(labelled, {end: frontier.toDF(end, f"source_{end}") for end in ENDS})
-    sizes = labelled.groupBy("label").agg(
-        F.count("*").alias("edges"), F.count(F.coalesce("source_a", "source_b")).alias("entries")
-    )
-    return materialize(labelled.join(materialize(sizes.filter(F.col("entries") > 0)), "label"))
-
-
-def _search_piece(piece: pa.Table) -> pa.Table:
-    """The nodes of one piece beyond the frontier, with their distance from it."""
-    neighbours, best = defaultdict(list), {}
-    for start, end in (ENDS, ENDS[::-1]):
-        columns = (piece[name].to_pylist() for name in (start, end, f"source_{start}"))
-        for node, other, source in zip(*columns, strict=True):
-            neighbours[node].append(other)
-            if source is not None:
-                best[node] = (0, source)
-    queue = list(best)
-    for node in queue:
-        offer = (best[node][0] + 1, best[node][1])
-        for other in neighbours[node]:
-            if other not in best:
-                queue.append(other)
-            best[other] = min(offer, best.get(other, offer))
-    hops, sources = zip(*best.values(), strict=True)
-    reached = pa.table({"node": list(best), "source": sources, "hops": pa.array(hops, pa.int32())})
-    return reached.filter([distance > 0 for distance in hops])
+    sources = materialize(network.nodes.select("node").join(sources, "node", "left_semi"))
+    chains = Chains(network, pinned=sources)
+    identity = ["node", "source"] if separately else ["node"]
+    offer = F.struct("hops", "source", "improved")
+
+    def shortest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy(*identity).agg(F.min(offer).alias("best")).select("node", "best.*")
+
+    state = sources.selectExpr("node", "0 AS hops", "node AS source", "true AS improved")
+    with chains.contracted().messaging() as send:
+        while not (news := state.filter("improved")).isEmpty():
+            offers = send(news).withColumn("hops", F.col("hops") + F.col("length"))
+            known = state.withColumn("improved", F.lit(False))
+            state = advance(state, shortest(known.union(offers.select(known.columns))))
+    ends = state.withColumnsRenamed({"node": "end", "hops": "beyond"})
+    inner = chains.ways.join(ends, "end").withColumn("hops", F.col("hops") + F.col("beyond"))
+    return state.union(shortest(inner)).drop("improved")

@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.paths import with_distances
-from biograph.network.structure import Network, Send
-from biograph.operators.ranking import number_rows
-from biograph.operators.unions import union_all
+from biograph.network.distances import distances_to_sets
+from biograph.network.structure import Network
+from biograph.operators.ranking import top_per_group
 from biograph.storage.scratch import materialize
 
 NODES_PER_BIN = 100
-
-_WORD_BITS = 64
+DRAWS = 100
 
 
 def proximity_scores(
-    network: Network, anchors: DataFrame, probes: DataFrame, nodes_per_bin: int = NODES_PER_BIN
+    network: Network,
+    anchors: DataFrame,
+    probes: DataFrame,
+    nodes_per_bin: int = NODES_PER_BIN,
+    draws: int = DRAWS,
 ) -> DataFrame:
     """Per ``topic``: how far its probes are from its nearest anchor, against nodes of like degree.
 
@@ -24,23 +26,25 @@ def proximity_scores(
     ``mean_distance``, the ``expected_distance`` if each were replaced by a random reachable node
     of similar degree, and the ``z_score``, which is negative for probes that are closer.
 
-    Every node's distance to every topic is found, so mean and variance under chance are exact and
-    need no sampling. One search serves 64 topics, which travel as the bits of a word.
+    Chance is measured on ``draws`` pseudo-random nodes of each bin of degrees, so a topic costs the
+    same number of distances in a network of any size. A probe is left out of the comparison if the
+    topic reaches none of the nodes drawn from its bin.
     """
     anchors = materialize(anchors.join(network.nodes, "node", "left_semi"))
     topics = anchors.groupBy("topic").agg(F.count("*").alias("anchors"))
-    topics = _assign_bits(topics.join(probes.select("topic").distinct(), "topic"))
-    start = anchors.join(topics, "topic").groupBy("word", "node")
-    start = start.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     bins = network.nodes.select("node", _degree_bin(network, nodes_per_bin).alias("bin"))
-    with network.messaging() as send:
-        reached = with_distances(_search_bitwise(send, start)).join(bins, "node")
-
-    observed = probes.join(topics, "topic").join(reached, ["word", "node"])
-    observed = observed.filter(F.getbit("bits", "bit") == 1)
+    probes = materialize(probes.join(topics, "topic").join(bins, "node"))
+    drawn = top_per_group(bins, ["bin"], [F.xxhash64("node")], draws).drop("position")
+    peers = probes.select("topic", "bin").distinct().join(materialize(drawn), "bin")
+    asked = probes.select("topic", "node").union(peers.select("topic", "node")).distinct()
+    distances = distances_to_sets(network, anchors, materialize(asked))
+
+    chance = peers.join(distances, ["topic", "node"]).groupBy("topic", "bin")
+    chance = chance.agg(F.avg("hops").alias("mean"), F.var_pop("hops").alias("variance"))
     spread = F.sqrt(F.sum("variance"))
     return (
-        observed.join(_chance_distances(reached), ["word", "bit", "bin"])
+        probes.join(distances, ["topic", "node"])
+        .join(chance, ["topic", "bin"], "left")
         .groupBy("topic", "anchors")
         .agg(
             F.count("*").alias("probes"),
@@ -51,28 +55,6 @@ def proximity_scores(
     )
 
 
-def _assign_bits(topics: DataFrame) -> DataFrame:
-    index = F.col("place") - 1
-    places = {"word": F.floor(index / _WORD_BITS), "bit": (index % _WORD_BITS).cast("int")}
-    numbered = number_rows(topics, [], ["topic"], "place")
-    return materialize(numbered.withColumns(places).drop("place"))
-
-
-def _search_bitwise(send: Send, start: DataFrame) -> list[DataFrame]:
-    """Levels of ``word``, ``node`` and the ``bits`` of the topics that first reach it there."""
-    levels = [materialize(start)]
-    nothing = F.lit(0).cast("bigint")
-    while True:
-        arriving = send(levels[-1]).select("word", "node", "bits", nothing.alias("seen"))
-        behind = union_all(levels[-2:]).withColumns({"seen": F.col("bits"), "bits": nothing})
-        fresh = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
-        level = arriving.unionByName(behind).groupBy("word", "node").agg(fresh.alias("bits"))
-        level = materialize(level.filter(F.col("bits") != 0))
-        if level.isEmpty():
-            return levels
-        levels.append(level)
-
-
 def _degree_bin(network: Network, nodes_per_bin: int) -> Column:
     """Bins that double in width, merged from the top down until each has enough nodes."""
     octave = F.floor(F.log2("degree"))
@@ -86,14 +68,3 @@ def _degree_bin(network: Network, nodes_per_bin: int) -> Column:
             gathered = 0
     # The lowest bin is open at the bottom, and so takes in whatever was left over.
     return F.coalesce(*(F.when(octave >= lowest, lowest) for lowest in floors[:-1]), F.lit(0))
-
-
-def _chance_distances(reached: DataFrame) -> DataFrame:
-    """The ``mean`` and ``variance`` of the distance to each topic over the nodes of each bin."""
-    per_bit = F.array(*(F.sum(F.getbit("bits", F.lit(bit))) for bit in range(_WORD_BITS)))
-    counts = reached.groupBy("word", "bin", "hops").agg(per_bit.alias("per_bit"))
-    counts = counts.select("word", "bin", "hops", F.posexplode("per_bit").alias("bit", "nodes"))
-    nodes, hops = F.col("nodes"), F.col("hops")
-    mean, square = (F.sum(nodes * value) / F.sum(nodes) for value in (hops, hops * hops))
-    moments = counts.filter(nodes > 0).groupBy("word", "bit", "bin")
-    return moments.agg(mean.alias("mean"), (square - mean * mean).alias("variance"))

@@ -127,3 +127,14 @@ def grouped(pairs):
     for key, value in pairs:
         groups[key].add(value)
     return dict(groups)
+
+
+def loop_rows(arcs):
+    following = defaultdict(set, grouped(arcs))
+    reached = {node: search(following, [node])[0].keys() for arc in arcs for node in arc}
+    loops = {node: {n for n in reached[node] if node in reached[n]} for node in reached}
+    return [
+        (n, min(loop), len(loop), sum(n in following[m] for m in loop), len(following[n] & loop))
+        for n, loop in loops.items()
+        if len(loop) > 1
+    ]

@@ -2,23 +2,25 @@
 
 import math
 import random
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
-from biograph.network import neighbourhoods
-from biograph.network.betweenness import estimate_betweenness
+from biograph.network import distances, neighbourhoods
+from biograph.network.betweenness import estimate_betweenness, pivots_needed
 from biograph.network.communities import find_communities
 from biograph.network.components import connected_components
 from biograph.network.cores import core_numbers
+from biograph.network.loops import loop_members
 from biograph.network.modules import group_modules
 from biograph.network.paths import nearest_sources
 from biograph.network.proximity import proximity_scores
 from biograph.network.structure import Network
 from biograph.network.walks import pagerank, propagate
 from biograph.session import literal_table
+from biograph.storage import scratch
 from biograph.storage.scratch import materialize
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows
@@ -50,6 +52,14 @@ def network(spark):
     return Network(stored(spark, EDGES), arcs_per_shard=5)
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """Grows by one entry for each scratch table that is written."""
+    labels, folder = [], scratch.scratch_folder
+    monkeypatch.setattr(scratch, "scratch_folder", lambda *a: labels.append(a) or folder(*a))
+    return labels
+
+
 def test_send_reaches_each_neighbour_once_and_spreads_a_hub(network):
     with network.messaging() as send:
         found = rows(send(network.nodes).select("sender", "node", F.spark_partition_id()))
@@ -92,18 +102,23 @@ def test_nearest_sources(spark, network, sources):
     assert_rows(found, brute_force.nearest_source_rows(NEIGHBOURS, sources))
 
 
-@pytest.mark.parametrize(("stretch", "edges_per_piece"), [(1, 1_000), (2, 12)])
-def test_a_search_finished_in_pieces_gives_the_same(spark, network, stretch, edges_per_piece):
-    sources = [75, 3, 104, 210]
-    start = stored(spark, [(source,) for source in sources], "node bigint")
-    found = nearest_sources(network, start, stretch, edges_per_piece)
-    assert_rows(found, brute_force.nearest_source_rows(NEIGHBOURS, sources))
+def test_chains_of_every_shape(spark):
+    ring, lasso = pairwise([*range(300, 309), 300]), pairwise([70, *range(310, 317), 70])
+    bridges = [pairwise([1, *range(at, at + n), 71]) for at, n in ((320, 1), (330, 2), (340, 9))]
+    edges = [*EDGES, *ring, *lasso, *chain(*bridges), *pairwise([*range(350, 356), 350])]
+    network, neighbours = Network(stored(spark, edges)), brute_force.neighbour_sets(edges)
+    sources = [75, 3, 104, 210, 352]
+    found = nearest_sources(network, stored(spark, zip(sources), "node bigint"))
+    assert_rows(found, brute_force.nearest_source_rows(neighbours, sources))
+    cores = brute_force.core_numbers(neighbours)
+    assert_rows(core_numbers(network).drop("degree"), list(cores.items()))
 
 
-def test_sources_at_both_ends_of_a_very_long_path(spark):
+def test_sources_at_both_ends_of_a_very_long_path(spark, stored_tables):
     path = Network(stored(spark, list(pairwise(range(3_001)))))
     found = nearest_sources(path, stored(spark, [(0,), (3_000,)], "node bigint"))
     assert_rows(found, [(node, *min((node, 0), (3_000 - node, 3_000))) for node in range(3_001)])
+    assert len(stored_tables) < 30
 
 
 def test_betweenness_is_exact_when_every_node_is_a_pivot(network):
@@ -113,9 +128,16 @@ def test_betweenness_is_exact_when_every_node_is_a_pivot(network):
 
 
 def test_sampled_betweenness_finds_the_bottleneck_within_its_error(network):
-    node, _, estimate, error = max(rows(estimate_betweenness(network, 30)), key=lambda row: row[2])
+    found, exact = rows(estimate_betweenness(network, 30)), brute_force.betweenness(NEIGHBOURS)
+    assert all(abs(value - exact[node]) <= bound + 1e-9 for node, _, value, bound in found)
+    node, _, estimate, _ = max(found, key=lambda row: row[2])
     assert node == HUB
-    assert 0 < abs(estimate - brute_force.betweenness(NEIGHBOURS)[HUB]) < 3 * error < estimate
+    assert 0 < abs(estimate - exact[HUB]) < exact[HUB] / 5
+
+
+def test_the_sample_follows_from_error_and_confidence():
+    assert [pivots_needed(0.1, 0.95), pivots_needed(0.05, 0.95)] == [185, 738]
+    assert pivots_needed(0.1, 0.99) == 265
 
 
 @pytest.mark.parametrize("arcs_per_block", [20, 1_000_000])
@@ -125,10 +147,11 @@ def test_core_numbers(network, arcs_per_block):
     assert_rows(core_numbers(network, arcs_per_block), expected)
 
 
-def test_a_long_tail_unravels_down_to_its_ring(spark):
-    edges = [*pairwise(range(2_000)), (0, 9)]
-    cores = core_numbers(Network(stored(spark, edges))).select("node", "core_number")
-    assert_rows(cores, [(node, 2 if node < 10 else 1) for node in range(2_000)])
+def test_a_long_tail_unravels_down_to_its_ring_even_with_tiny_blocks(spark, stored_tables):
+    edges = [*pairwise(range(3_000)), (0, 9)]
+    cores = core_numbers(Network(stored(spark, edges)), 20).select("node", "core_number")
+    assert_rows(cores, [(node, 2 if node < 10 else 1) for node in range(3_000)])
+    assert len(stored_tables) < 40
 
 
 def test_triangles(network):
@@ -146,6 +169,27 @@ def test_similar_nodes_misses_no_pair(network, threshold, min_degree):
     assert_rows(neighbourhoods.similar_nodes(network, threshold, min_degree), expected)
 
 
+@pytest.mark.parametrize("nodes", [2_000, 4_000])
+def test_popular_neighbours_alone_propose_few_pairs(spark, nodes):
+    chance = random.Random(nodes)
+    edges = [(n, -hub) for n in range(nodes) for hub in [1, *chance.sample(range(2, 200), 6)]]
+    assert neighbourhoods.propose_pairs(Network(stored(spark, edges)), 0.5, 5).count() < 20 * nodes
+
+
+def test_a_long_path_falls_into_connected_communities(spark):
+    edges = list(pairwise(range(3_000)))
+    community = {row[0]: row[2] for row in rows(find_communities(Network(stored(spark, edges))))}
+    assert sum(community[a] != community[b] for a, b in edges) + 1 == len(set(community.values()))
+    assert brute_force.modularity(brute_force.neighbour_sets(edges), community) >= 0.9
+
+
+def test_loops_are_the_nodes_that_reach_each_other(spark):
+    chance = random.Random(7)
+    arcs = {tuple(chance.sample(range(90), 2)) for _ in range(120)}
+    arcs |= {*pairwise([5, *range(100, 160), 110]), (159, 600), (600, 601), (601, 600)}
+    assert_rows(loop_members(stored(spark, arcs)), brute_force.loop_rows(arcs))
+
+
 def test_communities_separate_cliques_that_one_edge_joins(spark):
     cliques = [range(start, start + 8) for start in (0, 10, 20, 30)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [(7, 10), (17, 20)]
@@ -161,7 +205,25 @@ def test_modules_never_pass_through_outsiders(spark, network):
     assert_rows(found, brute_force.module_rows(NEIGHBOURS, memberships))
 
 
-def test_proximity_over_more_topics_than_fit_one_word(spark, network):
+@pytest.mark.parametrize("nodes", [1_000, 4_000])
+def test_proximity_keeps_no_distance_per_topic_and_node(spark, monkeypatch, nodes):
+    chance, topics, sizes = random.Random(nodes), nodes // 10, []
+    edges = {tuple(sorted(chance.sample(range(nodes), 2))) for _ in range(2 * nodes)}
+    edges |= {(-1, node) for node in range(0, nodes, 2)}
+    members = ({(t % topics, chance.randrange(nodes)) for t in range(3 * topics)} for _ in "ap")
+
+    def counting(table):
+        table = materialize(table)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(distances, "materialize", counting)
+    tables = (stored(spark, pairs, "topic int, node bigint") for pairs in members)
+    assert proximity_scores(Network(stored(spark, edges)), *tables).count() == topics
+    assert sum(sizes) < 25 * nodes
+
+
+def test_proximity_is_exact_when_every_node_is_drawn(spark, network):
     chance, nodes = random.Random(11), sorted(NEIGHBOURS)
     anchors = [(topic, node) for topic in range(70) for node in [*chance.sample(nodes, 2), 999]]
     probes = [(topic, node) for topic in range(1, 72) for node in chance.sample(nodes, 4)]

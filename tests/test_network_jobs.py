@@ -1,6 +1,7 @@
 """The network jobs from feeds to result, against brute force on the SQL form of their inputs."""
 
 from itertools import pairwise
+from statistics import fmean, median
 
 import pytest
 
@@ -45,6 +46,23 @@ def test_betweenness_ranks_the_true_bottlenecks_first(spark, rough_root, genes):
     assert len(first & second) >= 8
 
 
+def test_sampled_betweenness_lies_within_its_bounds(spark, sample_root):
+    network = brute_force.neighbour_sets(sql_rows(sample_root, "gene_network"))
+    exact = brute_force.betweenness(network)
+    found = rows(jobs.approx_gene_betweenness(spark, sample_root))
+    assert fmean(abs(value - exact[g]) <= bound + 1e-6 for g, _, value, bound in found) >= 0.95
+    assert median(abs(row[2] / exact[row[0]] - 1) for row in found if exact[row[0]]) < 0.15
+
+
+def test_pathway_feedback_loops(spark, rough_root):
+    edges = sql_rows(rough_root, "pathwaycommons_target_target")
+    undirected = (None, "interacts-with", "in-complex-with")
+    arcs = {(a, b) for a, b, kind, *_ in edges if a != b and kind not in undirected}
+    expected = brute_force.loop_rows(arcs)
+    assert expected
+    assert_rows(jobs.pathway_feedback_loops(spark, rough_root), expected)
+
+
 def test_disease_target_proximity_measures_each_diseases_own_targets(spark, rough_root, genes):
     evidence = sql_rows(rough_root, "concept_genes")
     targets = brute_force.grouped(row[:2] for row in evidence if row[4])
