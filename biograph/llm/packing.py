@@ -28,7 +28,7 @@ from biograph.operators.ranking import running_total
 from biograph.session import literal_table
 from biograph.storage.scratch import compute
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 23
 
 
 class _Pass(NamedTuple):

@@ -12,8 +12,11 @@ A tokenizer file is read where the job is submitted. Its size is fixed, so it is
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,14 @@ from tokenizers import Tokenizer
 from biograph.llm.arrays import Batches, binary_array, flat_bytes, offsets_of, text_slices
 from biograph.llm.tables import document_bytes
 
-_SLICE_BYTES = 1 << 22
+WordEncoder = Callable[[str], list[int]]
+
+_SLICE_BYTES = 1 << 23
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 512
+
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # The steps of a tokenizer file under which the words of `_cut_into_words` encode independently.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -49,7 +56,7 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 _SPACES = _byte_set(b" \t\r\n")
 _BREAKS = _SPACES | _byte_set(b"!#$%&)*,.:;?")
-_LETTERS = _byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+_LETTERS = _byte_set(ascii_letters.encode())
 # The last byte but one of every white-space character beyond ASCII.
 _IN_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
 
@@ -67,14 +74,14 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
-    """The vocabulary strings that encode alone as one token.
+def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
+    """The vocabulary strings that encode alone as one token, with its id.
 
     Being in the vocabulary is no proof, since the order of the merges may lead elsewhere.
     """
     merge = tokenizer.model.tokenize
-    strings = tokenizer.get_vocab(with_added_tokens=False)
-    return frozenset(string for string in strings if len(merge(string)) == 1)
+    merged = ((string, merge(string)) for string in tokenizer.get_vocab(with_added_tokens=False))
+    return {string: tokens[0].id for string, tokens in merged if len(tokens) == 1}
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -89,12 +96,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         own_tokenizer, whole, memory = shared.value
-        count_words = _word_counter(own_tokenizer, whole)
+        encode_word = _word_encoder(own_tokenizer, whole, cut)
         for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = flat_bytes(batch["text"])
             words, firsts = _cut_into_words(data, offsets, cut)
-            counts = np.array(_recall(words.dictionary, memory, count_words), np.int64)
-            totals = np.diff(offsets_of(counts[words.indices.to_numpy()])[firsts])
+            counts = _recall(words.dictionary, memory, lambda word: len(encode_word(word)))
+            totals = np.diff(offsets_of(np.array(counts, np.int64).take(words.indices))[firsts])
             columns = {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "n_tokens": totals}
             yield pa.record_batch(columns)
 
@@ -105,55 +112,65 @@ def text_encoder(documents: DataFrame, tokenizer_path: str) -> Callable[[pa.Arra
     """A function for tasks that turns UTF-8 texts into their ids, as little-endian 32-bit words."""
     tokenizer = load_tokenizer(tokenizer_path)
     cut = _respects_words(tokenizer)
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), {}))
 
     def encode(texts: pa.Array) -> pa.Array:
-        own_tokenizer, memory = shared.value
+        own_tokenizer, whole, memory = shared.value
+        encode_word = _word_encoder(own_tokenizer, whole, cut)
         words, firsts = _cut_into_words(*flat_bytes(texts), cut)
-        ids = _recall(words.dictionary, memory, lambda new: _encode_words(own_tokenizer, new))
+        ids = _recall(words.dictionary, memory, lambda word: _as_bytes(encode_word(word)))
         data, offsets = flat_bytes(pa.array(ids, pa.large_binary()).take(words.indices))
         return binary_array(data, offsets[firsts])
 
     return encode
 
 
-def _word_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[list[str]], list[int]]:
+def _word_encoder(tokenizer: Tokenizer, whole: dict[str, int], cut: bool) -> WordEncoder:
+    """A function from a word to its ids, which merges only the pre-tokens that are not whole."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
     merge = tokenizer.model.tokenize
 
-    def count(word: str) -> int:
+    def pre_tokens(word: str) -> list[str] | None:
         normal = word if normalizer is None else normalizer.normalize_str(word)
         if pre_tokenizer is None or any(token in word or token in normal for token in added):
-            return len(tokenizer.encode(word, add_special_tokens=False))
-        pre_tokens = pre_tokenizer.pre_tokenize_str(normal)
-        return sum(1 if string in whole else len(merge(string)) for string, _ in pre_tokens)
+            return None
+        return [string for string, _ in pre_tokenizer.pre_tokenize_str(normal)]
 
-    return lambda words: [count(word) for word in words]
+    def ids(string: str) -> list[int]:
+        return [whole[string]] if string in whole else [token.id for token in merge(string)]
+
+    # A plain word is one pre-token, spelled letter by letter as the tokenizer spells each alone.
+    spelling = {}
+    if cut and not any(_PLAIN_WORD.fullmatch(token) for token in added):
+        spelling = {ord(letter): pre_tokens(letter)[0] for letter in _LATIN_LETTERS}
+        spelling[ord(" ")] = pre_tokens(" a")[0].removesuffix("a")
+
+    def encode(word: str) -> list[int]:
+        if spelling and _PLAIN_WORD.fullmatch(word):
+            return ids(word.translate(spelling))
+        if (strings := pre_tokens(word)) is None:
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        return [number for string in strings for number in ids(string)]
+
+    return encode
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-    return encoded
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _recall(distinct: pa.Array, memory: dict, work_out: Callable[[list[str]], list]) -> list:
+def _recall(distinct: pa.Array, memory: dict, work_out: Callable[[str], object]) -> list:
     """The result for each word. Only new words are worked out; the short ones are remembered."""
     words = distinct.to_numpy(zero_copy_only=False).tolist()
     results = list(map(memory.get, words))
     new = [at for at, result in enumerate(results) if result is None]
     while memory and len(memory) + len(new) > _REMEMBERED_WORDS:
         memory.popitem()
-    for at, result in zip(new, work_out([words[at].decode() for at in new]), strict=True):
-        results[at] = result
+    for at in new:
+        results[at] = work_out(words[at].decode())
         if len(words[at]) <= _LONGEST_REMEMBERED:
-            memory[words[at]] = result
+            memory[words[at]] = results[at]
     return results
 
 
@@ -171,12 +188,12 @@ def _cut_into_words(
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where white space follows something visible, or punctuation follows a Latin letter."""
-    places = np.flatnonzero(_BREAKS[data[2:]]) + 2
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_BREAKS), bool)) + 2
     last, before = data[places - 1], data[places - 2]
     # All characters that begin with the byte C3 are letters, except × and ÷.
-    letter = _LETTERS[last] | ((before == 0xC3) & (last != 0x97) & (last != 0xB7))
-    visible = np.where(last < 0x80, last > 0x20, ~_IN_WIDE_SPACE[before])
-    return places[letter | (visible & _SPACES[data[places]])]
+    letter = _LETTERS.take(last) | ((before == 0xC3) & (last != 0x97) & (last != 0xB7))
+    visible = np.where(last < 0x80, last > 0x20, ~_IN_WIDE_SPACE.take(before))
+    return places[letter | (visible & _SPACES.take(data[places]))]
 
 
 def _respects_words(tokenizer: Tokenizer) -> bool:

@@ -62,7 +62,7 @@ def test_a_vocabulary_string_that_the_merges_miss_is_no_whole_token(spark, tmp_p
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
     tokenizer.enable_truncation(2)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
-    assert whole_tokens(tokenizer) == vocabulary.keys() - {"abc"}
+    assert whole_tokens(tokenizer).items() == vocabulary.items() - {("abc", 6)}
     rows = [(1, "abc ab,bc  abc\nabc"), (2, None)]
     assert_rows(count_tokens(documents(spark, rows), path), library_counts(path, rows))
 
