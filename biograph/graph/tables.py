@@ -55,7 +55,7 @@ class KnowledgeGraph:
 
     Tables that a build has stored in ``output_root`` are read from there; the others are derived
     from the feeds. The two merged edge tables are kept under ``graph/`` for later jobs, and are
-    written again unless the stored tables they came from are still the same.
+    written again unless the feeds and stored tables they came from are still the same.
     """
 
     def __init__(self, spark: SparkSession, input_root: str, output_root: str | None = None):
@@ -225,9 +225,9 @@ class KnowledgeGraph:
 
     def _kept(self, name: str, inputs: Sequence[str], derive: Callable[[], DataFrame]) -> DataFrame:
         stored = StoredTable(self.spark, f"{self.build.output_root}/graph/{name}")
-        versions = {table: self.build.stored(table).version() for table in inputs}
-        if not (stored.is_made_from(versions) and all(map(self.build.is_current, inputs))):
-            stored.write(derive(), versions)
+        origins = {table: self.build.origin(table) for table in inputs}
+        if not stored.is_made_from(origins):
+            stored.write(derive(), origins)
         return stored.read()
 
 

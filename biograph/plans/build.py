@@ -121,6 +121,12 @@ class Build:
         complete = self.stored(name).is_made_from(self._provenance(step))
         return complete and all(map(self.is_current, step.needs))
 
+    def origin(self, name: str) -> dict:
+        """A description that changes whenever the rows that `table` gives may have."""
+        step = STEP_OF_TABLE[name]
+        below = {need: self.origin(need) for need in step.needs}
+        return self._provenance(step) | below | {"version": self.stored(name).version()}
+
     def _require_inputs(self, steps: Sequence[Step]) -> None:
         coming = {table for step in steps for table in step.known_tables}
         for step in steps:

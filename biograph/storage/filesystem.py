@@ -88,7 +88,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     filesystem, target = hadoop_path(spark, folder)
     target = filesystem.makeQualified(target)
     parent, version = target.getParent().toString(), f"{target.getName()}-{uuid.uuid4().hex}"
-    _, unfinished = hadoop_path(spark, f"{parent}/unfinished-{version}")
+    _, unfinished = hadoop_path(spark, f"{parent}/_unfinished-{version}")
     _, retired = hadoop_path(spark, f"{parent}/{SUPERSEDED}/{version}")
     try:
         yield unfinished.toString()
