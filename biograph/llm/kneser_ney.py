@@ -61,20 +61,19 @@ def fit_kneser_ney(documents: DataFrame, order: int) -> DataFrame:
 
     uniform = 1 / _PREDICTED_SYMBOLS
     one_row = documents.sparkSession.range(1, numPartitions=1)
-    shorter = one_row.select(_gram(_EMPTY_GRAM), F.lit(uniform))
     contexts = shares.groupBy("context").agg(F.log(F.max("backoff")))
     contexts = contexts.union(one_row.select(_gram(_EMPTY_GRAM), F.lit(math.log(uniform))))
     contexts = contexts.toDF("gram", "weight")
     # A text has one window more than predictions, so its first window refunds the empty context.
     refund = contexts.filter(F.col("gram") == _EMPTY_GRAM)
     parts = [contexts, refund.select(_gram(_first_window(order)), -F.col("weight"))]
-    for length in range(1, order + 1):
+    backed_off = F.col("backoff") * F.col("lower")
+    levels = [shares.filter(F.col("length") == 1).withColumn("lower", F.lit(uniform))]
+    for length in range(2, order + 1):
+        shorter = levels[-1].select("gram", F.col("own") + backed_off).toDF("suffix", "lower")
         grams = shares.filter(F.col("length") == length)
-        grams = grams.withColumn("suffix", F.shiftright("gram", 8))
-        grams = grams.join(shorter.toDF("suffix", "lower"), "suffix")
-        backed_off = F.col("backoff") * F.col("lower")
-        parts.append(grams.select("gram", F.log1p(F.col("own") / backed_off)))
-        shorter = grams.select("gram", F.col("own") + backed_off)
+        levels.append(grams.withColumn("suffix", F.shiftright("gram", 8)).join(shorter, "suffix"))
+    parts += [grams.select("gram", F.log1p(F.col("own") / backed_off)) for grams in levels]
     weights = union_all(part.toDF("gram", "weight") for part in parts)
     model = store(weights.groupBy("gram").agg(F.sum("weight").alias("weight")))
     release(counts, shares)

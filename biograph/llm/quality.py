@@ -12,6 +12,8 @@ CALIBRATION_FOLDS = 5
 
 # Thresholds are rounded up to such a step of entropy, which bounds a language's histogram.
 _STEPS_PER_NAT = 1024
+# So many trusted ids are sent to the texts. With more, the texts are shuffled to meet them.
+_MOST_BROADCAST_IDS = 1 << 21
 
 
 def score_quality(
@@ -35,6 +37,8 @@ def score_quality(
         raise ValueError("the quantile must be above 0 and at most 1")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
     trusted = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
+    if trusted.count() <= _MOST_BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
     set_aside = F.pmod(F.xxhash64(text_bytes()), F.lit(CALIBRATION_FOLDS)) == 0
     training = texts.filter(~set_aside).join(trusted, "doc_id", "left_semi")
     model = compute(fit_kneser_ney, training, order)
