@@ -1,7 +1,9 @@
 """The network algorithms in their plainest form, on dictionaries of neighbour sets."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+
+import numpy as np
 
 
 def neighbour_sets(edges):
@@ -97,6 +99,26 @@ def betweenness(network):
     return scores
 
 
+def betweenness_by_matrices(network):
+    """The same for thousands of nodes: all searches at once, one row of a matrix each."""
+    nodes = list(network)
+    adjacent = np.array([[b in network[a] for b in nodes] for a in nodes], float)
+
+    def spread(values):
+        rows = values.any(axis=1)
+        values[rows] = values[rows] @ adjacent
+        return values
+
+    paths, levels = np.eye(len(nodes)), [np.eye(len(nodes), dtype=bool)]
+    while (arriving := spread(paths * levels[-1]) * (paths == 0)).any():
+        paths += arriving
+        levels.append(arriving > 0)
+    shares = np.zeros_like(paths)
+    for deeper, level in pairwise(levels[:0:-1]):
+        shares += level * paths * spread(deeper * (1 + shares) / np.maximum(paths, 1))
+    return dict(zip(nodes, shares.sum(axis=0) / 2, strict=True))
+
+
 def similar_pairs(network, threshold=0.5, min_degree=5):
     eligible = sorted(node for node in network if len(network[node]) >= min_degree)
     shared = ((a, b, len(network[a] & network[b])) for a, b in combinations(eligible, 2))

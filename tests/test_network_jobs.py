@@ -48,7 +48,7 @@ def test_betweenness_ranks_the_true_bottlenecks_first(spark, rough_root, genes):
 
 def test_sampled_betweenness_lies_within_its_bounds(spark, sample_root):
     network = brute_force.neighbour_sets(sql_rows(sample_root, "gene_network"))
-    exact = brute_force.betweenness(network)
+    exact = brute_force.betweenness_by_matrices(network)
     found = rows(jobs.approx_gene_betweenness(spark, sample_root))
     assert fmean(abs(value - exact[g]) <= bound + 1e-6 for g, _, value, bound in found) >= 0.95
     assert median(abs(row[2] / exact[row[0]] - 1) for row in found if exact[row[0]]) < 0.15
