@@ -15,7 +15,6 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from itertools import pairwise
 from string import ascii_letters
 
 import numpy as np
