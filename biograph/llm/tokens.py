@@ -28,7 +28,8 @@ from biograph.llm.tables import document_bytes
 WordEncoder = Callable[[str], list[int]]
 
 _SLICE_BYTES = 1 << 23
-_REMEMBERED_WORDS = 1 << 20
+# The ids of a word take about as much memory again as the word itself.
+_REMEMBERED_COUNTS, _REMEMBERED_IDS = 1 << 20, 600_000
 _LONGEST_REMEMBERED = 32
 
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -99,7 +100,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = flat_bytes(batch["text"])
             words, firsts = _cut_into_words(data, offsets, cut)
-            counts = _recall(words.dictionary, memory, lambda word: len(encode_word(word)))
+            counts = _recall(words, memory, _REMEMBERED_COUNTS, lambda w: len(encode_word(w)))
             totals = np.diff(offsets_of(np.array(counts, np.int64).take(words.indices))[firsts])
             columns = {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "n_tokens": totals}
             yield pa.record_batch(columns)
@@ -117,7 +118,7 @@ def text_encoder(documents: DataFrame, tokenizer_path: str) -> Callable[[pa.Arra
         own_tokenizer, whole, memory = shared.value
         encode_word = _word_encoder(own_tokenizer, whole, cut)
         words, firsts = _cut_into_words(*flat_bytes(texts), cut)
-        ids = _recall(words.dictionary, memory, lambda word: _as_bytes(encode_word(word)))
+        ids = _recall(words, memory, _REMEMBERED_IDS, lambda word: _as_bytes(encode_word(word)))
         data, offsets = flat_bytes(pa.array(ids, pa.large_binary()).take(words.indices))
         return binary_array(data, offsets[firsts])
 
@@ -159,12 +160,12 @@ def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _recall(distinct: pa.Array, memory: dict, work_out: Callable[[str], object]) -> list:
-    """The result for each word. Only new words are worked out; the short ones are remembered."""
-    words = distinct.to_numpy(zero_copy_only=False).tolist()
+def _recall(cut: pa.DictionaryArray, memory: dict, room: int, work_out: Callable) -> list:
+    """The result for each distinct word. Only new ones are worked out, and short ones kept."""
+    words = cut.dictionary.to_numpy(zero_copy_only=False).tolist()
     results = list(map(memory.get, words))
     new = [at for at, result in enumerate(results) if result is None]
-    while memory and len(memory) + len(new) > _REMEMBERED_WORDS:
+    while memory and len(memory) + len(new) > room:
         memory.popitem()
     for at in new:
         results[at] = work_out(words[at].decode())
