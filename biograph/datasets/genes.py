@@ -14,7 +14,7 @@ from biograph.functions.text import (
 )
 from biograph.operators.cleaning import nullify_sentinel
 from biograph.operators.lists import join_distinct
-from biograph.operators.mapping import compose_crosswalk, enrich
+from biograph.operators.mapping import Lookup, compose_crosswalk, enrich
 from biograph.storage.scratch import materialize
 
 
@@ -54,8 +54,9 @@ def accession_lists(gene2accession: DataFrame) -> DataFrame:
 
 def gene_table(gene_info: DataFrame, hgnc: DataFrame, gene2accession: DataFrame) -> DataFrame:
     """One row per gene record, Ensembl id and registry id, so ``gene_id`` is not unique."""
-    lookups = {"gene_symbol": registry_symbols(hgnc), "gene_id": accession_lists(gene2accession)}
-    return enrich(gene_records(gene_info), lookups)
+    registry = Lookup(registry_symbols(hgnc), "gene_symbol")
+    registered = registry.join(gene_records(gene_info), "gene_symbol", "left")
+    return enrich(registered, {"gene_id": accession_lists(gene2accession)})
 
 
 def with_single_accessions(genes: DataFrame, gene2accession: DataFrame) -> DataFrame:

@@ -30,19 +30,12 @@ def gene_nodes(genes: DataFrame) -> DataFrame:
 
 def disease_names(mentions: Mapping[str, DataFrame]) -> DataFrame:
     """One row per origin and non-empty ``disease_id``, with its smallest non-empty name."""
-    named = {origin: rows.select("disease_id", "disease_name") for origin, rows in mentions.items()}
-    return (
-        union_tagged(named, "origin")
-        .filter(F.col("disease_id") != "")
-        .groupBy(*DISEASE_KEY)
-        .agg(F.min(null_if_empty("disease_name")).alias("disease_name"))
-    )
+    return _per_disease(mentions)
 
 
-def disease_nodes(names: DataFrame, edges: Mapping[str, DataFrame]) -> DataFrame:
-    """The `disease_names` with the number of rows that each has in its origin's edge table."""
-    ids = union_tagged({origin: e.select("disease_id") for origin, e in edges.items()}, "origin")
-    return names.join(ids.groupBy(*DISEASE_KEY).agg(F.count("*").alias("edge_rows")), DISEASE_KEY)
+def disease_nodes(mentions: Mapping[str, DataFrame]) -> DataFrame:
+    """The `disease_names` that have edges, with the sum of their mentions' ``edge_rows``."""
+    return _per_disease(mentions, "edge_rows").filter(F.col("edge_rows") > 0)
 
 
 def disease_concepts(names: DataFrame) -> DataFrame:
@@ -84,3 +77,14 @@ def identifier_crosswalk(
         entries(encoded_proteins, "uniprot", F.col("uniprot_id")),
     ]
     return union_all(identifiers).filter(F.col("identifier") != "").distinct()
+
+
+def _per_disease(mentions: Mapping[str, DataFrame], *summed: str) -> DataFrame:
+    columns = ["disease_id", "disease_name", *summed]
+    sums = (F.sum(name).alias(name) for name in summed)
+    return (
+        union_tagged({origin: rows.select(columns) for origin, rows in mentions.items()}, "origin")
+        .filter(F.col("disease_id") != "")
+        .groupBy(*DISEASE_KEY)
+        .agg(F.min(null_if_empty("disease_name")).alias("disease_name"), *sums)
+    )

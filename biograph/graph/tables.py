@@ -11,10 +11,11 @@ from biograph.datasets.drug_targets import APPROVED
 from biograph.datasets.interactions import GENE_PAIR, PROTEIN_PAIR
 from biograph.graph import edges, nodes
 from biograph.graph.edges import NETWORK_PAIR
-from biograph.operators.mapping import unordered_pairs
+from biograph.operators.mapping import enrich, unordered_pairs
 from biograph.plans.build import Build
 from biograph.plans.steps import EVIDENCE_TABLES
 from biograph.session import Once, run_together
+from biograph.storage.scratch import materialize
 from biograph.storage.tables import StoredTable
 
 # The edge table that stands behind each origin.
@@ -102,21 +103,24 @@ class KnowledgeGraph:
     @_shared
     def disease_names(self) -> DataFrame:
         """The name of each disease id in the edge tables, most of which do not carry names."""
-        records = self.feeds.records
-        network, described = self.table("gene_disease_network"), self.table("disease_attributes")
-        mentions = {
-            "ctd": diseases.direct_evidence(records("ctd")),
-            "disgenet": diseases.diseases_with_evidence(network, described),
-            "jensenlab": diseases.merged_channels(*map(records, diseases.CHANNELS)),
-            "psygene": diseases.psychiatric_evidence(records("psygenet")),
-            "ttd": self.table("ttd_target_disease"),
-        }
-        return nodes.disease_names(mentions)
+        return nodes.disease_names(self._disease_mentions())
 
     @_shared
     def disease_nodes(self) -> DataFrame:
-        """One row per origin and disease id."""
-        return nodes.disease_nodes(self.disease_names, self.tables(DISEASE_TABLES))
+        """One row per origin and disease id, named and counted in one pass over each feed.
+
+        A mention is one edge, with two exceptions: a line that names its gene gives an edge for
+        each gene of that name, and the database keeps its names apart from its evidence.
+        """
+        mentions = self._disease_mentions()
+        mentions["disgenet"] = self.table(DISEASE_TABLES["disgenet"])
+        counted = {name: rows.withColumn("edge_rows", F.lit(1)) for name, rows in mentions.items()}
+        names = self.table("disease_attributes").withColumn("edge_rows", F.lit(0))
+        counted["disgenet"] = counted["disgenet"].unionByName(names, allowMissingColumns=True)
+        namesakes = materialize(self.alias_lookup.groupBy("gene_symbol").count())
+        lines = enrich(mentions["jensenlab"], {"gene_symbol": namesakes})
+        counted["jensenlab"] = lines.withColumn("edge_rows", F.coalesce("count", F.lit(1)))
+        return nodes.disease_nodes(counted)
 
     @_shared
     def disease_concepts(self) -> DataFrame:
@@ -223,6 +227,17 @@ class KnowledgeGraph:
         links = interactions.protein_links(self.feeds.records("string_links"))
         return unordered_pairs(links, PROTEIN_PAIR, ("protein_a", "protein_b")).distinct()
 
+    def _disease_mentions(self) -> dict[str, DataFrame]:
+        records = self.feeds.records
+        network, described = self.table("gene_disease_network"), self.table("disease_attributes")
+        return {
+            "ctd": diseases.direct_evidence(records("ctd")),
+            "disgenet": diseases.diseases_with_evidence(network, described),
+            "jensenlab": diseases.merged_channels(*map(records, diseases.CHANNELS)),
+            "psygene": diseases.psychiatric_evidence(records("psygenet")),
+            "ttd": self.table("ttd_target_disease"),
+        }
+
     def _kept(self, name: str, inputs: Sequence[str], derive: Callable[[], DataFrame]) -> DataFrame:
         stored = StoredTable(self.spark, f"{self.build.output_root}/graph/{name}")
         origins = {table: self.build.origin(table) for table in inputs}

@@ -83,6 +83,23 @@ def test_a_hot_gene_name_is_split_when_it_is_resolved(facts, keys):
     assert_spread(diseases.jensenlab_edges(lines, lines.limit(0), lines.limit(0), gene_table))
 
 
+def test_a_symbol_with_a_thousand_registry_ids_is_split(spark, facts, keys, example_root):
+    feeds = open_feeds(spark, example_root)
+    texts = dict.fromkeys(feeds.records("gene_info").drop("gene_id").columns, F.lit("Ensembl:E1"))
+    gene_info = facts.filter("id < 120").selectExpr("id AS gene_id").withColumns(texts)
+    registry = keys.selectExpr("key AS hgnc_id", "'Ensembl:E1' AS symbol")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_spread(genes.gene_table(gene_info, registry, feeds.records("gene2accession")))
+
+
+def test_disease_nodes_read_each_feed_once(spark, sample_root):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(KnowledgeGraph(spark, sample_root).disease_nodes)
+    scanned = re.findall(r"EqualTo\(feed,(\w+)\)", plan)
+    assert "ctd" in scanned
+    assert len(scanned) == len(set(scanned))
+
+
 def test_a_target_with_a_third_of_all_indications_is_split(facts, keys):
     def lines(source, attribute):
         return source.selectExpr(
