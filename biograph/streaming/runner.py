@@ -1,7 +1,11 @@
 """Sources, sinks and restart behaviour that all streaming jobs share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +19,7 @@ from biograph.storage.scratch import materialize, output_folder, release
 
 FILES_PER_BATCH = 10_000
 
-_LANES = 64
+_BATCHES_THINNED_AT_ONCE = 64
 _POLL_SECONDS = 1
 
 
@@ -130,8 +134,14 @@ class StreamJob:
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop every row whose keys were seen before, however long ago.
 
-    A streaming de-duplication sends all copies of a key to one task. So copies are first thinned
-    out in separate lanes, by the partition they were read in, and at most one per lane goes on.
+    A streaming de-duplication sends all copies of a key to one task. So the tasks that read them
+    thin them out first, which needs no state. The stream then remembers each key once.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    return stream.mapInArrow(partial(_thin_out, keys), stream.schema).dropDuplicates(list(keys))
+
+
+def _thin_out(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_THINNED_AT_ONCE)):
+        numbered = rows.select(keys).append_column("_row", [np.arange(len(rows))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield from rows.take(firsts["_row_min"]).to_batches()

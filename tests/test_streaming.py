@@ -10,6 +10,7 @@ import pytest
 from biograph.sql_definitions import definition
 from biograph.storage.keyed import KeyedTable
 from biograph.streaming import jobs
+from biograph.streaming.runner import first_sightings
 from tests.support import example_feeds, feed_files
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -55,6 +56,20 @@ def test_malformed_lines_of_a_stream_are_set_aside(spark, example_root, tmp_path
     assert_rows(rejected, [("ctd_example.tsv", 32, "too_few_fields", "cut\tshort")])
 
 
+def test_a_key_that_every_task_reads_is_remembered_once(spark, tmp_path):
+    copies = spark.range(90_000, numPartitions=6).selectExpr("nullif(id % 3, 0) AS key")
+    copies.write.parquet(source := str(tmp_path / "copies"))
+    arriving = spark.readStream.schema(copies.schema).parquet(source)
+    writer = first_sightings(arriving, ["key"]).writeStream
+    writer = writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    query = writer.start(sink := str(tmp_path / "distinct"))
+    query.awaitTermination()
+    assert_rows(spark.read.parquet(sink), [(None,), (1,), (2,)])
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 3
+    assert state.customMetrics["numDroppedDuplicateRows"] < 3 * 6
+
+
 def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path):
     reports = example_feeds.TABLES["biogrid"]
     path = f"{tmp_path}/streams/monthly_interactions/table"
