@@ -71,16 +71,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: that with the smallest id.
 
-    A row without an id stays only if its group has no other. Of repeated rows, one stays.
+    A row without an id stays only if its group has no other. Of repeated rows, one stays. Only
+    those are ranked, so the other texts are not shuffled if Spark finds the list of copies small.
     """
 
-    def representatives() -> DataFrame:
+    def keys_with_surplus() -> DataFrame:
         members = _labelled_documents(documents, shingle_words, max_distance, block_rows)
+        keys = store(members.groupBy("label", "key").count())
         first = F.min_by("key", F.struct(F.col("key.id").isNull(), "key"))
-        return members.groupBy("label").agg(first.alias("key")).select("key")
-
-    rows = best_per_group(keyed_rows(documents), ["key"], [F.hash(F.col("row").cast("string"))])
-    return rows.join(compute(representatives), "key", "left_semi").select("row.*")
+        keys = keys.join(store(keys.groupBy("label").agg(first.alias("first"))), "label")
+        keys = keys.withColumn("stays", F.col("key") == F.col("first"))
+        return keys.filter(~F.col("stays") | (F.col("count") > 1)).select("key", "stays")
+
+    rows, surplus = keyed_rows(documents), compute(keys_with_surplus)
+    repeated = rows.join(store(surplus.filter("stays")), "key", "left_semi")
+    once = best_per_group(repeated, ["key"], [F.hash(F.col("row").cast("string"))])
+    return rows.join(surplus, "key", "left_anti").union(once).select("row.*")
 
 
 def connecting_links(

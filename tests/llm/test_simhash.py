@@ -6,13 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from biograph.llm import jobs
 from biograph.llm.golay import fuzzy_keys, nearby_codewords
 from biograph.llm.simhash import connecting_links, drop_near_duplicates, near_duplicate_groups
 from biograph.session import literal_table
 from tests.llm.support import awkward_rows, documents, prose, read_rows
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, settings
 
 
 def plain_fingerprint(text):
@@ -103,6 +104,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), set(rows) - {rows[1], rows[2]})
 
 
+def test_a_row_repeated_throughout_the_table_stays_once_without_broadcasts(spark):
+    rows = [(at, prose(at, 30)) for at in range(200)]
+    repeated = [(None, prose("no id", 30)), (7, rows[7][1]), (300, rows[8][1])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows + repeated * 200))
+        assert_rows(kept.select("doc_id", "text"), [*rows, repeated[0]])
+
+
+def test_texts_without_copies_stay_in_their_task(spark):
+    table = documents(spark, [(at, prose(at % 90, 30)) for at in range(100)]).coalesce(1)
+    tasks = drop_near_duplicates(table).select("doc_id", F.spark_partition_id())
+    assert_rows(tasks, [(at, 0) for at in range(90)])
+
+
 def test_empty_table_and_unsupported_distance(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="0 to 4"):
