@@ -6,6 +6,8 @@ reports just enough of its links to connect what it saw, so a large group never
 pairs. A key with very many fingerprints is cut into blocks, whose pairs go to different tasks.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count, repeat
 
@@ -20,11 +22,14 @@ from biograph.llm.golay import MAX_DISTANCE, fuzzy_keys
 from biograph.llm.tables import keyed_bytes, keyed_rows, store
 from biograph.network.components import component_labels
 from biograph.operators.ranking import best_per_group
+from biograph.session import shuffle_partitions
 from biograph.storage.scratch import compute
 
 BLOCK_ROWS = 4096
 
 _SEED = 42
+_BYTES_AT_ONCE = 1 << 16
+_SPACE = re.compile(rb"\s")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -34,12 +39,12 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     set in the XXH64 of more than half of the shingles, repeats included. A text with too few words
     is one shingle, and one without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[at:] for at in range(min(shingle_words, len(words)))), strict=False)
-    digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
-    hashes = np.fromiter(digests, np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, voters = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int(np.packbits(votes > voters // 2).view(np.int64)[0])
 
 
 def near_duplicate_groups(
@@ -95,8 +100,10 @@ def connecting_links(
     """Pairs ``a``, ``b`` that connect the values of ``fingerprint`` as all close pairs would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE} bits")
-    distinct = fingerprints.select("fingerprint").distinct()
-    keys = store(distinct).mapInArrow(_with_keys, "key long, fingerprint long")
+    # A scan would size its tasks by the fingerprints, whose keys take a hundred times the room.
+    distinct = store(fingerprints.select("fingerprint").distinct())
+    distinct = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    keys = distinct.mapInArrow(_with_keys, "key long, fingerprint long")
     blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
     crowded = store(keys.groupBy("key").agg(blocks).filter(F.col("blocks") > 1))
 
@@ -115,6 +122,20 @@ def connecting_links(
     )
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that a long text is never held as words."""
+    words, start = [], 0
+    while start < len(text):
+        space = _SPACE.search(text, start + _BYTES_AT_ONCE)
+        end = space.end() if space else len(text)
+        if new := text[start:end].lower().split():
+            words = words[max(len(words) - length + 1, 0) :] + new
+            yield map(b" ".join, zip(*(words[at:] for at in range(length)), strict=False))
+        start = end
+    if 0 < len(words) < length:
+        yield [b" ".join(words)]
+
+
 def _labelled_documents(
     documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int
 ) -> DataFrame:

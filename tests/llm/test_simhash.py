@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 
 from biograph.llm import jobs
 from biograph.llm.golay import fuzzy_keys, nearby_codewords
-from biograph.llm.simhash import connecting_links, drop_near_duplicates, near_duplicate_groups
+from biograph.llm.simhash import (
+    connecting_links,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+)
 from biograph.session import literal_table
 from tests.llm.support import awkward_rows, documents, prose, read_rows
 from tests.support.compare import assert_rows, settings
@@ -48,6 +54,23 @@ def signed(value):
     return (value + 2**63) % 2**64 - 2**63
 
 
+@pytest.mark.parametrize("words", range(7))
+def test_shingles_reach_across_long_words_and_long_gaps(words):
+    for text in (prose(words, words).replace(" ", "\t" * 140_000), f"{'X' * 70_000} " * words):
+        text += " " * 70_000
+        assert fingerprint(text.encode(), 4) == signed(plain_fingerprint(text))
+
+
+def test_a_long_text_needs_less_working_memory_than_its_own_size():
+    text = prose("long", 10_000).encode() * 60
+    tracemalloc.start()
+    try:
+        fingerprint(text, 4)
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_word_has_one_or_six_nearby_codewords():
     counts = (nearby_codewords(np.arange(2048)) >= 0).sum(axis=1)
     assert np.bincount(counts).tolist() == [0, 1 + 23 + 253, 0, 0, 0, 0, 1771]
