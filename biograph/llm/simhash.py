@@ -77,7 +77,7 @@ def drop_near_duplicates(
     """One unchanged row of each of the `near_duplicate_groups`: that with the smallest id.
 
     A row without an id stays only if its group has no other. Of repeated rows, one stays. Only
-    those are ranked, so the other texts are not shuffled if Spark finds the list of copies small.
+    those are ranked, so all other texts are shuffled just once.
     """
 
     def keys_with_surplus() -> DataFrame:
@@ -91,7 +91,8 @@ def drop_near_duplicates(
     rows, surplus = keyed_rows(documents), compute(keys_with_surplus)
     repeated = rows.join(store(surplus.filter("stays")), "key", "left_semi")
     once = best_per_group(repeated, ["key"], [F.hash(F.col("row").cast("string"))])
-    return rows.join(surplus, "key", "left_anti").union(once).select("row.*")
+    # The list of copies grows with the corpus, so it is merged with the texts at every size.
+    return rows.join(surplus.hint("merge"), "key", "left_anti").union(once).select("row.*")
 
 
 def connecting_links(

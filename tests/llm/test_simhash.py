@@ -7,7 +7,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from biograph.llm import jobs
 from biograph.llm.golay import fuzzy_keys, nearby_codewords
@@ -19,7 +18,7 @@ from biograph.llm.simhash import (
 )
 from biograph.session import literal_table
 from tests.llm.support import awkward_rows, documents, prose, read_rows
-from tests.support.compare import assert_rows, settings
+from tests.support.compare import assert_rows, final_plan, settings
 
 
 def plain_fingerprint(text):
@@ -135,10 +134,10 @@ def test_a_row_repeated_throughout_the_table_stays_once_without_broadcasts(spark
         assert_rows(kept.select("doc_id", "text"), [*rows, repeated[0]])
 
 
-def test_texts_without_copies_stay_in_their_task(spark):
-    table = documents(spark, [(at, prose(at % 90, 30)) for at in range(100)]).coalesce(1)
-    tasks = drop_near_duplicates(table).select("doc_id", F.spark_partition_id())
-    assert_rows(tasks, [(at, 0) for at in range(90)])
+def test_the_texts_and_the_list_of_copies_are_each_shuffled_once(spark):
+    kept = drop_near_duplicates(documents(spark, [(at, prose(at % 90, 30)) for at in range(100)]))
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
+    assert_rows(kept.select("doc_id"), [(at,) for at in range(90)])
 
 
 def test_empty_table_and_unsupported_distance(spark):
