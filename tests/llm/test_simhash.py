@@ -136,7 +136,9 @@ def test_a_row_repeated_throughout_the_table_stays_once_without_broadcasts(spark
 
 def test_the_texts_and_the_list_of_copies_are_each_shuffled_once(spark):
     kept = drop_near_duplicates(documents(spark, [(at, prose(at % 90, 30)) for at in range(100)]))
-    assert final_plan(kept).count("Exchange hashpartitioning") == 2
+    joining, ranking = final_plan(kept).split("Window", 1)
+    assert joining.count("Exchange hashpartitioning") == 2
+    assert "EmptyRelation" in ranking
     assert_rows(kept.select("doc_id"), [(at,) for at in range(90)])
 
 
