@@ -26,6 +26,8 @@ START_SETTINGS = {
 SQL_DEFAULTS = {
     # Split the hot keys of a join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for Python is held several times over, outside the heap, and rows can be long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams remember every key they have seen, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
