@@ -135,6 +135,21 @@ def test_sampled_betweenness_finds_the_bottleneck_within_its_error(network):
     assert 0 < abs(estimate - exact[HUB]) < exact[HUB] / 5
 
 
+def test_betweenness_on_a_very_long_path_takes_few_passes(spark, stored_tables):
+    found = estimate_betweenness(Network(stored(spark, list(pairwise(range(3_000))))), 30)
+    assert_rows(found.select("node", "betweenness"), [(n, n * (2_999.0 - n)) for n in range(3_000)])
+    assert len(stored_tables) < 100
+
+
+def test_betweenness_of_branching_tails_on_a_ring_and_on_their_own(spark):
+    chance = random.Random(5)
+    trees = [(n - min(chance.randint(1, 3), n % 100), n) for n in [*range(1, 60), *range(101, 160)]]
+    edges = [*trees, *pairwise([0, -1, -2, -3, 0])]
+    found = rows(estimate_betweenness(Network(stored(spark, edges)), pivots=1_000))
+    exact = brute_force.betweenness(brute_force.neighbour_sets(edges))
+    assert {row[0]: row[2] for row in found} == pytest.approx(exact)
+
+
 def test_the_sample_follows_from_error_and_confidence():
     assert [pivots_needed(0.1, 0.95), pivots_needed(0.05, 0.95)] == [185, 738]
     assert pivots_needed(0.1, 0.99) == 265
