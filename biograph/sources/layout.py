@@ -104,6 +104,15 @@ class Layout:
         quoted = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(one_field))
         return F.when(line.contains('"'), quoted).otherwise(plain)
 
+    def width(self, line: Column) -> Column:
+        """How many pieces `split` gives. Delimiters are only counted, unless quotes shield some."""
+        bare = F.replace(line, F.lit(self.delimiter))
+        delimiter_bytes = F.octet_length(line) - F.octet_length(bare)
+        counted = (delimiter_bytes / len(self.delimiter.encode())).cast("int") + 1
+        if not self.quotes_shield:
+            return counted
+        return F.when(line.contains('"'), F.size(self.split(line))).otherwise(counted)
+
     def values(self, pieces: Sequence[Column]) -> list[Column]:
         """The typed, named columns for the pieces that hold this layout's fields."""
         texts = [unquote(piece) for piece in pieces]

@@ -33,8 +33,9 @@ class ParsedLines:
         self.layout = layout
 
     def classified(self) -> DataFrame:
-        """Every line with its ``status``, one of the constants of this module."""
-        return self._with_status().select("file_name", "line_no", "status", "line_text")
+        """Every line with its ``status``, one of the constants of this module. No field is read."""
+        status = self._status(self.layout.width(F.col("line_text"))).alias("status")
+        return self.lines.select("file_name", "line_no", status, "line_text")
 
     def records(self) -> DataFrame:
         """The well-formed data lines: ``file_name``, ``line_no`` and the layout's fields."""
@@ -53,15 +54,18 @@ class ParsedLines:
         malformed = self.classified().filter(F.col("status").isin(TOO_SHORT, TOO_LONG))
         return malformed.withColumnRenamed("status", "reason")
 
-    def _with_status(self) -> DataFrame:
-        width, expected = F.size("fields"), self._expected_width()
-        status = (
+    def _status(self, width: Column) -> Column:
+        expected = self._expected_width()
+        return (
             F.when(F.col("line_no") < self.layout.first_data_line, HEAD)
             .when(F.col("line_text") == "", BLANK)
             .when(width == expected, COMPLETE)
             .when(width > expected, TOO_LONG)
             .otherwise(PADDED if self.layout.lenient else TOO_SHORT)
         )
+
+    def _with_status(self) -> DataFrame:
+        status = self._status(F.size("fields"))
         # Filters are not pushed through a generator, so a line is split once, not once per filter.
         fields = F.explode(F.array(self.layout.split(F.col("line_text"))))
         return self.lines.withColumn("fields", fields).withColumn("status", status)
