@@ -5,23 +5,30 @@ its neighbours have a bound of at least k. When nothing changes any more, the bo
 numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013).
 
 Done one step at a time, this ends in a long trickle: a node drops by one and takes a neighbour of
-the same bound with it. So nodes of similar bound are put into blocks of limited size, and a task
-follows such chain reactions within its block to their end. Long chains of nodes, which could wind
-through many blocks, are shortened beforehand.
+the same bound with it. A step therefore has to be cheap: `Blocks` keep their arcs and exchange only
+arrays of bounds. Long chains of nodes are shortened beforehand. Where the trickle still goes on and
+on, as along a ladder, nodes of similar bound are put into blocks of limited size, and a task
+follows the chain reactions within its block to their end. A small network needs only that.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biograph.network.blocks import Block, Blocks, Parcel, opened
 from biograph.network.chains import Chains
 from biograph.network.structure import Network, Send
 from biograph.storage.scratch import advance, materialize, release
 
 ARCS_PER_BLOCK = 2_000_000
 
+_EXCHANGES = 400
+_EXCHANGES_PER_WRITE = 8
+
 
 def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core_number``."""
@@ -35,6 +42,11 @@ def core_numbers(network: Network, arcs_per_block: int = ARCS_PER_BLOCK) -> Data
 
 def _settle_bounds(network: Network, arcs_per_block: int) -> DataFrame:
     state = network.nodes.withColumns({"bound": F.col("degree"), "stale": F.lit(True)})
+    if 2 * network.edges.count() > arcs_per_block:
+        bounds, settled = _exchange_bounds(network, arcs_per_block)
+        if settled:
+            return bounds.select("node", "bound")
+        state = bounds.withColumn("stale", F.lit(True))
     bound = F.coalesce("lowered", "bound")
     stale = F.col("lowest_heard") < bound
     with network.messaging() as send:
@@ -49,6 +61,51 @@ def _settle_bounds(network: Network, arcs_per_block: int) -> DataFrame:
             release(lowered)
 
 
+def _exchange_bounds(network: Network, arcs_per_block: int) -> tuple[DataFrame, bool]:
+    """Each ``node`` with ``degree`` and ``bound`` after many steps, and whether these are final."""
+    with Blocks(network, arcs_per_block=arcs_per_block) as blocks:
+        mail = stored = blocks.start(lambda block: _tell_bounds(block, block.degrees, 0))
+        for _ in range(0, _EXCHANGES, _EXCHANGES_PER_WRITE):
+            for _ in range(_EXCHANGES_PER_WRITE):
+                mail = blocks.step(mail, _hear_bounds)
+            mail = stored = advance(stored, mail)
+            if settled := mail.filter(F.col("changes") > 0).isEmpty():
+                break
+        bounds = blocks.finish(mail, _bound_rows, "degree bigint, bound bigint")
+        return advance(stored, bounds), settled
+
+
+def _tell_bounds(block: Block, bounds: np.ndarray, changes: int) -> Iterator[Parcel]:
+    """Offer the bounds to the neighbours. A hub only hears how many have each bound."""
+    yield block.keep("bounds", bounds, changes=changes)
+    pooled = block.pools.owners << 32 | bounds[block.pools.members]
+    keys, count = np.unique(pooled, return_counts=True)
+    pool, level = np.divmod(keys, 1 << 32)
+    narrow = bounds.astype(np.min_scalar_type(bounds.max()))
+    for route in block.routes:
+        own = slice(*np.searchsorted(pool, [route.pools.start, route.pools.stop]))
+        tallies = pool[own] - route.pools.start, level[own], count[own]
+        yield Parcel(route.block, (narrow[route.offered], *tallies))
+
+
+def _hear_bounds(block: Block, mail: pa.Table) -> Iterator[Parcel]:
+    (bounds,), around = opened(mail, "bounds"), block.around
+    offers, pools, levels, counts = zip(*opened(mail), strict=True)
+    hubs = (route.hubs[pool] for route, pool in zip(block.routes, pools, strict=True))
+    owner = np.concatenate([around.owners, *hubs])
+    level = np.concatenate([np.concatenate(offers)[around.members], *levels])
+    count = np.concatenate([np.ones(len(around.members), np.int64), *counts])
+    unsupported = np.bincount(owner, count * (level >= bounds[owner])) < bounds
+    rows, lowered = np.flatnonzero(unsupported[owner]), bounds.copy()
+    lowered[unsupported] = _h_indexes(owner[rows], level[rows], count[rows])
+    return _tell_bounds(block, lowered, int(unsupported.sum()))
+
+
+def _bound_rows(block: Block, mail: pa.Table) -> pa.Table:
+    (bounds,) = opened(mail, "bounds")
+    return pa.table({"node": block.nodes, "degree": block.degrees, "bound": bounds})
+
+
 def _assign_blocks(state: DataFrame, arcs_per_block: int) -> DataFrame:
     """Give each node a ``block`` with about ``arcs_per_block`` arcs at most.
 
