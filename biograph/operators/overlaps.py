@@ -1,7 +1,8 @@
 """Exact top-k by shared items, without listing the pairs that share a hub item.
 
 Pairing everything that shares an item is quadratic in the size of a hub, so only ordinary items are
-paired in full. The candidates of each hub are read best first, in stretches that grow fourfold.
+paired in full: inside tasks by `shortlists`, and by a join for owners that are too busy for a task.
+The candidates of each hub are read best first, in stretches that grow fourfold.
 After each stretch an owner knows a *bar*: the last entry of its list so far. It goes on with a hub
 only while that hub and its commoner ones together could lift the next candidate over the bar. A
 pair that belongs on the list is therefore met at the rarest hub that it shares, at the latest.
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from biograph.operators.grid import BLOCK_ROWS, grid_join, is_crowded, key_counts
 from biograph.operators.ranking import number_rows, running_total, top_per_group
+from biograph.operators.shortlists import shortlists
 from biograph.session import run_together
-from biograph.storage.scratch import advance, materialize
+from biograph.storage.scratch import advance, materialize, materialize_all
 
 Ranking = Callable[[Column, Column], list[Column]]
 
@@ -54,23 +56,30 @@ def leading_overlaps(
     is_hub = F.col("product") > block_rows**2
     hubs = crowded.filter(is_hub).select("item", F.col("rows")[1].alias("members"))
     lists = _TopLists(excluded, limit, ranking)
+    # The hubs take turns in the bits of a word, which then serves as the signature of a set.
+    hubs = hubs.withColumn("hub", F.monotonically_increasing_id())
+    hubs = materialize(hubs.withColumn("bit", F.expr("shiftleft(1L, int(hub % 64))")))
+    final = ranking is by_overlap
+    best, busy = shortlists(owners, candidates, excluded, hubs, limit, block_rows**2, final=final)
+    ordinary = [
+        side.join(hubs, "item", "left_anti") for side in (owners.join(busy, "owner"), candidates)
+    ]
+    partial = _summed(grid_join(ordinary, "item", block_rows, crowded.filter(~is_hub)))
+    partial = materialize(partial.limit(0) if busy.isEmpty() else partial)
+    best = best if final else lists.ranked(best.select(*_LISTED))
+    best = best if partial.isEmpty() else best.union(lists.first(partial))
     if hubs.isEmpty():
-        return lists.first(_summed(grid_join([owners, candidates], "item", block_rows, crowded)))
+        return best
 
-    # The hubs take turns in the bits of a word, which then serves as the signature of a set.
-    bit = F.expr("shiftleft(1L, int(monotonically_increasing_id() % 64))")
-    hubs = materialize(hubs.withColumn("bit", bit))
-    ordinary = [side.join(hubs, "item", "left_anti") for side in (owners, candidates)]
-    ordinary = grid_join(ordinary, "item", block_rows, crowded.filter(~is_hub))
-    partial, owned, held = run_together(
+    hubs = hubs.drop("hub")
+    best, owned, held = run_together(
         owners.sparkSession,
         [
-            lambda: materialize(_summed(ordinary)),
+            lambda: materialize(best),
             lambda: _hubs_of_owners(owners.join(hubs, "item")),
             lambda: _hubs_of_candidates(candidates.join(hubs.drop("members"), "item")),
         ],
     )
-    best = materialize(lists.first(partial))
     unfinished = (
         partial.join(owned.select("owner", "owned", "total", "lightest").distinct(), "owner")
         .join(held.select("candidate", "held").distinct(), "candidate")
@@ -85,8 +94,17 @@ def leading_overlaps(
         hopeful = owned.join(heads, "item").join(lists.bars(best), "owner", "left")
         hopeful = hopeful.filter(lists.clears_bar(F.col("rest"))).drop("candidate", "size")
         hopeful = materialize(hopeful)
-        if start > 1 and hopeful.isEmpty():
-            return best
+        if start == 1:
+            # Bars only rise, so the lists of all other owners stay as they are.
+            waiting = hopeful.select("owner").union(unfinished.select("owner"))
+            waiting = materialize(waiting.distinct())
+            settled = best.join(waiting, "owner", "left_anti")
+            best, excluded, owned = materialize_all(
+                *(table.join(waiting, "owner", "left_semi") for table in (best, excluded, owned))
+            )
+            lists = _TopLists(excluded, limit, ranking)
+        elif hopeful.isEmpty():
+            return settled.union(best)
         proposed = (
             grid_join([hopeful, stretch], "item", block_rows)
             .filter(lists.clears_bar(F.least("rest", _most_hub_overlap())))
@@ -106,7 +124,9 @@ class _TopLists:
         self._excluded, self._limit, self._ranking = excluded, limit, ranking
 
     def first(self, pairs: DataFrame) -> DataFrame:
-        allowed = pairs.join(self._excluded, _PAIR, "left_anti")
+        return self.ranked(pairs.join(self._excluded, _PAIR, "left_anti"))
+
+    def ranked(self, allowed: DataFrame) -> DataFrame:
         return top_per_group(allowed, ["owner"], self._order(F.col("overlap")), self._limit)
 
     def bars(self, lists: DataFrame) -> DataFrame:

@@ -64,6 +64,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough partitions for about ``per_task`` of an amount in each, and at least the session's."""
+    return max(shuffle_partitions(spark), -(-amount // per_task))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows, such as file or column names, that starts no Python worker."""
     struct = StructType.fromDDL(schema)
