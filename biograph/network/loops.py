@@ -4,6 +4,9 @@ In a pseudo-random order, every node finds the first of its ancestors and the fi
 descendants. The members of one component agree on both, so an arc between nodes that disagree lies
 on no cycle and is dropped. Where both are the same node, that node names a finished component. The
 rest is searched again in another order.
+
+The tables of nodes are always joined by a shuffle. They compress so well that Spark would else
+broadcast them, and so take every node through the driver in each of many passes.
 """
 
 from functools import partial
@@ -32,7 +35,7 @@ def loop_members(arcs: DataFrame) -> DataFrame:
         )
     )
     loops = members.groupBy("label").agg(F.min("node").alias("loop"), F.count("*").alias("size"))
-    named = members.join(materialize(loops), "label")
+    named = members.join(materialize(loops).hint("merge"), "label")
     return named.select("node", "loop", "size", "incoming", "outgoing")
 
 
@@ -45,9 +48,9 @@ def _arcs_within_loops(arcs: DataFrame) -> DataFrame:
         directions = [arcs, arcs.select(*reversed(ENDS))]
         searches = (partial(_first_ancestors, way, attempt) for way in directions)
         above, below = run_together(arcs.sparkSession, searches)
-        marks = above.toDF("node", "label").join(below.toDF("node", "other"), "node")
-        arcs = arcs.join(marks.withColumnRenamed("node", "a"), "a")
-        arcs = materialize(arcs.join(marks.withColumnRenamed("node", "b"), ["b", "label", "other"]))
+        marks = above.toDF("node", "label").join(below.toDF("node", "other").hint("merge"), "node")
+        tails, heads = (marks.withColumnRenamed("node", end).hint("merge") for end in ENDS)
+        arcs = materialize(arcs.join(tails, "a").join(heads, ["b", "label", "other"]))
         release(above, below)
         found.append(arcs.filter(F.col("label") == F.col("other")))
         arcs = arcs.filter(F.col("label") != F.col("other")).select(*ENDS)
@@ -56,7 +59,8 @@ def _arcs_within_loops(arcs: DataFrame) -> DataFrame:
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
     """The arcs that some arc leads into and some arc continues."""
     heads, tails = (arcs.select(F.col(end).alias(other)).distinct() for end, other in ("ba", "ab"))
-    return arcs.join(heads, "a", "left_semi").join(tails, "b", "left_semi").select(*ENDS)
+    entered = arcs.join(heads.hint("merge"), "a", "left_semi")
+    return entered.join(tails.hint("merge"), "b", "left_semi").select(*ENDS)
 
 
 def _first_ancestors(arcs: DataFrame, attempt: int) -> DataFrame:
@@ -71,7 +75,8 @@ def _first_ancestors(arcs: DataFrame, attempt: int) -> DataFrame:
     best = F.min_by("first", F.xxhash64(F.lit(attempt), "first"))
     while not state.filter("changed").isEmpty():
         routes = arcs.union(state.select("first", "node"))
-        heard = routes.join(state.select("node", "first").toDF("sender", "first"), "sender")
+        senders = state.select("node", "first").toDF("sender", "first")
+        heard = routes.join(senders.hint("merge"), "sender")
         own = state.select("node", "first", F.col("first").alias("before"))
         offers = own.unionByName(heard.drop("sender"), allowMissingColumns=True).groupBy("node")
         changed = (best != F.max("before")).alias("changed")
