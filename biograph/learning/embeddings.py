@@ -1,21 +1,30 @@
 """Node vectors by smoothing random vectors over the network.
 
 This is a random projection of where short walks from each node lead (Chen et al., "Fast and
-Accurate Network Embeddings via Very Sparse Random Projection", 2019). It needs a few joins and no
+Accurate Network Embeddings via Very Sparse Random Projection", 2019). It needs a few passes and no
 model that would have to fit on one machine.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.network.blocks import Block, Blocks, Parcel, opened
 from biograph.network.structure import Network
-from biograph.storage.scratch import advance
+from biograph.storage.scratch import materialize
 
-# One dimension for each bit of a node's hash. Each is a column of its own while it is summed,
-# which keeps the sums in generated code.
+# One dimension for each bit of a node's hash.
 DIMENSIONS = 64
 
-_AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
+_ARCS_PER_BLOCK = 750_000
+# Vectors travel as 16-bit integers in this unit. No component exceeds 1 / log(2), so all fit.
+_UNIT = 22_700
+
+Vectors = Callable[[Block, pa.Table], np.ndarray]
 
 
 def embed_nodes(network: Network, iterations: int = 3) -> DataFrame:
@@ -24,17 +33,36 @@ def embed_nodes(network: Network, iterations: int = 3) -> DataFrame:
     In each iteration a node adds up the directions of its neighbours and itself. Each counts for
     one over the logarithm of its degree, so a hub is heard but does not drown the others out.
     """
-    signs = (f"2 * getbit(xxhash64(node), {bit}) - 1D AS {axis}" for bit, axis in enumerate(_AXES))
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
-    scaled = [f"{axis} / scale AS {axis}" for axis in _AXES]
-    sums = [(F.count("*") - 1).alias("degree"), *(F.sum(axis).alias(axis) for axis in _AXES)]
-    vectors = network.nodes.selectExpr("node", "degree", *signs)
-    with_loops = network.arcs.select("node", "neighbour").union(vectors.select("node", "node"))
-    with network.messaging(with_loops) as send:
+    hashes = network.nodes.select("node", F.xxhash64("node").alias("hash"))
+    with Blocks(network, arcs_per_block=_ARCS_PER_BLOCK) as blocks:
+        mail, vectors = blocks.place(hashes), _random_signs
         for _ in range(iterations):
-            weighed = vectors.withColumn("scale", length * F.log1p("degree"))
-            received = send(weighed.selectExpr("node", *scaled))
-            vectors = advance(vectors, received.groupBy("node").agg(*sums))
-    directions = vectors.withColumn("scale", length).selectExpr("node", "degree", *scaled)
-    embedding = F.array(*_AXES).cast("array<float>").alias("embedding")
-    return directions.select("node", "degree", embedding)
+            mail, vectors = blocks.step(mail, partial(_offer, vectors)), _sums
+        columns = "degree bigint, embedding array<float>"
+        return materialize(blocks.finish(mail, partial(_embedding_rows, vectors), columns))
+
+
+def _random_signs(block: Block, rows: pa.Table) -> np.ndarray:
+    hashes = rows["hash"].to_numpy()[np.argsort(block.find(rows["node"]))]
+    return 2.0 * (hashes[:, None] >> np.arange(DIMENSIONS) & 1) - 1
+
+
+def _sums(block: Block, mail: pa.Table) -> np.ndarray:
+    return block.receive(mail) + opened(mail, "own")[0]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _offer(vectors: Vectors, block: Block, mail: pa.Table) -> Iterator[Parcel]:
+    weights = _UNIT / np.log1p(block.degrees)[:, None]
+    weighed = np.rint(_directions(vectors(block, mail)) * weights).astype(np.int16)
+    yield block.keep("own", weighed)
+    yield from block.send(weighed)
+
+
+def _embedding_rows(vectors: Vectors, block: Block, mail: pa.Table) -> pa.Table:
+    values = _directions(vectors(block, mail)).astype(np.float32).ravel()
+    embedding = pa.FixedSizeListArray.from_arrays(values, DIMENSIONS).cast(pa.list_(pa.float32()))
+    return pa.table({"node": block.nodes, "degree": block.degrees, "embedding": embedding})
