@@ -4,16 +4,24 @@ This is the Louvain method (Blondel et al., 2008) with all nodes deciding at onc
 neighbours do not keep swapping places, a pseudo-random quarter sits each pass out, and of two lone
 nodes only one may join the other. Passes and levels go on for as long as they raise modularity. In
 the end, a community that has come apart is split into its connected pieces.
+
+Ordinary nodes weigh their options within their `Blocks`. Only those of hubs, which can be as many
+as there are nodes, become rows. Within a level, a label is the hash of the node it started from.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.network.blocks import Block, Blocks, Parcel, opened
 from biograph.network.components import component_labels, relabel
-from biograph.network.structure import ENDS, Network, Send
-from biograph.storage.scratch import materialize, materialize_all, release
+from biograph.network.structure import ENDS, Network
+from biograph.storage.scratch import compute, materialize, materialize_all, release
 
 MIN_GAIN = 0.002
 
@@ -28,11 +36,10 @@ def find_communities(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     total_volume = max(2 * network.edges.count(), 1)
     members = network.nodes.select("node", F.col("node").alias("label"))
     level = Network(network.edges.withColumn("weight", F.lit(1)), network.arcs_per_shard)
+    level.nodes = network.nodes
     volumes = network.nodes.toDF("node", "volume")
     while True:
-        arcs = level.arcs.join(volumes.withColumnRenamed("node", "neighbour"), "neighbour")
-        with level.messaging(arcs) as send:
-            moved, gain = _move_nodes(send, volumes, total_volume, min_gain)
+        moved, gain = _move_level(level, volumes, total_volume, min_gain)
         members = members.join(moved.select("node", "label").toDF("label", "joined"), "label")
         members = members.select("node", F.col("joined").alias("label"))
         if gain < min_gain:
@@ -45,14 +52,36 @@ def find_communities(network: Network, min_gain: float = MIN_GAIN) -> DataFrame:
     return members.join(materialize(names), "label").drop("label")
 
 
+def _move_level(
+    level: Network, volumes: DataFrame, total_volume: int, min_gain: float
+) -> tuple[DataFrame, float]:
+    """`_move_nodes` on one level, with a node of that level as each ``label``."""
+    to_hubs = None
+    if level.hubs is not None:
+        hubs = volumes.join(level.hubs, "node", "left_semi").toDF("neighbour", "hub_volume")
+        to_hubs = materialize(level.arcs.join(materialize(hubs), "neighbour"))
+    # A community that covers its whole component has no edge left, and is in no block.
+    linked = materialize(volumes.join(level.nodes, "node", "left_semi"))
+    alone = volumes.join(level.nodes, "node", "left_anti").withColumn("label", F.col("node"))
+    with Blocks(level, "weight") as blocks:
+        choose = partial(_choose_labels, level, blocks, to_hubs, total_volume)
+        moved, gain = _move_nodes(choose, linked, total_volume, min_gain)
+    names = volumes.groupBy(F.xxhash64("node").alias("label")).agg(F.min("node").alias("name"))
+    named = moved.join(names, "label").select("node", "volume", F.col("name").alias("label"))
+    return materialize(named.union(alone)), gain
+
+
 def _move_nodes(
-    send: Send, volumes: DataFrame, total_volume: int, min_gain: float
+    choose: Callable[[DataFrame, int], DataFrame],
+    volumes: DataFrame,
+    total_volume: int,
+    min_gain: float,
 ) -> tuple[DataFrame, float]:
     """The best ``label`` found for each node, and the modularity gained over standing alone."""
-    state = best = volumes.withColumn("label", F.col("node"))
+    state = best = volumes.withColumn("label", F.xxhash64("node"))
     qualities, passes = [], []
     for number in count():
-        passes.append(materialize(_choose_labels(send, state, total_volume, number)))
+        passes.append(compute(choose, state, number))
         quality = (passes[-1].agg(F.sum("quality")).first()[0] or 0.0) / total_volume
         gain = quality - max(qualities, default=-float("inf"))
         qualities.append(quality)
@@ -64,25 +93,86 @@ def _move_nodes(
         state = passes[-1].drop("quality")
 
 
-def _choose_labels(send: Send, state: DataFrame, total_volume: int, number: int) -> DataFrame:
+def _choose_labels(
+    level: Network,
+    blocks: Blocks,
+    to_hubs: DataFrame | None,
+    total_volume: int,
+    state: DataFrame,
+    number: int,
+) -> DataFrame:
     """Each node's most gainful ``label``, and its share in the ``quality`` of the present ones."""
-    stays, volume, label_volume = F.col("stays"), F.col("volume"), F.col("label_volume")
     totals = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-    current = state.join(materialize(totals), "label")
-    to_move = send(current.drop("volume")).drop("sender").withColumn("stays", F.lit(False))
-    to_stay = current.withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+    current = state.join(materialize(totals).hint("merge"), "label")
+    # A node may move to the labels below this one.
+    if number == 0:
+        below = F.col("label")
+    else:
+        takes_part = F.pmod(F.xxhash64("node", F.lit(str(number))), F.lit(4)) != 0
+        below = F.when(takes_part, 2**63 - 1).otherwise(-(2**63))
+    current = (current if to_hubs is None else materialize(current)).withColumn("below", below)
+    chosen = blocks.finish(
+        blocks.step(blocks.place(current), _tell_labels),
+        partial(_choose_in_block, total_volume, level.arcs_per_shard),
+        "volume bigint, label bigint, quality double",
+    )
+    if to_hubs is None:
+        return chosen
+    return chosen.union(_choose_for_hubs(level.hubs, to_hubs, current, total_volume))
+
+
+def _tell_labels(block: Block, rows: pa.Table) -> Iterator[Parcel]:
+    order = np.argsort(block.find(rows["node"]))
+    own = [rows[name].to_numpy()[order] for name in ("label", "label_volume", "volume", "below")]
+    yield block.keep("own", own)
+    for route in block.routes:
+        yield Parcel(route.block, [values[route.offered] for values in own[:2]])
+
+
+def _choose_in_block(total_volume: int, most_arcs: int, block: Block, mail: pa.Table) -> pa.Table:
+    """The choices of the nodes that are no hubs. Ties go to the smallest label."""
+    ((own_label, own_total, volume, below),), nodes = opened(mail, "own"), len(block.nodes)
+    labels, totals = map(np.concatenate, zip((own_label, own_total), *opened(mail), strict=True))
+    labels, code = np.unique(labels, return_inverse=True)
+    label_volume = np.empty(len(labels))
+    label_volume[code] = totals
+    to_stay = np.arange(nodes) << 32 | code[:nodes]
+    to_move = block.around.owners << 32 | code[nodes:][block.around.members]
+    options, option = np.unique(np.concatenate([to_stay, to_move]), return_inverse=True)
+    links = np.bincount(option[nodes:], block.around.weights, len(options))
+    (node, label), stays = np.divmod(options, 1 << 32), option[:nodes]
+
+    quality = links - volume[node] / total_volume * label_volume[label]
+    gain = np.where(labels[label] < below[node], quality, -np.inf)
+    gain[stays] = quality[stays] + volume / total_volume * volume
+    highest = np.maximum.reduceat(gain, np.searchsorted(node, np.arange(nodes)))
+    best = np.flatnonzero(gain == highest[node])
+    chosen = labels[label[best[np.searchsorted(node[best], np.arange(nodes))]]]
+    choices = {"node": block.nodes, "volume": volume, "label": chosen, "quality": quality[stays]}
+    return pa.table(choices).filter(block.degrees <= most_arcs)
+
+
+def _choose_for_hubs(
+    hubs: DataFrame, to_hubs: DataFrame, current: DataFrame, total_volume: int
+) -> DataFrame:
+    """The choices of the hubs, by the same rule as `_choose_in_block`."""
+    stays, volume, label_volume = F.col("stays"), F.col("volume"), F.col("label_volume")
+    to_move = to_hubs.join(current.hint("merge"), "node").selectExpr(
+        "neighbour AS node", "hub_volume AS volume", "label", "label_volume", "weight"
+    )
+    own = current.join(hubs, "node", "left_semi")
     options = (
-        to_stay.unionByName(to_move)
+        own.drop("below")
+        .withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+        .unionByName(to_move.withColumn("stays", F.lit(False)))
         .groupBy("node", "volume", "label", "label_volume")
         .agg(F.sum("weight").alias("links"), F.max("stays").alias("stays"))
+        .join(own.select("node", "below"), "node")
     )
-    if number == 0:
-        may_move = F.xxhash64("label") < F.xxhash64("node")
-    else:
-        may_move = F.pmod(F.xxhash64("node", F.lit(str(number))), F.lit(4)) != 0
+    may_move = F.col("label") < F.col("below")
     quality = F.col("links") - volume / total_volume * label_volume
     gain = quality + F.when(stays, volume / total_volume * volume).otherwise(0)
-    merit = F.when(stays | may_move, F.struct(gain, F.bitwise_not(F.xxhash64("label")), "label"))
+    merit = F.when(stays | may_move, F.struct(gain, F.bitwise_not("label"), "label"))
     return options.groupBy("node", "volume").agg(
         F.max(merit)["label"].alias("label"), F.sum(F.when(stays, quality)).alias("quality")
     )
