@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
 from biograph.operators.grid import grid_join
-from biograph.session import shuffle_partitions
+from biograph.session import partitions_for
 from biograph.storage.scratch import materialize
 
 # 2 ** 11 registers per sketch give a relative standard error of about 2.3%.
@@ -18,6 +18,7 @@ MISS_CHANCE = 0.001
 _SIGNATURE_NEIGHBOURS = 3
 _NEIGHBOURS_PER_PART = 1_024
 _ROUNDING_SLACK = 1e-9
+_ROWS_PER_TASK = 3_000_000
 
 
 def count_triangles(network: Network) -> DataFrame:
@@ -66,14 +67,25 @@ def similar_nodes(
     Pairs come from `propose_pairs`, which misses one with at most ``miss_chance``. Each is then
     measured on its whole sets, so none is false and ``shared_neighbours`` is exact.
     """
-    arcs = network.arcs
-    pair = ["small", "small_degree", "large", "large_degree"]
-    shared = (
-        propose_pairs(network, threshold, min_degree, miss_chance)
-        .join(arcs.select(F.col("node").alias("small"), "neighbour"), "small")
-        .join(arcs.select(F.col("node").alias("large"), "neighbour"), ["large", "neighbour"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared_neighbours"))
+    lists = _neighbour_lists(network, min_degree)
+    pairs = materialize(_meeting_pairs(lists, threshold, min_degree, miss_chance))
+    in_one_part = F.col("large_degree") <= _NEIGHBOURS_PER_PART
+    whole = lists.filter(F.col("degree") <= _NEIGHBOURS_PER_PART).select("node", "around")
+    common = F.size(F.array_intersect("around", "other")).cast("bigint").alias("shared_neighbours")
+    by_lists = (
+        pairs.filter(in_one_part)
+        .join(whole.toDF("small", "around"), "small")
+        .join(whole.toDF("large", "other"), "large")
+        .select(*pairs.columns, common)
+    )
+    arcs = lists.filter(F.col("degree") >= threshold * _NEIGHBOURS_PER_PART)
+    arcs = arcs.select("node", F.explode("around"))
+    shared = by_lists.union(
+        pairs.filter(~in_one_part)
+        .join(arcs.toDF("small", "neighbour"), "small")
+        .join(arcs.toDF("large", "neighbour"), ["large", "neighbour"])
+        .groupBy(*pairs.columns)
+        .count()
     )
     both = F.col("shared_neighbours")
     jaccard = both / (F.col("small_degree") + F.col("large_degree") - both)
@@ -94,31 +106,65 @@ def propose_pairs(
     nodes have the same one just if the first three of all their neighbours are shared. So similar
     nodes are likely to meet, and those with only a hub or two in common never do.
     """
+    return _meeting_pairs(_neighbour_lists(network, min_degree), threshold, min_degree, miss_chance)
+
+
+def _neighbour_lists(network: Network, min_degree: int) -> DataFrame:
+    """The neighbours ``around`` each ``node``, in parts of bounded size, each with an ``id``."""
+    spark, arcs = network.edges.sparkSession, 2 * network.edges.count()
+    part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / _NEIGHBOURS_PER_PART))
+    return materialize(
+        network.arcs.join(network.nodes.filter(F.col("degree") >= min_degree), "node")
+        .withColumn("part", part)
+        .repartition(partitions_for(spark, arcs, _ROWS_PER_TASK), "node", "part")
+        .groupBy("node", "degree", "part")
+        .agg(F.collect_list("neighbour").alias("around"))
+        .select(F.monotonically_increasing_id().alias("id"), "node", "degree", "around")
+    )
+
+
+def _meeting_pairs(
+    lists: DataFrame, threshold: float, min_degree: int, miss_chance: float
+) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < miss_chance < 1):
         raise ValueError("threshold and miss_chance must lie between 0 and 1")
     fewest = math.ceil(2 * threshold * max(min_degree, 1) / (1 + threshold) - _ROUNDING_SLACK)
     length = min(_SIGNATURE_NEIGHBOURS, fewest)
     chance = math.prod((fewest - at) / (fewest / threshold - at) for at in range(length))
     orders = math.ceil(math.log(miss_chance) / math.log1p(-chance)) if chance < 1 else 1
+    signatures = materialize(_shared_signatures(lists, orders, length))
+    sides = [signatures.toDF(name, f"{name}_degree", "signature") for name in ("small", "large")]
+    small, large = F.col("small_degree"), F.col("large_degree")
+    in_order = (small < large) | ((small == large) & (F.col("small") < F.col("large")))
+    met = grid_join(sides, "signature").filter(in_order & (small / large >= threshold))
+    return met.drop("signature").distinct()
+
+
+def _shared_signatures(lists: DataFrame, orders: int, length: int) -> DataFrame:
+    """Each ``node`` with ``degree`` and every ``signature`` that it does not have to itself.
+
+    Nearly all signatures are unique. They are shuffled once, as two numbers, and end there.
+    """
 
     def first(hashes: Column) -> Column:
         return F.slice(F.sort_array(hashes), 1, length)
 
-    part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / _NEIGHBOURS_PER_PART))
-    signatures = materialize(
-        network.arcs.join(network.nodes.filter(F.col("degree") >= min_degree), "node")
-        .withColumn("part", part)
-        .repartition(shuffle_partitions(network.edges.sparkSession), "node", "part")
-        .groupBy("node", "degree", "part")
-        .agg(F.collect_list(F.xxhash64("neighbour")).alias("around"))
+    partitions = partitions_for(lists.sparkSession, orders * lists.count(), _ROWS_PER_TASK)
+    leading = (
+        lists.withColumn("around", F.transform("around", lambda n: F.xxhash64(n)))
+        .repartition(partitions, "id")
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
         .withColumn("around", first(F.transform("around", lambda n: F.xxhash64("order", n))))
-        .groupBy("node", "degree", "order")
-        .agg(F.xxhash64(first(F.flatten(F.collect_list("around")))).alias("signature"))
-        .drop("order")
     )
-    sides = [signatures.toDF(name, f"{name}_degree", "signature") for name in ("small", "large")]
-    small, large = F.col("small_degree"), F.col("large_degree")
-    in_order = (small < large) | ((small == large) & (F.col("small") < F.col("large")))
-    met = grid_join(sides, "signature").filter(in_order & (small / large >= threshold))
-    return met.drop("signature").distinct()
+    in_one_part = F.col("degree") <= _NEIGHBOURS_PER_PART
+    whole = leading.filter(in_one_part).select("id", F.xxhash64("around").alias("signature"))
+    joined = leading.filter(~in_one_part).groupBy("node", "order")
+    joined = joined.agg(F.min("id"), F.xxhash64(first(F.flatten(F.collect_list("around")))))
+    return (
+        whole.union(joined.drop("node", "order"))
+        .repartition(partitions, "signature")
+        .withColumn("holders", F.count("*").over(Window.partitionBy("signature")))
+        .filter(F.col("holders") > 1)
+        .join(lists, "id")
+        .select("node", "degree", "signature")
+    )
