@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograph.network.paths import hops_from
+from biograph.network.paths import hops_from_each
 from biograph.network.structure import ENDS, Network, Send
 from biograph.storage.scratch import advance, compute, materialize, release
 
@@ -72,12 +72,14 @@ class _Side:
 def _through_hubs(
     network: Network, hubs: DataFrame, anchors: DataFrame, questions: DataFrame
 ) -> DataFrame:
-    around = materialize(hops_from(network, hubs, separately=True))
-    onward = anchors.join(around, "node").groupBy("topic", "source")
+    sources = sorted(hub.node for hub in hubs.collect())
+    around, places = materialize(hops_from_each(network, sources)), range(max(len(sources), 1))
+    nearest = F.array(*(F.min(F.col("hops")[at]) for at in places))
+    onward = anchors.join(around, "node").groupBy("topic").agg(nearest.alias("onward"))
     ways = questions.join(around.withColumnRenamed("node", "origin"), "origin", "left")
-    ways = ways.join(onward.agg(F.min("hops").alias("onward")), ["topic", "source"], "left")
-    hops = F.min(F.col("hops") + F.col("onward")).alias("hops")
-    return ways.groupBy(*_QUESTION).agg(hops, F.lit(True).alias("open"))
+    lengths = F.array(*(F.col("hops")[at] + F.col("onward")[at] for at in places))
+    hops = F.array_min(lengths).cast("int").alias("hops")
+    return ways.join(onward, "topic", "left").select(*_QUESTION, hops, F.lit(True).alias("open"))
 
 
 def _after_meeting(state: DataFrame, origins: _Side, topics: _Side, apart: int) -> DataFrame:

@@ -1,35 +1,44 @@
 """Shortest paths, to any depth."""
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.network.blocks import Block, Blocks, Parcel, opened
 from biograph.network.chains import Chains
 from biograph.network.structure import Network
 from biograph.storage.scratch import advance, materialize
 
+_EXCHANGES_PER_WRITE = 4
+# Nearness counts down from here with every hop, so that zero can stand for being out of reach.
+_AT_SOURCE = 2**31 - 1
+
 
 def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
     """Each ``node`` with the ``hops`` to the nearest source and the smallest such ``source``.
 
     Both are null for a node that no source reaches.
     """
-    reached = hops_from(network, sources, separately=False)
+    reached = _hops_from_nearest(network, sources)
     return network.nodes.join(reached, "node", "left").select("node", "hops", "source")
 
 
-def hops_from(network: Network, sources: DataFrame, *, separately: bool) -> DataFrame:
-    """The ``hops`` to each reachable ``node``: from its nearest ``source``, or from every one.
+def _hops_from_nearest(network: Network, sources: DataFrame) -> DataFrame:
+    """The ``hops`` to each reachable ``node`` from its nearest ``source``.
 
     Chains are contracted into single edges first, so their length does not add to the passes. In
     each pass, the nodes whose distance has just improved offer it to their neighbours.
     """
     sources = materialize(network.nodes.select("node").join(sources, "node", "left_semi"))
     chains = Chains(network, pinned=sources)
-    identity = ["node", "source"] if separately else ["node"]
     offer = F.struct("hops", "source", "improved")
 
     def shortest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy(*identity).agg(F.min(offer).alias("best")).select("node", "best.*")
+        return offers.groupBy("node").agg(F.min(offer).alias("best")).select("node", "best.*")
 
     state = sources.selectExpr("node", "0 AS hops", "node AS source", "true AS improved")
     with chains.contracted().messaging() as send:
@@ -40,3 +49,57 @@ def hops_from(network: Network, sources: DataFrame, *, separately: bool) -> Data
     ends = state.withColumnsRenamed({"node": "end", "hops": "beyond"})
     inner = chains.ways.join(ends, "end").withColumn("hops", F.col("hops") + F.col("beyond"))
     return state.union(shortest(inner)).drop("improved")
+
+
+def hops_from_each(network: Network, sources: Sequence) -> DataFrame:
+    """Nodes with an array of their ``hops`` from each of a few sources; null if out of reach.
+
+    Chains are contracted first. All searches then advance together, as the columns of one matrix.
+    A ``node`` that no source reaches may be missing.
+    """
+    pinned = network.nodes.filter(F.col("node").isin(*sources)).select("node")
+    chains = Chains(network, pinned)
+    with Blocks(chains.contracted(), "length") as blocks:
+        mail = stored = materialize(blocks.start(partial(_start_searches, sources)))
+        while not mail.filter(F.col("changes") > 0).isEmpty():
+            for _ in range(_EXCHANGES_PER_WRITE):
+                mail = blocks.step(mail, _hear_nearness)
+            mail = stored = advance(stored, mail)
+        found = advance(stored, blocks.finish(mail, _hop_rows, "hops array<int>"))
+    # A source whose only chain leads back to itself has no edge left, and so is in no block.
+    at_home = F.array(*(F.when(F.col("node") == source, 0) for source in sources))
+    alone = pinned.join(found.filter(F.col("node").isin(*sources)), "node", "left_anti")
+    found = found.union(alone.select("node", at_home))
+    ends = chains.ways.join(found.toDF("end", "beyond"), "end")
+    ways = F.collect_list(F.transform("beyond", lambda beyond: beyond + F.col("hops")))
+    nearer = F.zip_with(ways[0], ways[1], lambda one, other: F.least(one, other))
+    return found.union(ends.groupBy("node").agg(nearer))
+
+
+def _start_searches(sources: Sequence, block: Block) -> Iterator[Parcel]:
+    rows = block.find(pa.array(sources, block.nodes.type))
+    nearness = np.zeros((len(block.nodes), len(sources)), np.int32)
+    nearness[rows[rows >= 0], rows >= 0] = _AT_SOURCE
+    return _tell_nearness(block, nearness, nearness)
+
+
+def _hear_nearness(block: Block, mail: pa.Table) -> Iterator[Parcel]:
+    (known,) = opened(mail, "nearness")
+    heard = block.receive(mail, merge=np.maximum, along=_faded).astype(np.int32)
+    return _tell_nearness(block, np.maximum(known, heard), heard * (heard > known))
+
+
+def _tell_nearness(block: Block, nearness: np.ndarray, news: np.ndarray) -> Iterator[Parcel]:
+    yield block.keep("nearness", nearness, changes=np.count_nonzero(news))
+    yield from block.send(news, merge=np.maximum, along=_faded)
+
+
+def _faded(nearness: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return np.maximum(nearness - length, 0)
+
+
+def _hop_rows(block: Block, mail: pa.Table) -> pa.Table:
+    (nearness,) = opened(mail, "nearness")
+    values = pa.array(_AT_SOURCE - nearness.ravel(), mask=nearness.ravel() == 0)
+    hops = pa.FixedSizeListArray.from_arrays(values, nearness.shape[1])
+    return pa.table({"node": block.nodes, "hops": hops.cast(pa.list_(pa.int32()))})
