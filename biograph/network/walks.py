@@ -1,14 +1,22 @@
 """Scores from random walks that restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.network.blocks import Block, Blocks, Parcel, opened
 from biograph.network.structure import Network
-from biograph.storage.scratch import advance, materialize, materialize_all
+from biograph.operators.ranking import number_rows
+from biograph.operators.unions import union_all
+from biograph.storage.scratch import advance, materialize
 
 _ITERATIONS_PER_WRITE = 5
+_EXCHANGES_PER_WRITE = 12
+_TOPICS_PER_MATRIX = 8
 
 
 def pagerank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -34,26 +42,59 @@ def propagate(
     Returns ``topic``, ``node``, ``is_seed`` and ``score`` for the nodes that were reached. Seeds
     outside the network are ignored, and the scores of a topic add up to 1.
     """
-    seeds = seeds.join(network.nodes, "node", "left_semi")
-    seeds, seed_shares, strengths = materialize_all(
-        seeds,
-        seeds.groupBy("topic").agg((1 / F.count("*")).alias("score")),
-        network.arcs.groupBy("node").agg(F.sum("weight").alias("strength")),
-    )
-    start = materialize(seeds.join(seed_shares, "topic"))
-    restarts = start.withColumn("score", restart * F.col("score"))
-    share = ((1 - restart) * F.col("weight") / F.col("strength")).alias("share")
-    arcs = network.arcs.join(strengths, "node").select("node", "neighbour", share)
-    inflow = (F.col("score") * F.col("share")).alias("score")
-    with network.messaging(arcs) as send:
-
-        def step(scores: DataFrame) -> DataFrame:
-            received = send(scores).select("topic", "node", inflow).unionByName(restarts)
-            return received.groupBy("topic", "node").agg(F.sum("score").alias("score"))
-
-        scores = _repeat(step, start, iterations)
-    marked = scores.join(seeds.withColumn("is_seed", F.lit(True)), ["topic", "node"], "left")
-    return marked.fillna({"is_seed": False}).select("topic", "node", "is_seed", "score")
+    seeds = materialize(seeds.join(network.nodes, "node", "left_semi").dropna(subset="topic"))
+    shares = seeds.groupBy("topic").agg((1 / F.count("*")).alias("share"))
+    topics = materialize(number_rows(shares, [], ["topic"], "number"))
+    seeds, last = seeds.join(topics, "topic").drop("topic"), max(topics.count(), 1)
+    with Blocks(network, "weight") as blocks:
+        ones = blocks.start(lambda block: block.send(np.ones((len(block.nodes), 1))))
+        strengths = materialize(blocks.step(ones, _keep_strengths))
+
+        def spread(first: int) -> DataFrame:
+            """The scores of a few topics, which travel together as the columns of one matrix."""
+            numbers = range(first, min(first + _TOPICS_PER_MATRIX, last + 1))
+            own = blocks.place(seeds.filter(F.col("number").between(first, numbers[-1])))
+            mail = stored = blocks.step(own, partial(_keep_start, numbers)).union(strengths)
+            for done in range(iterations):
+                mail = blocks.step(mail, partial(_pass_on, restart, done))
+                if (done + 1) % _EXCHANGES_PER_WRITE == 0:
+                    mail = stored = advance(stored, mail)
+            to_rows = partial(_score_rows, restart, iterations, first)
+            columns = "number bigint, is_seed boolean, score double"
+            return advance(stored, blocks.finish(mail, to_rows, columns))
+
+        scores = union_all([spread(first) for first in range(1, last + 1, _TOPICS_PER_MATRIX)])
+    return scores.join(topics, "number").select("topic", "node", "is_seed", "score")
+
+
+def _keep_strengths(block: Block, mail: pa.Table) -> Iterator[Parcel]:
+    yield block.keep("strengths", block.receive(mail))
+
+
+def _keep_start(numbers: range, block: Block, seeds: pa.Table) -> Iterator[Parcel]:
+    start = np.zeros((len(block.nodes), len(numbers)))
+    columns = seeds["number"].to_numpy() - numbers.start
+    start[block.find(seeds["node"]), columns] = seeds["share"].to_numpy()
+    yield block.keep("start", start)
+
+
+def _scores_after(restart: float, done: int, block: Block, mail: pa.Table) -> np.ndarray:
+    (start,) = opened(mail, "start")
+    return restart * start + block.receive(mail) if done else start
+
+
+def _pass_on(restart: float, done: int, block: Block, mail: pa.Table) -> Iterator[Parcel]:
+    (start,), (strengths,) = opened(mail, "start"), opened(mail, "strengths")
+    yield block.keep("start", start)
+    yield block.keep("strengths", strengths)
+    yield from block.send((1 - restart) * _scores_after(restart, done, block, mail) / strengths)
+
+
+def _score_rows(restart: float, done: int, first: int, block: Block, mail: pa.Table) -> pa.Table:
+    scores, is_seed = _scores_after(restart, done, block, mail), opened(mail, "start")[0] > 0
+    node, column = np.nonzero(is_seed | (scores != 0))
+    values = [block.nodes.take(node), first + column, is_seed[node, column], scores[node, column]]
+    return pa.table(values, names=["node", "number", "is_seed", "score"])
 
 
 def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
