@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from biograph.functions.text import ascii_lower
 from biograph.operators.ranking import best_per_group
+from biograph.session import partitions_for
 from biograph.storage.scratch import materialize, materialize_all
 
 # Each word starts with so many imagined uses, spread evenly over the text of all labels. That damps
@@ -18,6 +19,8 @@ from biograph.storage.scratch import materialize, materialize_all
 _IMAGINED_USES = 5
 # Evidence is summed as integers in this unit, so that equal texts get equal sums.
 _UNIT = 1e9
+_COMMON_WORDS = 10_000
+_TEXT_BYTES_PER_TASK = 8 << 20
 
 
 def classify_texts(training: DataFrame, unseen: DataFrame, text: str, label: str) -> DataFrame:
@@ -41,17 +44,36 @@ def classify_texts(training: DataFrame, unseen: DataFrame, text: str, label: str
     # The empty word carries the prior. What a word costs all labels alike is left out.
     evidence = F.when(is_empty, F.log("texts")).otherwise(F.log1p(F.col("count") / imagined))
     model = counts.join(labels, "label")
-    model = model.select("word", "label", F.floor(evidence * _UNIT).alias("evidence"))
-    scores = (
-        rows.select("id", _each_word(F.col("row")[text]))
-        .join(materialize(model), "word")
-        .groupBy("id", "label")
-        .agg(F.sum("evidence").alias("evidence"))
+    vote = F.struct("label", F.floor(evidence * _UNIT).alias("evidence"))
+    model = model.groupBy("word").agg(
+        F.sum("count").alias("uses"), F.collect_list(vote).alias("votes")
     )
+    texts = rows.select("id", F.col("row")[text].alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    partitions = partitions_for(unseen.sparkSession, size, _TEXT_BYTES_PER_TASK)
+    scores = _summed_evidence(texts, materialize(model), partitions)
     best = best_per_group(scores, ["id"], [F.desc("evidence"), "label"])
     return rows.join(best, "id", "left").select("row.*", F.col("label").alias("predicted"))
 
 
+def _summed_evidence(texts: DataFrame, model: DataFrame, partitions: int) -> DataFrame:
+    """The ``evidence`` of all words of each text for each ``label``.
+
+    A fixed number of the commonest words are looked up where the texts are, so that none of them
+    gathers its uses in one task. The others are shuffled to their rows of the model.
+    """
+
+    def summed(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("id", "label").agg(F.sum("evidence").alias("evidence"))
+
+    common = F.broadcast(materialize(model.orderBy(F.desc("uses"), "word").limit(_COMMON_WORDS)))
+    words = texts.repartition(partitions, "id").select("id", _each_word("text"))
+    rare = words.join(common, "word", "left_anti").repartition(partitions, "word")
+    near = summed(words.join(common, "word").select("id", F.inline("votes")))
+    far = rare.join(model.hint("merge"), "word").select("id", F.inline("votes"))
+    return summed(near.union(far).repartition(partitions, "id"))
+
+
 def _each_word(text: Column | str) -> Column:
     """One row per distinct ``word`` of a text, the empty word always among them."""
     words = F.split(F.concat(ascii_lower(text), F.lit(" ")), r"[^\p{L}\p{Nd}]+")
