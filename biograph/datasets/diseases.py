@@ -110,7 +110,7 @@ def jensenlab_edges(
     """One edge per evidence line and gene of that name; an unknown name has a null ``gene_id``."""
     evidence = merged_channels(knowledge, textmining, experiment)
     evidence = evidence.select("gene_symbol", "source", "confidence", "type", "disease_id")
-    aliases = Lookup(alias_lookup(genes, compat=compat), "gene_symbol")
+    aliases = Lookup(alias_lookup(genes, compat=compat, among=evidence), "gene_symbol")
     return aliases.join(evidence, "gene_symbol", "left")
 
 

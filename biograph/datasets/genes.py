@@ -69,10 +69,13 @@ def with_single_accessions(genes: DataFrame, gene2accession: DataFrame) -> DataF
     return genes.drop("protein_accession").unionByName(accessions, allowMissingColumns=True)
 
 
-def alias_lookup(genes: DataFrame, *, compat: bool = False) -> DataFrame:
+def alias_lookup(
+    genes: DataFrame, *, compat: bool = False, among: DataFrame | None = None
+) -> DataFrame:
     """``gene_id`` and, in ``gene_symbol``, each symbol, synonym and accession of the gene.
 
-    With ``compat``, a list of synonyms is a single name and repeated entries stay.
+    With ``compat``, a list of synonyms is a single name and repeated entries stay. ``among`` keeps
+    only the names in that table's ``gene_symbol``.
     """
     genes = genes.select("gene_id", "gene_symbol", "alternative_symbols", "protein_accession")
     genes, synonyms = genes if compat else genes.distinct(), F.col("alternative_symbols")
@@ -81,7 +84,11 @@ def alias_lookup(genes: DataFrame, *, compat: bool = False) -> DataFrame:
         F.array(synonyms) if compat else list_pieces(synonyms, ";"),
         list_pieces("protein_accession", "|"),
     )
-    return _entries(genes.select("gene_id", F.explode(names).alias("gene_symbol")), compat)
+    aliases = genes.select("gene_id", F.explode(names).alias("gene_symbol"))
+    if among is not None:
+        wanted = among.select("gene_symbol").distinct()
+        aliases = aliases.join(wanted, "gene_symbol", "left_semi").select(aliases.columns)
+    return _entries(aliases, compat)
 
 
 def symbol_lookup(genes: DataFrame, *, compat: bool = False) -> DataFrame:

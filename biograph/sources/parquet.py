@@ -68,7 +68,9 @@ def write_parquet(table: DataFrame, path: str, row_group_rows: int = ROW_GROUP_R
 
 def write_new_parquet(table: DataFrame, path: str, row_group_rows: int = ROW_GROUP_ROWS) -> None:
     """Write a Parquet folder that does not exist yet, with bounded row groups."""
-    table.write.option("parquet.block.row.count.limit", row_group_rows).parquet(path)
+    codec = table.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    writer = table.write.option("parquet.block.row.count.limit", row_group_rows)
+    writer.parquet(path, compression=codec)
 
 
 def _compare(column: str, comparison: str, value: Any) -> Column:
