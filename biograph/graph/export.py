@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from biograph.graph.nodes import DISEASE_KEY
 from biograph.graph.tables import KnowledgeGraph
-from biograph.operators.mapping import enrich
 from biograph.operators.unions import union_all
 from biograph.session import run_together
 from biograph.sources.delimited import read_export, write_delimited
@@ -26,6 +25,7 @@ from biograph.storage.scratch import materialize, release
 
 ID, START, END = "id:ID", ":START_ID", ":END_ID"
 
+_NODE_KEYS = {"Gene": ["gene_id"], "Protein": ["uniprot_id"], "Disease": DISEASE_KEY}
 _HEADER_TYPES = {"bigint": ":long", "double": ":double"}
 
 
@@ -37,9 +37,9 @@ def export_graph(graph: KnowledgeGraph, folder: str) -> DataFrame:
         [
             lambda: graph.gene_network,
             lambda: graph.gene_disease_edges,
-            lambda: _nodes(graph.gene_nodes, "Gene", "gene_id"),
-            lambda: _nodes(_protein_nodes(graph), "Protein", "uniprot_id"),
-            lambda: _nodes(graph.disease_nodes, "Disease", *DISEASE_KEY),
+            lambda: _nodes(graph.gene_nodes, "Gene"),
+            lambda: _nodes(_protein_nodes(graph), "Protein"),
+            lambda: _nodes(graph.disease_nodes, "Disease"),
         ],
     )
     nodes = {"Gene": genes, "Protein": proteins, "Disease": diseases}
@@ -66,8 +66,8 @@ def _properties(table: DataFrame) -> list[Column]:
     return [F.col(name).alias(name + _HEADER_TYPES.get(kind, "")) for name, kind in table.dtypes]
 
 
-def _nodes(table: DataFrame, label: str, *key: str) -> DataFrame:
-    identity = [_node_id(label, *key).alias(ID), F.lit(label).alias(":LABEL")]
+def _nodes(table: DataFrame, label: str) -> DataFrame:
+    identity = [_node_id(label, *_NODE_KEYS[label]).alias(ID), F.lit(label).alias(":LABEL")]
     return materialize(table.select(*identity, *_properties(table)))
 
 
@@ -85,19 +85,18 @@ def _write_relationships(
     end: tuple[str, ...],
 ) -> DataFrame:
     """``start`` and ``end`` each name a node label, then the columns with such a node's key."""
-    rows = table.select(
+    columns = [
         _node_id(*start).alias(START),
         _node_id(*end).alias(END),
         F.lit(label).alias(":TYPE"),
         *_properties(table),
-    )
-    known = {
-        START: nodes[start[0]].select(F.col(ID).alias(START), F.lit(True).alias("has_start")),
-        END: nodes[end[0]].select(F.col(ID).alias(END), F.lit(True).alias("has_end")),
-    }
-    checked = materialize(enrich(rows, known))
-    whole = F.col("has_start").isNotNull() & F.col("has_end").isNotNull()
-    kept, dangling = (checked.filter(test).select(rows.columns) for test in (whole, ~whole))
+    ]
+    # The ends are looked up by their keys. The far longer ids are made only as files are written.
+    checked = table.withColumn("_whole", F.lit(True))
+    for node_label, *key in (start, end):
+        checked = _check_end(checked, key, nodes[node_label], _NODE_KEYS[node_label])
+    checked, whole = materialize(checked), F.col("_whole")
+    kept, dangling = (checked.filter(test).select(columns) for test in (whole, ~whole))
     written = [
         _write(kept, f"{folder}/relationships/{label}", exported=True),
         _write(dangling, f"{folder}/dangling/{label}", exported=False),
@@ -106,6 +105,16 @@ def _write_relationships(
     return _summary(label, "relationship", union_all(written))
 
 
+def _check_end(rows: DataFrame, key: list[str], nodes: DataFrame, node_key: list[str]) -> DataFrame:
+    """Clear ``_whole`` in the rows whose ``key`` is that of no node."""
+    headers = {header.partition(":")[0]: header for header in nodes.columns}
+    known = nodes.select(*(headers[name] for name in node_key), F.lit(True))
+    known = known.toDF(*(f"_{name}" for name in key), "_found")
+    joined = rows.join(known, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "left")
+    whole = F.col("_whole") & F.col("_found").isNotNull()
+    return joined.withColumn("_whole", whole).select(rows.columns)
+
+
 def _write(table: DataFrame, path: str, *, exported: bool) -> DataFrame:
     """Write the files and return one row for each record that can be read back from them."""
     write_delimited(table, path, ",")
