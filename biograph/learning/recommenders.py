@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from biograph.network.structure import Network
 from biograph.operators.overlaps import leading_overlaps
-from biograph.operators.ranking import number_rows, top_per_group
+from biograph.operators.ranking import number_rows
 from biograph.session import literal_table, shuffle_partitions
 from biograph.storage.scratch import materialize, materialize_all
 
@@ -23,7 +23,8 @@ _REGULARIZATION = 10.0
 _POPULARITY_WEIGHT = 0.3
 # Weights are summed as integers in this unit, so that ties do not depend on the order of a sum.
 _UNIT = 1e9
-_SCORES = "user_no int, item_no int, score double"
+# A cost is a negated score, so that the best items sort first.
+_SCORES = "user_no int, cost array<double>, item_no array<int>"
 
 
 def predict_links(network: Network, limit: int) -> DataFrame:
@@ -59,9 +60,13 @@ def recommend_items(
     scores = literal_table(pairs.sparkSession, [], _SCORES)
     if not known.isEmpty():
         scores = _leading_scores(known, users.count(), items, limit, factors, block_rows)
-    top = top_per_group(scores, ["user_no"], [F.desc("score"), "item_no"], limit)
-    named = top.join(users, "user_no").join(items, "item_no")
-    return named.select("user", "position", "item", "score")
+    offers = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("cost", "item_no"))))
+    top = scores.repartition("user_no").groupBy("user_no")
+    top = top.agg(F.slice(offers, 1, limit).alias("best")).join(users, "user_no")
+    listed = top.select("user", F.posexplode("best").alias("place", "offer")).selectExpr(
+        "user", "place + 1 AS position", "offer.item_no", "-offer.cost AS score"
+    )
+    return listed.join(items, "item_no").select("user", "position", "item", "score")
 
 
 def _numbered(pairs: DataFrame, side: str) -> DataFrame:
@@ -72,7 +77,7 @@ def _numbered(pairs: DataFrame, side: str) -> DataFrame:
 def _leading_scores(
     known: DataFrame, users: int, items: DataFrame, limit: int, factors: int, block_rows: int
 ) -> DataFrame:
-    """For each user and block of items the best ``limit``. No other score ever becomes a row."""
+    """For each user and block of items one row with the best ``limit``. No other score is kept."""
     blocks = shuffle_partitions(known.sparkSession)
     model = ALS(
         rank=factors,
@@ -111,7 +116,15 @@ def _best_of_cell(users: pa.Table, items: pa.Table, limit: int) -> pa.Table:
     items, owned = items.sort_by("item_no"), users["owned"].combine_chunks()
     scores = matrix(users) @ matrix(items).T + items["bonus"].to_numpy()
     scores[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = -np.inf
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
-    rows, columns = np.repeat(np.arange(len(users)), best.shape[1]), best.ravel()
-    listed = [users["user_no"].take(rows), items["item_no"].take(columns), scores[rows, columns]]
-    return pa.table(listed, names=["user_no", "item_no", "score"]).filter(listed[2] > -np.inf)
+    # Taking the maximum a few times is far cheaper than sorting, and also prefers the first item.
+    shape, rows = (len(users), min(limit, len(items))), np.arange(len(users))
+    best, costs = np.empty(shape, int), np.empty(shape)
+    for place in range(shape[1]):
+        best[:, place] = columns = scores.argmax(axis=1)
+        costs[:, place] = -scores[rows, columns]
+        scores[rows, columns] = -np.inf
+    offered = costs < np.inf
+    offsets = pa.array(np.append(0, offered.sum(axis=1).cumsum()), pa.int32())
+    values = costs[offered], items["item_no"].to_numpy()[best[offered]]
+    lists = [pa.ListArray.from_arrays(offsets, flat) for flat in values]
+    return pa.table([users["user_no"], *lists], names=["user_no", "cost", "item_no"])
