@@ -14,7 +14,7 @@ from biograph.operators.ranking import running_total
 from biograph.operators.unions import union_all
 from biograph.session import Once, apply_defaults
 from biograph.sources.archives import ARCHIVE_SUFFIXES, read_archives
-from biograph.sources.lines import read_lines
+from biograph.sources.lines import join_by_file, read_lines, store_lines
 from biograph.sources.records import ParsedLines, parse_lines
 from biograph.sources.sqlite import SqliteDatabase
 from biograph.storage import filesystem
@@ -122,7 +122,7 @@ class DownloadedFeeds(Feeds):
         wanted = FEEDS[feed].members
         members = read_archives(self.spark, archives, wanted)
         file_name = F.concat_ws("!", "archive", "member").alias("file_name")
-        parts = [materialize(members.select(file_name, "line_no", "line_text"))]
+        parts = [store_lines(members.select(file_name, "line_no", "line_text"))]
         if parts[0].isEmpty():
             raise MissingInputError(f"{pattern} has no lines in any member named {wanted}")
         if others := [file for file in literal if not file.endswith(ARCHIVE_SUFFIXES)]:
@@ -192,5 +192,5 @@ def _number_across_files(records: DataFrame, lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
     ends = running_total(sizes, [], ["file_name"], F.col("lines"), "end")
     starts = materialize(ends.select("file_name", (F.col("end") - F.col("lines")).alias("start")))
-    numbered = records.join(starts, "file_name")
+    numbered = join_by_file(records, starts)
     return numbered.withColumn("line_no", F.col("start") + F.col("line_no")).drop(*starts.columns)

@@ -1,6 +1,6 @@
 """Text files as a table of numbered lines: ``file_name``, ``line_no`` and ``line_text``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -22,14 +22,19 @@ def read_lines(spark: SparkSession, paths: Paths, codec: str | None = None) -> D
     only while it is inflated, and whatever parses its lines runs in parallel.
     """
     if codec is not None:
-        return materialize(inflate(spark, paths, codec))
+        return store_lines(inflate(spark, paths, codec))
     lines = spark.read.text(path_list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
-    return _number_lines(materialize(lines))
+    return _number_lines(store_lines(lines))
+
+
+def store_lines(lines: DataFrame) -> DataFrame:
+    """Materialize raw lines, tightly packed: they are the largest scratch tables of a build."""
+    return materialize(lines, "zstd")
 
 
 def read_after_preamble(
@@ -55,6 +60,22 @@ def inflate(spark: SparkSession, paths: Paths, codec: str) -> DataFrame:
     return file_tasks(spark, paths).mapInArrow(partial(_inflate_files, codec), LINES_SCHEMA)
 
 
+def join_by_file(
+    lines: DataFrame, files: DataFrame, keys: Sequence[str] = ("file_name",), how: str = "inner"
+) -> DataFrame:
+    """Append the columns of a table that has one row for each file, or for each split of one.
+
+    That table is always broadcast, since a shuffled join would gather a whole file in one task.
+    A broadcast with a text key takes a full memory page, up to 64 MB, on the driver and on every
+    executor, and a build makes dozens. So a hash is the key, and the names are compared as a range.
+    """
+    theirs = {key: f"_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_keys = [F.col(key).between(F.col(other), F.col(other)) for key, other in theirs.items()]
+    files = F.broadcast(files.withColumnsRenamed(theirs))
+    return lines.join(files, [same_hash, *same_keys], how).drop(*theirs.values())
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Turn row ids, which are consecutive within a split, into line numbers within a file.
 
@@ -69,7 +90,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         .select("file_name", "split", (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-    return lines.join(materialize(shifts), ["file_name", "split"]).select(
+    return join_by_file(lines, materialize(shifts), ["file_name", "split"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 

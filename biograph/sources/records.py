@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from biograph.errors import MissingColumnError
 from biograph.functions.text import unquote
 from biograph.sources.layout import Field, Layout
-from biograph.sources.lines import read_lines
+from biograph.sources.lines import join_by_file, read_lines
 from biograph.storage.filesystem import Paths
 from biograph.storage.scratch import materialize
 
@@ -90,7 +90,7 @@ class ParsedByHeader(ParsedLines):
 
     def __init__(self, lines: DataFrame, layout: Layout):
         self._headers = materialize(match_headers(lines, layout))
-        super().__init__(lines.join(self._headers.drop("missing"), "file_name", "left"), layout)
+        super().__init__(join_by_file(lines, self._headers.drop("missing"), how="left"), layout)
 
     def _values(self, fields: Column) -> list[Column]:
         faulty = self._headers.filter(F.size("missing") > 0).orderBy("file_name").first()

@@ -49,11 +49,15 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else scratch_folder(spark, "output")
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, into the shared folder, and return a scan of what was written."""
+def materialize(table: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute a table once, into the shared folder, and return a scan of what was written.
+
+    ``compression`` names a Parquet codec to use in place of the session's.
+    """
     spark = table.sparkSession
     folder = scratch_folder(spark, "table")
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, compression=compression)
     stored = spark.read.schema(table.schema).parquet(folder)
     with _lock:
         _table_folders[stored] = folder
